@@ -115,21 +115,27 @@ def clean_customers(customer_feed: DataFrame, codes=AREA_CODES, seed: int = 42)
     )
 
 
+def is_json_array(body: Column) -> Column:
+    """True when the text is one well-formed JSON array (an empty array counts); false for
+    truncated text, objects, error pages and null."""
+    trimmed = F.trim(body)
+    return F.coalesce(
+        trimmed.startswith("[") & trimmed.endswith("]") & F.json_array_length(body).isNotNull(),
+        F.lit(False),
+    )
+
+
 def json_array_records(body: Column, schema=LOANS) -> Column:
-    """The records of a body holding a JSON array of objects, or null when the body is
-    not a well-formed JSON array (truncated text, an object, an error page)."""
+    """The objects of a JSON-array body as structs of the declared fields (missing fields
+    and JSON nulls are null, other fields are dropped, values keep their text). Elements
+    that are not objects give no record."""
     parsed = F.from_json(body, ArrayType(schema, True))
-    return F.when(F.ltrim(body).startswith("["), parsed)
+    return F.coalesce(F.filter(parsed, lambda record: record.isNotNull()), F.array().cast(ArrayType(schema, True)))
 
 
 def usable_fetches(pages: DataFrame, schema=LOANS) -> DataFrame:
-    """Fetches that returned HTTP 200 with a well-formed JSON-array body, with the parsed
-    records in `records`."""
-    return (
-        pages.where(F.col("status_code") == 200)
-        .withColumn("records", json_array_records(F.col("body"), schema))
-        .where(F.col("records").isNotNull())
-    )
+    """Fetches that returned HTTP 200 with a well-formed JSON-array body."""
+    return pages.where((F.col("status_code") == 200) & is_json_array(F.col("body")))
 
 
 def load_loan_applications(pages: DataFrame, schema=LOANS) -> DataFrame:
@@ -142,4 +148,4 @@ def load_loan_applications(pages: DataFrame, schema=LOANS) -> DataFrame:
         .withColumn("_fetch", F.row_number().over(latest_first))
         .where(F.col("_fetch") == 1)
     )
-    return latest.select(F.inline("records")).select(*schema.fieldNames())
+    return latest.select(F.inline(json_array_records(F.col("body"), schema))).select(*schema.fieldNames())
