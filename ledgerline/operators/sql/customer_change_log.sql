@@ -1,24 +1,4 @@
 -- Per edited cell: the winning accepted edit, how many it overrode and the old value.
-WITH validated AS (
-    SELECT e.*,
-           CASE WHEN e.SSN IS NULL OR e.SSN NOT IN (SELECT SSN FROM card_customer_feed WHERE SSN IS NOT NULL) THEN 'unknown_customer'
-                WHEN e.COLUMN_NAME NOT IN ('CREDIT_CARD_NO', 'CUST_CITY', 'CUST_COUNTRY', 'CUST_EMAIL', 'CUST_PHONE', 'CUST_STATE',
-                                           'CUST_ZIP', 'FIRST_NAME', 'LAST_NAME', 'LAST_UPDATED', 'MIDDLE_NAME', 'SSN',
-                                           'FULL_STREET_ADDRESS') THEN 'unknown_column'
-                WHEN e.NEW_VALUE IS NULL THEN 'invalid_value'
-                WHEN e.COLUMN_NAME IN ('SSN', 'CUST_ZIP')
-                     AND NOT (regexp_full_match(e.NEW_VALUE, '[+-]?[0-9]+') AND TRY_CAST(e.NEW_VALUE AS INTEGER) IS NOT NULL) THEN 'invalid_value'
-                WHEN e.COLUMN_NAME = 'LAST_UPDATED'
-                     AND NOT (regexp_full_match(e.NEW_VALUE, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?')
-                              AND TRY_CAST(e.NEW_VALUE AS TIMESTAMPTZ) IS NOT NULL) THEN 'invalid_value'
-                ELSE 'accepted' END AS status
-    FROM customer_edits e
-),
-cells AS (
-    SELECT SSN, COLUMN_NAME, max(CHANGE_SEQ) AS CHANGE_SEQ, arg_max(NEW_VALUE, CHANGE_SEQ) AS new_value,
-           CAST(count(*) - 1 AS BIGINT) AS edits_overridden
-    FROM validated WHERE status = 'accepted' GROUP BY SSN, COLUMN_NAME
-)
 SELECT x.SSN, x.COLUMN_NAME, x.CHANGE_SEQ, x.new_value, x.edits_overridden,
        CASE x.COLUMN_NAME
             WHEN 'CREDIT_CARD_NO' THEN c.CREDIT_CARD_NO WHEN 'CUST_CITY' THEN c.CUST_CITY
@@ -28,4 +8,4 @@ SELECT x.SSN, x.COLUMN_NAME, x.CHANGE_SEQ, x.new_value, x.edits_overridden,
             WHEN 'LAST_NAME' THEN c.LAST_NAME WHEN 'LAST_UPDATED' THEN strftime(c.LAST_UPDATED, '%Y-%m-%d %H:%M:%S')
             WHEN 'MIDDLE_NAME' THEN c.MIDDLE_NAME WHEN 'SSN' THEN CAST(c.SSN AS VARCHAR)
             WHEN 'FULL_STREET_ADDRESS' THEN c.FULL_STREET_ADDRESS END AS old_value
-FROM cells x LEFT JOIN customers c ON CAST(c.SSN AS BIGINT) = x.SSN
+FROM winning_edits x LEFT JOIN customers c ON CAST(c.SSN AS BIGINT) = x.SSN

@@ -1,14 +1,2 @@
 -- Each requested customer edit with the first status that applies.
-SELECT e.CHANGE_SEQ, e.SSN, e.COLUMN_NAME, e.NEW_VALUE,
-       CASE WHEN e.SSN IS NULL OR e.SSN NOT IN (SELECT SSN FROM card_customer_feed WHERE SSN IS NOT NULL) THEN 'unknown_customer'
-            WHEN e.COLUMN_NAME NOT IN ('CREDIT_CARD_NO', 'CUST_CITY', 'CUST_COUNTRY', 'CUST_EMAIL', 'CUST_PHONE', 'CUST_STATE',
-                                       'CUST_ZIP', 'FIRST_NAME', 'LAST_NAME', 'LAST_UPDATED', 'MIDDLE_NAME', 'SSN',
-                                       'FULL_STREET_ADDRESS') THEN 'unknown_column'
-            WHEN e.NEW_VALUE IS NULL THEN 'invalid_value'
-            WHEN e.COLUMN_NAME IN ('SSN', 'CUST_ZIP')
-                 AND NOT (regexp_full_match(e.NEW_VALUE, '[+-]?[0-9]+') AND TRY_CAST(e.NEW_VALUE AS INTEGER) IS NOT NULL) THEN 'invalid_value'
-            WHEN e.COLUMN_NAME = 'LAST_UPDATED'
-                 AND NOT (regexp_full_match(e.NEW_VALUE, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?')
-                          AND TRY_CAST(e.NEW_VALUE AS TIMESTAMPTZ) IS NOT NULL) THEN 'invalid_value'
-            ELSE 'accepted' END AS status
-FROM customer_edits e
+SELECT CHANGE_SEQ, SSN, COLUMN_NAME, NEW_VALUE, status FROM validated_changes

@@ -44,6 +44,11 @@ def new_run_id() -> str:
     return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
+def table_path(root: str, name: str, run_id: str) -> str:
+    """Folder of one table written by one run."""
+    return f"{root.rstrip('/')}/{name}/run={run_id}"
+
+
 def publish_tables(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -62,7 +67,7 @@ def publish_tables(
     root = root.rstrip("/")
     entries = []
     for name, df in tables.items():
-        path = f"{root}/{name}/run={run_id}"
+        path = table_path(root, name, run_id)
         parts = partition_by.get(name, [])
         writer_input = df.sortWithinPartitions(*parts) if parts else df
         writer = writer_input.write.mode("errorifexists")
