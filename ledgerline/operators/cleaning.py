@@ -68,8 +68,9 @@ def latest_versions(transaction_feed: DataFrame) -> DataFrame:
     )
 
 
-def curate_transaction_columns(feed_rows: DataFrame) -> DataFrame:
-    """Derive the curated transaction columns from raw feed rows (no deduplication)."""
+def curate_transaction_columns(feed_rows: DataFrame, keep=()) -> DataFrame:
+    """Derive the curated transaction columns from raw feed rows (no deduplication);
+    raw columns named in `keep` are passed through after them."""
     timeid = date_key(F.col("YEAR"), F.col("MONTH"), F.col("DAY"))
     return feed_rows.select(
         whole_number(F.col("BRANCH_CODE"), "int").alias("BRANCH_CODE"),
@@ -81,6 +82,7 @@ def curate_transaction_columns(feed_rows: DataFrame) -> DataFrame:
         timeid.alias("TIMEID"),
         calendar_date(timeid).alias("TRANSACTION_DATE"),
         year_month_of(timeid).alias("YEAR_MONTH"),
+        *keep,
     )
 
 

@@ -1,33 +1,2 @@
 -- The customer snapshot after applying the winning accepted edit of every cell.
-WITH wide AS (
-    SELECT SSN,
-           max(new_value) FILTER (WHERE COLUMN_NAME = 'CREDIT_CARD_NO') AS CREDIT_CARD_NO,
-           max(new_value) FILTER (WHERE COLUMN_NAME = 'CUST_CITY') AS CUST_CITY,
-           max(new_value) FILTER (WHERE COLUMN_NAME = 'CUST_COUNTRY') AS CUST_COUNTRY,
-           max(new_value) FILTER (WHERE COLUMN_NAME = 'CUST_EMAIL') AS CUST_EMAIL,
-           max(new_value) FILTER (WHERE COLUMN_NAME = 'CUST_PHONE') AS CUST_PHONE,
-           max(new_value) FILTER (WHERE COLUMN_NAME = 'CUST_STATE') AS CUST_STATE,
-           max(new_value) FILTER (WHERE COLUMN_NAME = 'CUST_ZIP') AS CUST_ZIP,
-           max(new_value) FILTER (WHERE COLUMN_NAME = 'FIRST_NAME') AS FIRST_NAME,
-           max(new_value) FILTER (WHERE COLUMN_NAME = 'LAST_NAME') AS LAST_NAME,
-           max(new_value) FILTER (WHERE COLUMN_NAME = 'LAST_UPDATED') AS LAST_UPDATED,
-           max(new_value) FILTER (WHERE COLUMN_NAME = 'MIDDLE_NAME') AS MIDDLE_NAME,
-           max(new_value) FILTER (WHERE COLUMN_NAME = 'SSN') AS SSN_NEW,
-           max(new_value) FILTER (WHERE COLUMN_NAME = 'FULL_STREET_ADDRESS') AS FULL_STREET_ADDRESS
-    FROM winning_edits GROUP BY SSN
-)
-SELECT coalesce(w.CREDIT_CARD_NO, c.CREDIT_CARD_NO) AS CREDIT_CARD_NO,
-       coalesce(w.CUST_CITY, c.CUST_CITY) AS CUST_CITY,
-       coalesce(w.CUST_COUNTRY, c.CUST_COUNTRY) AS CUST_COUNTRY,
-       coalesce(w.CUST_EMAIL, c.CUST_EMAIL) AS CUST_EMAIL,
-       coalesce(w.CUST_PHONE, c.CUST_PHONE) AS CUST_PHONE,
-       coalesce(w.CUST_STATE, c.CUST_STATE) AS CUST_STATE,
-       CASE WHEN w.CUST_ZIP IS NOT NULL THEN TRY_CAST(w.CUST_ZIP AS INTEGER) ELSE c.CUST_ZIP END AS CUST_ZIP,
-       coalesce(w.FIRST_NAME, c.FIRST_NAME) AS FIRST_NAME,
-       coalesce(w.LAST_NAME, c.LAST_NAME) AS LAST_NAME,
-       CASE WHEN w.LAST_UPDATED IS NOT NULL THEN CAST(TRY_CAST(w.LAST_UPDATED AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
-            ELSE c.LAST_UPDATED END AS LAST_UPDATED,
-       coalesce(w.MIDDLE_NAME, c.MIDDLE_NAME) AS MIDDLE_NAME,
-       CASE WHEN w.SSN_NEW IS NOT NULL THEN TRY_CAST(w.SSN_NEW AS INTEGER) ELSE c.SSN END AS SSN,
-       coalesce(w.FULL_STREET_ADDRESS, c.FULL_STREET_ADDRESS) AS FULL_STREET_ADDRESS
-FROM customers c LEFT JOIN wide w ON CAST(c.SSN AS BIGINT) = w.SSN
+SELECT * FROM customers_after_edits
