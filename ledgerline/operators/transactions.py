@@ -106,10 +106,13 @@ def monthly_bill_lines(tx: DataFrame, year, month) -> DataFrame:
     )
 
 
-def monthly_bill(tx: DataFrame, card_no: str, year, month) -> DataFrame:
-    """One card's bill for one month: its lines, latest day first, with the bill total."""
+def monthly_bill(tx: DataFrame, card_no, year, month) -> DataFrame:
+    """One card's bill for one month: its lines, latest day first, each carrying the bill
+    total. `card_no` is the exact card number text, or a Column such as a scalar
+    subquery."""
     ym = month_key(year, month)
-    lines = tx.where((F.col("YEAR_MONTH") == ym) & (F.col("CREDIT_CARD_NO") == F.lit(str(card_no))))
+    card = card_no if isinstance(card_no, F.Column) else F.lit(str(card_no))
+    lines = tx.where((F.col("YEAR_MONTH") == ym) & (F.col("CREDIT_CARD_NO") == card))
     return monthly_bill_lines(lines, year, month)
 
 

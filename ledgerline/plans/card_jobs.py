@@ -40,6 +40,24 @@ def monthly_bill_lines(spark: SparkSession, folder: str, year=2018, month=12) ->
     return ops.monthly_bill_lines(transactions_from(spark, folder), year, month)
 
 
+def first_card(tx: DataFrame):
+    """Scalar subquery: the card number of the lowest TRANSACTION_ID with a card."""
+    return (
+        tx.where(F.col("CREDIT_CARD_NO").isNotNull())
+        .orderBy("TRANSACTION_ID")
+        .select("CREDIT_CARD_NO")
+        .limit(1)
+        .scalar()
+    )
+
+
+def monthly_bill(spark: SparkSession, folder: str, card_no=None, year=2018, month=12) -> DataFrame:
+    """One card's bill for one month. Without a `card_no`, the card of the lowest
+    transaction ID is billed."""
+    tx = transactions_from(spark, folder)
+    return ops.monthly_bill(tx, first_card(tx) if card_no is None else card_no, year, month)
+
+
 def monthly_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction count and bill total for every card and month."""
     return ops.monthly_statements(transactions_from(spark, folder))
