@@ -55,34 +55,36 @@ def _last_four(ssn: Column) -> Column:
 def resolve_customers(customers: DataFrame, lookups: DataFrame) -> DataFrame:
     """Resolve each lookup to one customer: `matched` (with the SSN), `not_found` or
     `ambiguous`. The last four SSN digits are used only to separate namesakes; text that
-    is not four digits keeps no candidate."""
+    is not four digits keeps no candidate.
+
+    Candidates come from an inner join, which adaptive execution can split when one
+    name is shared by a huge number of customers; they are counted per request with
+    partial aggregation and attached back to the (small) batch of lookups."""
     requests = lookups.select("REQUEST_ID", "SSN_LAST4", *_name_keys(lookups, "_l_"))
     people = customers.select("SSN", *_name_keys(customers, "_c_"))
     last4 = F.col("SSN_LAST4")
     keeps = last4.rlike("^[0-9]{4}$") & (_last_four(F.col("SSN")) == last4)
-    per_request = (
-        requests.join(people, _name_match("_l_", "_c_"), "left")
+    candidates = (
+        requests.join(people, _name_match("_l_", "_c_"))
         .groupBy("REQUEST_ID")
         .agg(
-            F.first(last4, ignorenulls=True).alias("SSN_LAST4"),
             F.count("SSN").alias("candidates"),
             F.min("SSN").alias("any_ssn"),
             F.count_if(keeps).alias("kept"),
             F.min(F.when(keeps, F.col("SSN"))).alias("kept_ssn"),
         )
     )
-    candidates, kept = F.col("candidates"), F.col("kept")
+    per_request = lookups.select("REQUEST_ID", "SSN_LAST4").join(candidates, "REQUEST_ID", "left")
+    count, kept = F.coalesce(F.col("candidates"), F.lit(0)), F.col("kept")
     status = (
-        F.when(candidates == 0, "not_found")
-        .when(candidates == 1, "matched")
-        .when(F.col("SSN_LAST4").isNull(), "ambiguous")
+        F.when(count == 0, "not_found")
+        .when(count == 1, "matched")
+        .when(last4.isNull(), "ambiguous")
         .when(kept == 1, "matched")
         .when(kept > 1, "ambiguous")
         .otherwise("not_found")
     )
-    ssn = F.when(candidates == 1, F.col("any_ssn")).when(
-        F.col("SSN_LAST4").isNotNull() & (kept == 1), F.col("kept_ssn")
-    )
+    ssn = F.when(count == 1, F.col("any_ssn")).when(last4.isNotNull() & (kept == 1), F.col("kept_ssn"))
     return per_request.select("REQUEST_ID", status.alias("status"), ssn.alias("SSN"))
 
 

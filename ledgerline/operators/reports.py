@@ -37,10 +37,9 @@ def count_by_type(tx: DataFrame) -> DataFrame:
 
 def value_share_by_type(tx: DataFrame) -> DataFrame:
     """value_by_type plus each type's percentage of the overall total (null when that
-    total is 0). The share is taken over the per-type totals, a handful of rows, with an
-    unpartitioned window."""
+    total is 0). The overall total is a scalar subquery over the per-type totals."""
     totals = value_by_type(tx)
-    overall = F.sum("total_value").over(Window.partitionBy())
+    overall = totals.agg(F.sum("total_value")).scalar()
     return _ranked(
         totals.withColumn("share_pct", F.try_divide(F.col("total_value") * 100.0, overall)),
         "total_value",
