@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ledgerline.plans import analytics_jobs
 from ledgerline.plans.landing import customers_from, loans_from, transactions_from
 from tests.conftest import data_dir, duck_views
-from ledgerline.operators.reference_sql import reference_sql
+from ledgerline.operators.sql import statement
 
 
 def exact(folder, select):
     con = duck_views(folder)
-    shared = reference_sql("ingest_transactions")
+    shared = statement("ingest_transactions")
     return con.execute(shared.replace("SELECT * FROM tx", select)).fetchall()
 
 
