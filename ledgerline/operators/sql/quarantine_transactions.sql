@@ -9,7 +9,7 @@ WITH flagged AS (
     FROM card_txn_feed f
 ),
 reasoned AS (
-    SELECT TRANSACTION_ID, CREDIT_CARD_NO, CUST_SSN, BRANCH_CODE, YEAR, MONTH, DAY, TRANSACTION_TYPE, TRANSACTION_VALUE, LANDED_AT,
+    SELECT TRANSACTION_ID, CREDIT_CARD_NO, CUST_SSN, BRANCH_CODE, YEAR, MONTH, DAY, TRANSACTION_TYPE, TRANSACTION_VALUE, timezone('UTC', LANDED_AT) AS LANDED_AT,
            list_filter([CASE WHEN null_date_part THEN 'null_date_part' END,
                         CASE WHEN invalid_date THEN 'invalid_date' END,
                         CASE WHEN TRANSACTION_VALUE IS NULL THEN 'null_value' END,
