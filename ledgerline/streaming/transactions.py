@@ -10,7 +10,8 @@ partitions touched by the batch are rewritten:
 2. for those IDs, the latest version among stored and new rows wins;
 3. every partition holding an old or new version of those IDs is rebuilt as its rows
    for other IDs plus the winners, staged, then swapped in with dynamic partition
-   overwrite.
+   overwrite. (A partition left with no rows cannot be emptied that way; readers keep
+   the latest stored version per ID, see `curated_view`.)
 
 Replaying a batch recomputes the same winners from the table, so a restart after a
 failure at any point converges to the same table.
@@ -86,6 +87,10 @@ def stream_ingest_transactions(feed: DataFrame, table: str, checkpoint: str, tri
 
 
 def curated_view(spark: SparkSession, table: str) -> DataFrame:
-    """The live table as the curated transaction table (without LANDED_AT)."""
+    """The live table as the curated transaction table (without LANDED_AT).
+
+    A merge that moves a transaction's only row out of a month leaves that month's
+    folder unchanged (a partition overwrite cannot empty a partition), so the reader
+    keeps the latest stored version of each ID; everywhere else there is one already."""
     stored = StructType(TRANSACTIONS.fields + [StructField("LANDED_AT", TimestampType(), True)])
-    return spark.read.schema(stored).parquet(table).select(*TRANSACTION_COLUMNS)
+    return latest_versions(spark.read.schema(stored).parquet(table)).select(*TRANSACTION_COLUMNS)

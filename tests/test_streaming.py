@@ -84,3 +84,27 @@ def test_streamed_edits_equal_batch_edits(spark, scratch):
         validate_customer_changes(read_feed(spark, source, "card_customer_feed"), read_feed(spark, source, "customer_edits")),
     )
     assert_same_rows(rows_of(streamed), rows_of(batch))
+
+
+def test_upsert_moves_corrections_between_months_and_ignores_replays(spark, scratch):
+    import datetime as dt
+
+    from ledgerline.schemas import TRANSACTION_FEED
+    from ledgerline.streaming.transactions import curated_view, upsert_batch
+
+    def rows(*items):
+        return spark.createDataFrame(
+            [(tid, "4000", 101, 1, y, m, d, "Gas", value, dt.datetime.fromisoformat(landed))
+             for tid, y, m, d, value, landed in items],
+            TRANSACTION_FEED,
+        )
+
+    table = os.path.join(scratch, f"live-{uuid.uuid4().hex[:8]}")
+    staging = table + "_staging"
+    upsert_batch(spark, rows((1, 2018, 3, 1, 10.0, "2018-03-02 00:00:00"), (2, 2018, 4, 1, 5.0, "2018-04-02 00:00:00")), table, staging)
+    correction = rows((1, 2018, 5, 1, 11.0, "2018-06-01 00:00:00"))
+    upsert_batch(spark, correction, table, staging)
+    upsert_batch(spark, correction, table, staging)
+    upsert_batch(spark, rows((2, 2018, 4, 1, 5.0, "2018-04-02 00:00:00"), (1, 2018, 3, 1, 10.0, "2018-03-02 00:00:00")), table, staging)
+    got = sorted((r["TRANSACTION_ID"], r["YEAR_MONTH"], r["TRANSACTION_VALUE"]) for r in curated_view(spark, table).collect())
+    assert got == [(1, 201805, 11.0), (2, 201804, 5.0)]
