@@ -48,6 +48,18 @@ def find_customers_by_name(customers: DataFrame, lookups: DataFrame) -> DataFram
     return requests.join(people, _name_match("_l_", "_c_")).select("REQUEST_ID", *CUSTOMER_COLUMNS)
 
 
+def find_customers_named(customers: DataFrame, first: str, middle: str, last: str) -> DataFrame:
+    """All customers whose first, middle and last names equal the given ones, ignoring
+    case and accents (white space counts; a missing middle name never matches)."""
+    if middle is None:
+        return customers.where(F.lit(False)).select(*CUSTOMER_COLUMNS)
+    matches = None
+    for part, value in zip(NAME_PARTS, (first, middle, last)):
+        term = folded(F.col(part)) == folded(F.lit(value))
+        matches = term if matches is None else matches & term
+    return customers.where(matches).select(*CUSTOMER_COLUMNS)
+
+
 def _last_four(ssn: Column) -> Column:
     return F.lpad(F.pmod(ssn, F.lit(10000)).cast("string"), 4, "0")
 

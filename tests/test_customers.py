@@ -116,3 +116,13 @@ def test_no_accepted_edits_changes_nothing(spark):
     before = sorted(customers(spark).collect())
     after = sorted(apply_customer_changes(customers(spark), validate_customer_changes(known(spark), batch)).collect())
     assert before == after
+
+
+def test_single_name_search(spark):
+    from ledgerline.operators.customers import find_customers_named
+
+    found = sorted(r["SSN"] for r in find_customers_named(customers(spark), "ALEX", "lee", "DOE").collect())
+    assert found == [100000015, 100007015]
+    assert [r["SSN"] for r in find_customers_named(customers(spark), "jose", "RAY", "nunez").collect()] == [100000003]
+    assert find_customers_named(customers(spark), "Alex", None, "Doe").count() == 0
+    assert find_customers_named(customers(spark), "Alex ", "lee", "Doe").count() == 0
