@@ -38,6 +38,20 @@ def shared_root(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder `DataFrame.checkpoint()` writes to: the SparkContext's, or else the
+    session's `spark.checkpoint.dir`, registered with the SparkContext. Raises when
+    neither is set."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before checkpointing")
+    spark.sparkContext.setCheckpointDir(configured)
+    return configured
+
+
 def new_run_id() -> str:
     """A sortable, unique run id: UTC time to the microsecond plus a random suffix."""
     now = datetime.datetime.now(datetime.timezone.utc)
