@@ -37,9 +37,11 @@ def count_by_type(tx: DataFrame) -> DataFrame:
 
 def value_share_by_type(tx: DataFrame) -> DataFrame:
     """value_by_type plus each type's percentage of the overall total (null when that
-    total is 0). The overall total is a scalar subquery over the per-type totals."""
+    total is 0). The overall total is a window over the per-type totals, one row per
+    distinct type text, so it stays in the same plan as the aggregation instead of
+    recomputing it as a separate subquery."""
     totals = value_by_type(tx)
-    overall = totals.agg(F.sum("total_value")).scalar()
+    overall = F.sum("total_value").over(Window.partitionBy())
     return _ranked(
         totals.withColumn("share_pct", F.try_divide(F.col("total_value") * 100.0, overall)),
         "total_value",
