@@ -97,3 +97,11 @@ def state_totals(spark: SparkSession, folder: str) -> DataFrame:
 def branch_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per branch and month: transactions, value and distinct customers."""
     return ops.branch_monthly_totals(transactions_from(spark, folder))
+
+
+def customer_transactions_by_month(
+    spark: SparkSession, folder: str, ssn=None, start: str = "20170101", end: str = "20181231"
+) -> DataFrame:
+    """One customer's transactions between two inclusive dates, months in ascending
+    order and days newest first within a month."""
+    return customer_transactions_between(spark, folder, ssn, start, end, order="month_asc_day_desc")

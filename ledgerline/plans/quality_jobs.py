@@ -29,3 +29,10 @@ def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def branch_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per branch record: which cleaning defaults and format problems apply."""
     return ops.branch_feed_quality(read_feed(spark, folder, "branch_feed"))
+
+
+def late_arrival_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing month: late transaction rows and their delay in days."""
+    from ledgerline.streaming.daily_totals import late_arrival_delay_profile as profile
+
+    return profile(read_feed(spark, folder, "card_txn_feed"))

@@ -71,3 +71,8 @@ def highest_branch_for_type(spark: SparkSession, folder: str, transaction_type:
 def type_total_range(spark: SparkSession, folder: str) -> DataFrame:
     """Smallest and largest per-type total value."""
     return ops.type_total_range(transactions_from(spark, folder))
+
+
+def branch_rank_for_type(spark: SparkSession, folder: str, transaction_type: str = "Healthcare") -> DataFrame:
+    """Every branch code ranked by the value of one transaction type, largest first."""
+    return ops.top_branches_for_type(transactions_from(spark, folder), transaction_type, None)

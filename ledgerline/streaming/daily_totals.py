@@ -115,3 +115,28 @@ def daily_totals(on_time: DataFrame, late: DataFrame) -> DataFrame:
         F.coalesce("total_value", F.lit(0.0)).alias("total_value"),
         F.coalesce("late_rows", F.lit(0)).alias("late_rows"),
     )
+
+
+def late_arrival_delay_profile(feed: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Feed punctuality per landing month (`yyyyMM` of LANDED_AT, UTC): late rows, and
+    the median, 90th percentile and largest delay in whole days. Percentiles are
+    approximate, with a rank error of at most 1/accuracy of the month's late rows."""
+    seconds = F.unix_seconds("LANDED_AT")
+    landing_day = F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+    return (
+        late_rows(feed)
+        .withColumn("LANDING_MONTH", (F.year(landing_day) * 100 + F.month(landing_day)).cast("int"))
+        .groupBy("LANDING_MONTH")
+        .agg(
+            F.count(F.lit(1)).alias("late_rows"),
+            F.percentile_approx("delay_days", [0.5, 0.9], accuracy).alias("_q"),
+            F.max("delay_days").alias("max_delay_days"),
+        )
+        .select(
+            "LANDING_MONTH",
+            "late_rows",
+            F.col("_q")[0].alias("median_delay_days"),
+            F.col("_q")[1].alias("p90_delay_days"),
+            "max_delay_days",
+        )
+    )

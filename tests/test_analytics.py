@@ -95,3 +95,26 @@ def test_spend_segments_cover_every_customer_once_and_repeat(spark):
     assert len(first) == customers_from(spark, folder).count()
     assert first == second
     assert set(first.values()) <= {0, 1, 2, 3}
+
+
+def test_delay_profile_counts_every_late_row(spark):
+    folder = data_dir("sf0.01")
+    con = duck_views(folder)
+    truth = dict(
+        con.execute(
+            statement("late_arrivals").replace(
+                "SELECT TRANSACTION_ID, TRANSACTION_DATE, timezone('UTC', LANDED_AT) AS LANDED_AT, delay_days FROM late_rows",
+                "SELECT CAST(strftime(timezone('UTC', LANDED_AT), '%Y%m') AS INTEGER), count(*) FROM late_rows GROUP BY 1",
+            )
+        ).fetchall()
+    )
+    got = {r["LANDING_MONTH"]: r for r in analytics_jobs_profile(spark, folder).collect()}
+    assert {m: r["late_rows"] for m, r in got.items()} == truth
+    assert all(r["median_delay_days"] <= r["p90_delay_days"] <= r["max_delay_days"] for r in got.values())
+    assert all(r["median_delay_days"] >= 8 for r in got.values())
+
+
+def analytics_jobs_profile(spark, folder):
+    from ledgerline.plans.quality_jobs import late_arrival_delay_profile
+
+    return late_arrival_delay_profile(spark, folder)
