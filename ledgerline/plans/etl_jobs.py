@@ -8,7 +8,7 @@ checkpoint folder. Each job returns what it wrote, read back from storage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cleaning, customers, quality
+from ledgerline.operators import customers, quality
 from ledgerline.plans.landing import branches_from, customers_from, loans_from, transactions_from
 from ledgerline.schemas import BRANCHES, CUSTOMERS, LOANS, QUARANTINED_TRANSACTION, TRANSACTIONS, TRANSACTION_FEED
 from ledgerline.sources.feeds import read_feed

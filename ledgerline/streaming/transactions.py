@@ -19,7 +19,6 @@ failure at any point converges to the same table.
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ledgerline.operators.cleaning import curate_transaction_columns, latest_versions

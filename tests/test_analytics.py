@@ -1,7 +1,6 @@
 """Approximate statistics against exact answers, models against their quality bar, and
 laws of the analytics jobs."""
 
-import duckdb
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 

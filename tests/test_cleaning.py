@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from ledgerline.operators.cleaning import (
     clean_branches,

@@ -1,6 +1,5 @@
 """Transaction lookups: listing order, parameters, laws and physical plans."""
 
-import datetime as dt
 import os
 
 import pytest
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import month_key
 from ledgerline.operators import transactions as ops
 from ledgerline.plans import card_jobs
-from ledgerline.plans.landing import branches_from, customers_from, transactions_from
+from ledgerline.plans.landing import branches_from, transactions_from
 from ledgerline.schemas import TRANSACTIONS
 from tests.conftest import data_dir
 
