@@ -67,22 +67,21 @@ def validate_transactions(feed: DataFrame, customer_feed: DataFrame, branch_feed
     counted as delivered, and a row may break several rules.
 
     `duplicate_id` counts every row of an ID delivered more than once; it comes from a
-    per-ID count (partial aggregation), the other rules from one pass over the flags."""
+    per-ID count (partial aggregation), the other rules from one pass over the flags.
+    The two results are stacked as rule rows, so no join is needed."""
     flagged = _flagged_feed(feed, customer_feed, branch_feed)
     row_rules = [r for r in TRANSACTION_RULES if r != "duplicate_id"]
-    counts = flagged.agg(*[F.count_if(F.col(r)).alias(r) for r in row_rules])
+    per_rule = flagged.agg(*[F.count_if(F.col(r)).alias(r) for r in row_rules]).unpivot(
+        [], row_rules, "rule", "failing_rows"
+    )
     duplicates = (
         feed.groupBy("TRANSACTION_ID")
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .agg(F.coalesce(F.sum(F.when(F.col("_rows") > 1, F.col("_rows"))), F.lit(0)).cast("bigint").alias("duplicate_id"))
+        .agg(F.coalesce(F.sum(F.when(F.col("_rows") > 1, F.col("_rows"))), F.lit(0)).cast("bigint").alias("failing_rows"))
+        .select(F.lit("duplicate_id").alias("rule"), "failing_rows")
     )
-    both = _one_row_join(counts, duplicates)
-    return both.unpivot([], list(TRANSACTION_RULES), "rule", "failing_rows")
-
-
-def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Side-by-side join of two single-row aggregates on a constant key."""
-    return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    order = F.array_position(F.array(*[F.lit(r) for r in TRANSACTION_RULES]), F.col("rule"))
+    return duplicates.unionByName(per_rule).orderBy(order).select("rule", "failing_rows")
 
 
 def _reasons(rules) -> Column:
