@@ -156,13 +156,14 @@ def winning_edits(validated: DataFrame) -> DataFrame:
     )
 
 
-def apply_customer_changes(customers: DataFrame, validated: DataFrame) -> DataFrame:
+def apply_customer_changes(customers: DataFrame, validated: DataFrame, keep=()) -> DataFrame:
     """The customer snapshot after applying every accepted edit of a batch.
 
     The last accepted edit per cell wins and is stored as typed (cast to the column's
     type, no name casing or phone formatting). No customer is added or removed. The
     winning edits are pivoted to one row per SSN with one column per curated column (13
-    at most), so the snapshot is a single left join."""
+    at most), so the snapshot is a single left join. Columns of `customers` named in
+    `keep` are passed through after the curated columns."""
     cells = winning_edits(validated)
     per_customer = (
         cells.groupBy(F.col("SSN").alias("_edit_ssn"))
@@ -175,7 +176,8 @@ def apply_customer_changes(customers: DataFrame, validated: DataFrame) -> DataFr
         *[
             F.when(F.col(f"_new_{c}").isNotNull(), _typed(c, F.col(f"_new_{c}"))).otherwise(customers[c]).alias(c)
             for c in CUSTOMER_COLUMNS
-        ]
+        ],
+        *[customers[c] for c in keep],
     )
 
 

@@ -65,5 +65,9 @@ def stream_customer_edits(
     root = _root(spark, stream_root)
     edits = feed_stream(spark, folder, "customer_edits", max_files_per_trigger)
     known = read_feed(spark, folder, "card_customer_feed")
-    _drain(customer_edits.stream_customer_edits(edits, known, f"{root}/edit_log", f"{root}/_checkpoints/edit_log"))
-    return customer_edits.current_customers(spark, customers_from(spark, folder), f"{root}/edit_log")
+    query = customer_edits.stream_customer_edits(
+        edits, known, customers_from(spark, folder), f"{root}/edit_log", f"{root}/customers",
+        f"{root}/_checkpoints/edit_log",
+    )
+    _drain(query)
+    return customer_edits.current_customers(spark, f"{root}/customers")
