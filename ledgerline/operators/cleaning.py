@@ -140,6 +140,20 @@ def usable_fetches(pages: DataFrame, schema=LOANS) -> DataFrame:
     return pages.where((F.col("status_code") == 200) & is_json_array(F.col("body")))
 
 
+def parse_json_records(responses: DataFrame, schema=LOANS) -> DataFrame:
+    """One row per object of every usable response (HTTP 200, well-formed JSON array),
+    with the declared fields as text; other responses give nothing."""
+    return usable_fetches(responses, schema).select(F.inline(json_array_records(F.col("body"), schema))).select(
+        *schema.fieldNames()
+    )
+
+
+def assign_area_codes(df: DataFrame, key: str, codes=AREA_CODES, seed: int = 42) -> DataFrame:
+    """Adds AREA_CODE, a placeholder code chosen by hashing `key` (see `area_code`); one
+    code in `codes` gives every row that code."""
+    return df.withColumn("AREA_CODE", area_code(F.col(key), codes, seed))
+
+
 def load_loan_applications(pages: DataFrame, schema=LOANS) -> DataFrame:
     """The loan table from a log of API page fetches: for each url only its latest usable
     fetch counts, and every object of that page's array becomes one row of the ten loan

@@ -123,3 +123,21 @@ def test_loan_pages_latest_usable_fetch_per_url(spark):
     got = sorted((r["Application_ID"], r["Credit_History"], r["Gender"]) for r in loans.collect())
     assert got == [("LA2", "1", None), ("LA2", "1", None), ("LA3", None, None)]
     assert loans.columns[0] == "Application_ID" and len(loans.columns) == 10
+
+
+def test_parse_all_usable_responses_and_assign_codes(spark):
+    from ledgerline.operators.cleaning import assign_area_codes, parse_json_records
+
+    pages = spark.createDataFrame(
+        [
+            page(1, "u1", "2020-01-01 00:00:00", 200, '[{"Application_ID": "LA1"}, {"Application_ID": "LA2"}]'),
+            page(2, "u1", "2020-01-02 00:00:00", 200, '[{"Application_ID": "LA3"}]'),
+            page(3, "u2", "2020-01-01 00:00:00", 404, '[{"Application_ID": "LA4"}]'),
+        ],
+        LOAN_FEED_PAGES,
+    )
+    assert sorted(r["Application_ID"] for r in parse_json_records(pages).collect()) == ["LA1", "LA2", "LA3"]
+    people = spark.createDataFrame([(i,) for i in range(50)], "SSN long")
+    codes = {r["AREA_CODE"] for r in assign_area_codes(people, "SSN").collect()}
+    assert codes == {"123", "456", "789"}
+    assert {r["AREA_CODE"] for r in assign_area_codes(people, "SSN", codes=("555",)).collect()} == {"555"}
