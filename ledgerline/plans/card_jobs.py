@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions import month_key
 from ledgerline.operators import transactions as ops
 from ledgerline.plans.landing import branches_from, customers_from, transactions_from
+from ledgerline.sources.tables import ensure_checkpoint_dir
 
 
 def totals_for_branch_state(spark: SparkSession, folder: str, state: str = "ma") -> DataFrame:
@@ -35,9 +37,18 @@ def transactions_by_customer_zip(
     )
 
 
+def month_of_transactions(spark: SparkSession, folder: str, year, month) -> DataFrame:
+    """The curated transactions of one month, checkpointed to the shared checkpoint
+    folder: jobs that read the month twice (lines and per-card totals) then deduplicate
+    the raw feed once, and the month's lineage is cut."""
+    ensure_checkpoint_dir(spark)
+    tx = transactions_from(spark, folder)
+    return tx.where(F.col("YEAR_MONTH") == month_key(year, month)).checkpoint()
+
+
 def monthly_bill_lines(spark: SparkSession, folder: str, year=2018, month=12) -> DataFrame:
     """The month's billing run: every card's lines with the card's bill total."""
-    return ops.monthly_bill_lines(transactions_from(spark, folder), year, month)
+    return ops.monthly_bill_lines(month_of_transactions(spark, folder, year, month), year, month)
 
 
 def first_card(tx: DataFrame):
@@ -54,8 +65,8 @@ def first_card(tx: DataFrame):
 def monthly_bill(spark: SparkSession, folder: str, card_no=None, year=2018, month=12) -> DataFrame:
     """One card's bill for one month. Without a `card_no`, the card of the lowest
     transaction ID is billed."""
-    tx = transactions_from(spark, folder)
-    return ops.monthly_bill(tx, first_card(tx) if card_no is None else card_no, year, month)
+    card = first_card(transactions_from(spark, folder)) if card_no is None else card_no
+    return ops.monthly_bill(month_of_transactions(spark, folder, year, month), card, year, month)
 
 
 def monthly_statements(spark: SparkSession, folder: str) -> DataFrame:
