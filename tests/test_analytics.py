@@ -117,3 +117,18 @@ def analytics_jobs_profile(spark, folder):
     from ledgerline.plans.quality_jobs import late_arrival_delay_profile
 
     return late_arrival_delay_profile(spark, folder)
+
+
+def test_spend_segments_are_separated(spark):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    folder = data_dir("sf0.01")
+    segments = analytics_jobs.customer_spend_segments(spark, folder)
+    features = VectorAssembler(
+        inputCols=["transaction_count", "total_value", "recency_days"], outputCol="_raw"
+    ).transform(segments.withColumn("recency_days", F.col("recency_days").cast("double")))
+    scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(features).transform(features)
+    silhouette = ClusteringEvaluator(predictionCol="segment", featuresCol="features").evaluate(scaled)
+    assert silhouette > 0.0
+    assert segments.select("segment").distinct().count() > 1
