@@ -11,7 +11,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import folded, money_total, money_total_or_zero, month_key
+from ledgerline.functions import folded, money_total, money_total_or_zero, month_key, to_money
 from ledgerline.schemas import BRANCH_COLUMNS, TRANSACTION_COLUMNS
 
 def newest_first():
@@ -65,16 +65,31 @@ def totals_for_type(tx: DataFrame, transaction_type: str) -> DataFrame:
     )
 
 
+def _branch_partials(tx: DataFrame, *keys: str) -> DataFrame:
+    """Per branch code (and `keys`): rows, non-null transaction IDs and the exact
+    (unrounded) money sum. Aggregating before any join means the join sees one row per
+    code instead of every transaction, so the hot central branch never skews it."""
+    return tx.groupBy("BRANCH_CODE", *keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("TRANSACTION_ID").alias("_ids"),
+        F.sum(to_money(F.col("TRANSACTION_VALUE"))).alias("_money"),
+    )
+
+
+def _rounded(total) -> F.Column:
+    return F.round(total, 2).cast("double")
+
+
 def totals_for_branch_state(tx: DataFrame, branches: DataFrame, state: str) -> DataFrame:
     """Number of (non-null) transaction IDs and money total handled by branches in
     `state`, matched ignoring case and accents. Null and unknown branch codes drop out."""
     in_state = branches.where(folded(F.col("BRANCH_STATE")) == folded(F.lit(state))).select("BRANCH_CODE")
     return (
-        tx.select("BRANCH_CODE", "TRANSACTION_ID", "TRANSACTION_VALUE")
+        _branch_partials(tx)
         .join(in_state, "BRANCH_CODE")
         .agg(
-            F.count("TRANSACTION_ID").alias("transaction_count"),
-            money_total("TRANSACTION_VALUE").alias("total_value"),
+            F.coalesce(F.sum("_ids"), F.lit(0)).cast("bigint").alias("transaction_count"),
+            _rounded(F.sum("_money")).alias("total_value"),
         )
     )
 
@@ -156,29 +171,30 @@ def customer_transactions_between(tx: DataFrame, ssn, start: str, end: str, orde
 
 def zip_month_activity(tx: DataFrame, branches: DataFrame) -> DataFrame:
     """Number and money total of transactions for every branch ZIP and month: the ZIP
-    lookup for all ZIPs at once. A null ZIP is a group; unknown branch codes drop out."""
+    lookup for all ZIPs at once. A null ZIP is a group; unknown branch codes drop out.
+    Transactions are aggregated per (branch code, month) before the join."""
     return (
-        tx.where(F.col("YEAR_MONTH").isNotNull())
-        .select("BRANCH_CODE", "YEAR_MONTH", "TRANSACTION_VALUE")
+        _branch_partials(tx.where(F.col("YEAR_MONTH").isNotNull()), "YEAR_MONTH")
         .join(branches.select("BRANCH_CODE", "BRANCH_ZIP"), "BRANCH_CODE")
         .groupBy("BRANCH_ZIP", "YEAR_MONTH")
         .agg(
-            F.count(F.lit(1)).alias("transaction_count"),
-            money_total_or_zero("TRANSACTION_VALUE").alias("total_value"),
+            F.sum("_rows").alias("transaction_count"),
+            F.coalesce(_rounded(F.sum("_money")), F.lit(0.0)).alias("total_value"),
         )
     )
 
 
 def state_totals(tx: DataFrame, branches: DataFrame) -> DataFrame:
     """Transaction count and money total for the branches of every state, states grouped
-    upper-cased (`ma` and `MA` are one group)."""
+    upper-cased (`ma` and `MA` are one group). Transactions are aggregated per branch
+    code before the join."""
     return (
-        tx.select("BRANCH_CODE", "TRANSACTION_ID", "TRANSACTION_VALUE")
+        _branch_partials(tx)
         .join(branches.select("BRANCH_CODE", F.upper("BRANCH_STATE").alias("BRANCH_STATE")), "BRANCH_CODE")
         .groupBy("BRANCH_STATE")
         .agg(
-            F.count("TRANSACTION_ID").alias("transaction_count"),
-            money_total_or_zero("TRANSACTION_VALUE").alias("total_value"),
+            F.sum("_ids").alias("transaction_count"),
+            F.coalesce(_rounded(F.sum("_money")), F.lit(0.0)).alias("total_value"),
         )
     )
 
