@@ -35,25 +35,32 @@ def _known(keys: DataFrame, key: str, alias: str, flag: str) -> DataFrame:
     return keys.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-def _flagged_feed(feed: DataFrame, customer_feed: DataFrame, branch_feed: DataFrame) -> DataFrame:
-    """The raw rows with one boolean column per row-level rule (all but duplicate_id)."""
-    customers = _known(customer_feed, "SSN", "CUST_SSN", "_known_customer")
-    branches = _known(branch_feed, "BRANCH_CODE", "BRANCH_CODE", "_known_branch")
+def _row_rules() -> dict:
+    """The rules that a raw row breaks on its own, by name, as boolean columns."""
     year, month, day = F.col("YEAR"), F.col("MONTH"), F.col("DAY")
     parts_present = year.isNotNull() & month.isNotNull() & day.isNotNull()
     real_date = F.try_to_date(F.concat_ws("-", year, month, day), "y-M-d").isNotNull()
-    flags = {
+    return {
         "null_date_part": ~parts_present,
         "invalid_date": parts_present & ~real_date,
         "null_value": F.col("TRANSACTION_VALUE").isNull(),
         "negative_value": F.coalesce(F.col("TRANSACTION_VALUE") < 0, F.lit(False)),
         "null_type": F.col("TRANSACTION_TYPE").isNull(),
         "null_customer": F.col("CUST_SSN").isNull(),
-        "unknown_customer": F.col("CUST_SSN").isNotNull() & F.col("_known_customer").isNull(),
         "null_branch": F.col("BRANCH_CODE").isNull(),
-        "unknown_branch": F.col("BRANCH_CODE").isNotNull() & F.col("_known_branch").isNull(),
         "null_card": F.col("CREDIT_CARD_NO").isNull(),
     }
+
+
+def _flagged_feed(feed: DataFrame, customer_feed: DataFrame, branch_feed: DataFrame) -> DataFrame:
+    """The raw rows with one boolean column per row-level rule (all but duplicate_id)."""
+    customers = _known(customer_feed, "SSN", "CUST_SSN", "_known_customer")
+    branches = _known(branch_feed, "BRANCH_CODE", "BRANCH_CODE", "_known_branch")
+    flags = {
+        **_row_rules(),
+        "unknown_customer": F.col("CUST_SSN").isNotNull() & F.col("_known_customer").isNull(),
+        "unknown_branch": F.col("BRANCH_CODE").isNotNull() & F.col("_known_branch").isNull(),
+    }
     return (
         feed.select(*RAW_TRANSACTION_COLUMNS)
         .join(customers, "CUST_SSN", "left")
@@ -62,17 +69,29 @@ def _flagged_feed(feed: DataFrame, customer_feed: DataFrame, branch_feed: DataFr
     )
 
 
+def _rows_with_unknown_key(feed: DataFrame, known: DataFrame, key: str, rule: str) -> DataFrame:
+    """One row (rule, failing_rows): feed rows whose non-null `key` is not in `known`.
+    Rows are counted per key value first (partial aggregation), so the anti join sees one
+    row per distinct key, however skewed the feed is."""
+    per_key = feed.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return (
+        per_key.join(known, key, "left_anti")
+        .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("failing_rows"))
+        .select(F.lit(rule).alias("rule"), "failing_rows")
+    )
+
+
 def validate_transactions(feed: DataFrame, customer_feed: DataFrame, branch_feed: DataFrame) -> DataFrame:
     """How many raw rows break each validation rule; every rule has a row, repeats are
     counted as delivered, and a row may break several rules.
 
-    `duplicate_id` counts every row of an ID delivered more than once; it comes from a
-    per-ID count (partial aggregation), the other rules from one pass over the flags.
-    The two results are stacked as rule rows, so no join is needed."""
-    flagged = _flagged_feed(feed, customer_feed, branch_feed)
-    row_rules = [r for r in TRANSACTION_RULES if r != "duplicate_id"]
-    per_rule = flagged.agg(*[F.count_if(F.col(r)).alias(r) for r in row_rules]).unpivot(
-        [], row_rules, "rule", "failing_rows"
+    Only counts are needed, so no row is joined: the row-level rules are counted in one
+    pass, `duplicate_id` from per-ID counts, and the unknown customer and branch rules
+    from per-key counts checked against the distinct keys of the master files. The
+    results are stacked as rule rows."""
+    row_rules = _row_rules()
+    per_rule = feed.agg(*[F.count_if(flag).alias(name) for name, flag in row_rules.items()]).unpivot(
+        [], list(row_rules), "rule", "failing_rows"
     )
     duplicates = (
         feed.groupBy("TRANSACTION_ID")
@@ -80,8 +99,18 @@ def validate_transactions(feed: DataFrame, customer_feed: DataFrame, branch_feed
         .agg(F.coalesce(F.sum(F.when(F.col("_rows") > 1, F.col("_rows"))), F.lit(0)).cast("bigint").alias("failing_rows"))
         .select(F.lit("duplicate_id").alias("rule"), "failing_rows")
     )
+    customers = customer_feed.select(F.col("SSN").alias("CUST_SSN")).where(F.col("CUST_SSN").isNotNull()).distinct()
+    branches = branch_feed.select("BRANCH_CODE").where(F.col("BRANCH_CODE").isNotNull()).distinct()
+    unknown_customer = _rows_with_unknown_key(feed, customers, "CUST_SSN", "unknown_customer")
+    unknown_branch = _rows_with_unknown_key(feed, branches, "BRANCH_CODE", "unknown_branch")
     order = F.array_position(F.array(*[F.lit(r) for r in TRANSACTION_RULES]), F.col("rule"))
-    return duplicates.unionByName(per_rule).orderBy(order).select("rule", "failing_rows")
+    return (
+        duplicates.unionByName(per_rule)
+        .unionByName(unknown_customer)
+        .unionByName(unknown_branch)
+        .orderBy(order)
+        .select("rule", "failing_rows")
+    )
 
 
 def _reasons(rules) -> Column:
