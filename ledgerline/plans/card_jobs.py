@@ -37,7 +37,7 @@ def transactions_by_customer_zip(
     )
 
 
-def month_of_transactions(spark: SparkSession, folder: str, year, month) -> DataFrame:
+def _month_of_transactions(spark: SparkSession, folder: str, year, month) -> DataFrame:
     """The curated transactions of one month, checkpointed to the shared checkpoint
     folder: jobs that read the month twice (lines and per-card totals) then deduplicate
     the raw feed once, and the month's lineage is cut."""
@@ -48,7 +48,7 @@ def month_of_transactions(spark: SparkSession, folder: str, year, month) -> Data
 
 def monthly_bill_lines(spark: SparkSession, folder: str, year=2018, month=12) -> DataFrame:
     """The month's billing run: every card's lines with the card's bill total."""
-    return ops.monthly_bill_lines(month_of_transactions(spark, folder, year, month), year, month)
+    return ops.monthly_bill_lines(_month_of_transactions(spark, folder, year, month), year, month)
 
 
 def first_card(tx: DataFrame):
@@ -66,7 +66,7 @@ def monthly_bill(spark: SparkSession, folder: str, card_no=None, year=2018, mont
     """One card's bill for one month. Without a `card_no`, the card of the lowest
     transaction ID is billed."""
     card = first_card(transactions_from(spark, folder)) if card_no is None else card_no
-    return ops.monthly_bill(month_of_transactions(spark, folder, year, month), card, year, month)
+    return ops.monthly_bill(_month_of_transactions(spark, folder, year, month), card, year, month)
 
 
 def monthly_statements(spark: SparkSession, folder: str) -> DataFrame:
