@@ -17,6 +17,7 @@ def branch_rows(spark, rows):
 
 
 def test_branch_zip_default_and_casts(spark):
+    # Made-up branch records for the test, with deliberately malformed ZIPs, phones and times.
     rows = [
         (1, "A", "S", "C", "MA", None, "2125550123", "2018-04-18T16:51:47.000-04:00"),
         (2, "A", "S", "C", "ma", "02100", "21255", None),
@@ -37,6 +38,7 @@ def test_branch_zip_default_and_casts(spark):
     assert out[2]["BRANCH_STATE"] == "ma"
 
 
+# Made-up customer records for the tests below (names, SSNs and card numbers are invented).
 def customer_row(ssn, first="mARY-ann o'NEIL mcDonald", middle="LEE", last="d'arcy", apt="12", street="Elm Road",
                  zip_code="02108", phone="5550123"):
     return (ssn, first, middle, last, "4000000000000001", apt, street, "Town", "MA", "United States", zip_code,
@@ -108,6 +110,7 @@ def page(page_id, url, fetched, status, body, error=None):
 
 
 def test_loan_pages_latest_usable_fetch_per_url(spark):
+    # Made-up API fetches for the test; some bodies are cut off or malformed on purpose.
     rows = [
         page(1, "u1", "2020-01-01 00:00:00", 200, '[{"Application_ID": "LA1", "Gender": "Male", "Extra": 1}]'),
         page(2, "u1", "2020-01-02 00:00:00", 200, '[{"Application_ID": "LA2", "Credit_History": 1}, {"Application_ID": "LA3"}]'),

@@ -50,6 +50,7 @@ def test_resolve_statuses(spark):
     }
 
 
+# Made-up edit requests for the tests below.
 def edits(spark, rows):
     return spark.createDataFrame(
         [(seq, ssn, col, val, T0 + dt.timedelta(minutes=seq)) for seq, ssn, col, val in rows], CUSTOMER_EDITS

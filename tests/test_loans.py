@@ -11,6 +11,7 @@ from ledgerline.operators.loans import (
 from ledgerline.schemas import LOAN_FEED_PAGES, LOANS
 
 
+# Made-up loan applications for the tests below.
 def loans(spark, rows):
     full = [(f"LA{i:09d}", g, m, "0", "Graduate", s, "1", "Urban", "low", st) for i, (g, m, s, st) in enumerate(rows)]
     return spark.createDataFrame(full, LOANS)
@@ -41,6 +42,7 @@ def test_segments_keep_null_values(spark):
 
 
 def test_bad_pages_reasons_and_superseded(spark):
+    # Made-up API fetches for the test; one body is cut off on purpose.
     t = lambda h: dt.datetime(2020, 1, 1, h)
     pages = spark.createDataFrame(
         [

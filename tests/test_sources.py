@@ -16,6 +16,7 @@ from ledgerline.sources.tables import publish_tables, read_manifest, read_publis
 
 def test_json_lines_keep_malformed_lines_apart(spark, scratch):
     path = os.path.join(scratch, f"branches-{uuid.uuid4().hex}.json")
+    # Made-up branch records for the test; the second line is cut off on purpose.
     with open(path, "w") as handle:
         handle.write('{"BRANCH_CODE": 1, "BRANCH_ZIP": "02108", "BRANCH_STATE": "MA"}\n')
         handle.write('{"BRANCH_CODE": 2, "BRANCH_ZIP": \n')
