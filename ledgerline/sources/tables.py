@@ -74,8 +74,11 @@ def publish_tables(
     writing its manifest to `<root>/_manifests/run=<run_id>`. Returns the manifest rows
     (table_name, row_count) as read back from storage.
 
-    `partition_by` maps a table name to its partition columns; rows are sorted by them
-    within each task first, so every task writes one file per partition value."""
+    `partition_by` maps a table name to its partition columns. Every table is
+    rebalanced before writing (by its partition columns, if any): adaptive execution
+    then sizes the write tasks to the advisory partition size and splits skewed
+    partition values, so each partition folder gets a few well-sized files instead of
+    one small file per upstream task."""
     partition_by = partition_by or {}
     run_id = run_id or new_run_id()
     root = root.rstrip("/")
@@ -83,8 +86,7 @@ def publish_tables(
     for name, df in tables.items():
         path = table_path(root, name, run_id)
         parts = partition_by.get(name, [])
-        writer_input = df.sortWithinPartitions(*parts) if parts else df
-        writer = writer_input.write.mode("errorifexists")
+        writer = df.hint("rebalance", *parts).write.mode("errorifexists")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(path)
