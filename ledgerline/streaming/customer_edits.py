@@ -51,7 +51,7 @@ def refresh_snapshot(
         base = base.join(touched_buckets, "_bucket", "left_semi")
         edits = edits.join(touched_buckets, "_bucket", "left_semi")
     rebuilt = apply_customer_changes(base, edits.drop("_bucket"), keep=("_key_ssn", "_bucket"))
-    writer_input = rebuilt.sortWithinPartitions("_bucket")
+    writer_input = rebuilt.hint("rebalance", "_bucket")
     if touched is None:
         writer_input.write.mode("overwrite").partitionBy("_bucket").parquet(snapshot)
         return

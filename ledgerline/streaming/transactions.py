@@ -46,7 +46,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, staging: str
     current = read_live_table(spark, table)
     writer_options = {"partitionOverwriteMode": "dynamic"}
     if current is None:
-        new_rows.sortWithinPartitions("YEAR_MONTH").write.mode("overwrite").options(**writer_options).partitionBy(
+        new_rows.hint("rebalance", "YEAR_MONTH").write.mode("overwrite").options(**writer_options).partitionBy(
             "YEAR_MONTH"
         ).parquet(table)
         return
@@ -60,8 +60,8 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, staging: str
         ids, "TRANSACTION_ID", "left_anti"
     )
     rebuilt = kept.select(*STORED_COLUMNS).unionByName(winners)
-    rebuilt.sortWithinPartitions("YEAR_MONTH").write.mode("overwrite").partitionBy("YEAR_MONTH").parquet(staging)
-    spark.read.parquet(staging).select(*STORED_COLUMNS).sortWithinPartitions("YEAR_MONTH").write.mode(
+    rebuilt.hint("rebalance", "YEAR_MONTH").write.mode("overwrite").partitionBy("YEAR_MONTH").parquet(staging)
+    spark.read.parquet(staging).select(*STORED_COLUMNS).hint("rebalance", "YEAR_MONTH").write.mode(
         "overwrite"
     ).options(**writer_options).partitionBy("YEAR_MONTH").parquet(table)
 
