@@ -94,6 +94,9 @@ def test_month_filter_prunes_published_partitions(spark, scratch):
     assert "PartitionFilters: [isnotnull(YEAR_MONTH" in text and "(YEAR_MONTH#" in text
     between = ops.customer_transactions_between(published, 5, "20170101", "20181231")._jdf.queryExecution().executedPlan().toString()
     assert "YEAR_MONTH" in between.split("PartitionFilters:")[1].split("]")[0]
+    bill = ops.monthly_bill(published, "4000", 2018, 12)._jdf.queryExecution().executedPlan().toString()
+    assert all("YEAR_MONTH" in part.split("]")[0] for part in bill.split("PartitionFilters:")[1:])
+    assert bill.count("PartitionFilters:") >= 1
 
 
 def test_top_k_is_planned_as_take_ordered(spark):
