@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import month_key
+from ledgerline.functions import month_key, whole_number
 from ledgerline.operators import transactions as ops
 from ledgerline.plans.landing import branches_from, customers_from, transactions_from
+from ledgerline.sources.feeds import read_feed
 from ledgerline.sources.tables import ensure_checkpoint_dir
 
 
@@ -74,15 +75,14 @@ def monthly_statements(spark: SparkSession, folder: str) -> DataFrame:
     return ops.monthly_statements(transactions_from(spark, folder))
 
 
-def first_customer_ssn(tx: DataFrame):
-    """Scalar subquery: the CUST_SSN of the lowest TRANSACTION_ID with a customer."""
-    return (
-        tx.where(F.col("CUST_SSN").isNotNull())
-        .orderBy("TRANSACTION_ID")
-        .select("CUST_SSN")
-        .limit(1)
-        .scalar()
-    )
+def first_customer_ssn(feed: DataFrame):
+    """Scalar subquery: the customer of the lowest TRANSACTION_ID whose latest version
+    names one, as in the curated table. Taken from the raw feed with a hash aggregation
+    (latest landing per ID, partial before the shuffle) instead of re-running the
+    curated table's window deduplication."""
+    latest = feed.groupBy("TRANSACTION_ID").agg(F.max_by("CUST_SSN", "LANDED_AT").alias("CUST_SSN"))
+    ssn = whole_number(F.col("CUST_SSN"), "int")
+    return latest.where(ssn.isNotNull()).agg(F.min_by(ssn, "TRANSACTION_ID")).scalar()
 
 
 def customer_transactions_between(
@@ -92,7 +92,9 @@ def customer_transactions_between(
     """One customer's transactions between two inclusive dates, newest first. Without an
     `ssn`, the customer of the lowest transaction ID is used."""
     tx = transactions_from(spark, folder)
-    return ops.customer_transactions_between(tx, first_customer_ssn(tx) if ssn is None else ssn, start, end, order)
+    if ssn is None:
+        ssn = first_customer_ssn(read_feed(spark, folder, "card_txn_feed"))
+    return ops.customer_transactions_between(tx, ssn, start, end, order)
 
 
 def zip_month_activity(spark: SparkSession, folder: str) -> DataFrame:
