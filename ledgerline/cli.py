@@ -1,7 +1,8 @@
 """Command line: run one job over a landing folder.
 
-    spark-submit --py-files ledgerline.zip -m ledgerline JOB FOLDER [--param NAME=VALUE ...]
+    python -m ledgerline JOB FOLDER [--param NAME=VALUE ...]
         [--output PATH [--format parquet|csv|json]] [--show N]
+    spark-submit --py-files ledgerline.zip ledgerline/__main__.py JOB FOLDER ...
 
 Without --output the first rows are shown. Parameters are passed to the job as keyword
 arguments; numbers are converted, everything else stays text.
