@@ -43,7 +43,7 @@ def late_arrivals(
     root = _root(spark, stream_root)
     feed = feed_stream(spark, folder, "card_txn_feed", max_files_per_trigger)
     _drain(daily_totals.stream_late_arrivals(feed, f"{root}/late_arrivals", f"{root}/_checkpoints/late_arrivals"))
-    return spark.read.parquet(f"{root}/late_arrivals")
+    return daily_totals.read_late_rows(spark, f"{root}/late_arrivals")
 
 
 def stream_daily_totals(

@@ -13,6 +13,7 @@ query appends them to a side table, and daily late counts are read from there.
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from ledgerline.functions import calendar_date, date_key, money_total_or_zero
 
@@ -21,6 +22,16 @@ from ledgerline.functions import calendar_date, date_key, money_total_or_zero
 ON_TIME_DAYS = 8
 SECONDS_PER_DAY = 86400
 
+# Rows of the late-arrival side table.
+LATE_ROWS = StructType(
+    [
+        StructField("TRANSACTION_ID", LongType(), True),
+        StructField("TRANSACTION_DATE", DateType(), True),
+        StructField("LANDED_AT", TimestampType(), True),
+        StructField("delay_days", IntegerType(), True),
+    ]
+)
+
 
 def _dated(feed: DataFrame) -> DataFrame:
     day = calendar_date(date_key(F.col("YEAR"), F.col("MONTH"), F.col("DAY")))
@@ -50,6 +61,11 @@ def late_rows(feed: DataFrame) -> DataFrame:
     )
 
 
+def read_late_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The late-arrival side table (empty when no row has been late yet)."""
+    return spark.read.schema(LATE_ROWS).parquet(table)
+
+
 def first_on_time_versions(feed: DataFrame) -> DataFrame:
     """Per (date, TRANSACTION_ID) among on-time rows: the value of the earliest landing.
     On a streaming feed this is a stateful aggregation bounded by the watermark."""

@@ -108,3 +108,24 @@ def test_upsert_moves_corrections_between_months_and_ignores_replays(spark, scra
     upsert_batch(spark, rows((2, 2018, 4, 1, 5.0, "2018-04-02 00:00:00"), (1, 2018, 3, 1, 10.0, "2018-03-02 00:00:00")), table, staging)
     got = sorted((r["TRANSACTION_ID"], r["YEAR_MONTH"], r["TRANSACTION_VALUE"]) for r in curated_view(spark, table).collect())
     assert got == [(1, 201805, 11.0), (2, 201804, 5.0)]
+
+
+def test_daily_totals_with_no_late_rows(spark, scratch):
+    import datetime as dt
+
+    from ledgerline.schemas import TRANSACTION_FEED
+
+    landing = os.path.join(scratch, f"landing-{uuid.uuid4().hex[:8]}")
+    # Made-up rows for the test: every row lands on time, so the late table stays empty.
+    rows = [
+        (1, "4000", 101, 1, 2018, 3, 1, "Gas", 5.0, dt.datetime(2018, 3, 2)),
+        (1, "4000", 101, 1, 2018, 3, 1, "Gas", 5.5, dt.datetime(2018, 3, 4)),
+        (2, "4000", 101, 1, 2018, 3, 2, "Gas", None, dt.datetime(2018, 3, 3)),
+    ]
+    staging = os.path.join(landing, "_parts", "part0")
+    spark.createDataFrame(rows, TRANSACTION_FEED).coalesce(1).write.parquet(staging)
+    move_in([staging], landing, "card_txn_feed", 1)
+    root = os.path.join(scratch, f"daily-{uuid.uuid4().hex[:8]}")
+    assert stream_jobs.late_arrivals(spark, landing, root).count() == 0
+    got = sorted(tuple(r) for r in stream_jobs.stream_daily_totals(spark, landing, root).collect())
+    assert [(d.day, n, v, late) for d, n, v, late in got] == [(1, 1, 5.0, 0), (2, 1, 0.0, 0)]
