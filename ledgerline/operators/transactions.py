@@ -207,3 +207,28 @@ def branch_monthly_totals(tx: DataFrame) -> DataFrame:
         money_total_or_zero("TRANSACTION_VALUE").alias("total_value"),
         F.count_distinct("CUST_SSN").alias("customer_count"),
     )
+
+
+def branch_customer_reach(tx: DataFrame, branches: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per branch and month: distinct customers on file who used the branch, how many of
+    them live in another state than the branch (states compared upper-cased; a missing
+    state on either side is not counted as another state) and that share in percent.
+
+    Transactions are reduced to distinct (branch, month, customer) triples with partial
+    aggregation before joining the customer and branch tables, so a very active customer
+    or the hot central branch adds one row per month, not one per transaction."""
+    visits = (
+        tx.where(F.col("BRANCH_CODE").isNotNull() & F.col("YEAR_MONTH").isNotNull() & F.col("CUST_SSN").isNotNull())
+        .select("BRANCH_CODE", "YEAR_MONTH", F.col("CUST_SSN").alias("SSN"))
+        .distinct()
+    )
+    homes = customers.select("SSN", F.upper("CUST_STATE").alias("_home")).dropDuplicates(["SSN"])
+    sites = branches.select("BRANCH_CODE", F.upper("BRANCH_STATE").alias("_site"))
+    other_state = F.coalesce(F.col("_home") != F.col("_site"), F.lit(False))
+    return (
+        visits.join(homes, "SSN")
+        .join(sites, "BRANCH_CODE")
+        .groupBy("BRANCH_CODE", "YEAR_MONTH")
+        .agg(F.count(F.lit(1)).alias("customer_count"), F.count_if(other_state).alias("out_of_state_customers"))
+        .withColumn("out_of_state_pct", F.col("out_of_state_customers") * 100.0 / F.col("customer_count"))
+    )

@@ -118,3 +118,10 @@ def customer_transactions_by_month(
     """One customer's transactions between two inclusive dates, months in ascending
     order and days newest first within a month."""
     return customer_transactions_between(spark, folder, ssn, start, end, order="month_asc_day_desc")
+
+
+def branch_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch and month: distinct customers and the share living in another state."""
+    return ops.branch_customer_reach(
+        transactions_from(spark, folder), branches_from(spark, folder), customers_from(spark, folder)
+    )
