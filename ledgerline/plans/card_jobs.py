@@ -52,11 +52,21 @@ def monthly_bill_lines(spark: SparkSession, folder: str, year=2018, month=12) ->
     return ops.monthly_bill_lines(_month_of_transactions(spark, folder, year, month), year, month)
 
 
-def first_card(tx: DataFrame):
-    """Scalar subquery: the card number of the lowest TRANSACTION_ID with a card."""
+def first_card(feed: DataFrame):
+    """Scalar subquery: the card of the lowest TRANSACTION_ID whose latest version names
+    one, as in the curated table. Hash aggregations over the raw feed find that ID and
+    its latest landing; the card is then read from that one row."""
+    latest = feed.groupBy("TRANSACTION_ID").agg(
+        F.max("LANDED_AT").alias("_landed"),
+        F.max_by(F.col("CREDIT_CARD_NO").isNotNull(), "LANDED_AT").alias("_has_card"),
+    )
+    first = (
+        latest.where("_has_card")
+        .agg(F.struct(F.min("TRANSACTION_ID").alias("id"), F.min_by("_landed", "TRANSACTION_ID").alias("landed")))
+        .scalar()
+    )
     return (
-        tx.where(F.col("CREDIT_CARD_NO").isNotNull())
-        .orderBy("TRANSACTION_ID")
+        feed.where((F.col("TRANSACTION_ID") == first["id"]) & (F.col("LANDED_AT") == first["landed"]))
         .select("CREDIT_CARD_NO")
         .limit(1)
         .scalar()
@@ -66,7 +76,7 @@ def first_card(tx: DataFrame):
 def monthly_bill(spark: SparkSession, folder: str, card_no=None, year=2018, month=12) -> DataFrame:
     """One card's bill for one month. Without a `card_no`, the card of the lowest
     transaction ID is billed."""
-    card = first_card(transactions_from(spark, folder)) if card_no is None else card_no
+    card = first_card(read_feed(spark, folder, "card_txn_feed")) if card_no is None else card_no
     return ops.monthly_bill(_month_of_transactions(spark, folder, year, month), card, year, month)
 
 
