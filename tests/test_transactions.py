@@ -109,3 +109,26 @@ def test_top_k_is_planned_as_take_ordered(spark):
 def test_dedup_runs_limit_before_the_shuffle(spark):
     plan = transactions_from(spark, data_dir("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_default_customer_and_card_follow_the_latest_version(spark):
+    import datetime as dt
+
+    from ledgerline.plans.card_jobs import first_card, first_customer_ssn
+    from ledgerline.schemas import TRANSACTION_FEED
+
+    landed = lambda day: dt.datetime(2018, 3, day)
+    # Made-up feed rows for the test: ID 1's correction drops its customer and card.
+    feed = spark.createDataFrame(
+        [
+            (1, "4000-old", 101, 1, 2018, 3, 1, "Gas", 1.0, landed(2)),
+            (1, None, None, 1, 2018, 3, 1, "Gas", 1.0, landed(9)),
+            (2, "4000-two", 202, 1, 2018, 3, 1, "Gas", 2.0, landed(3)),
+            (2, "4000-two", 202, 1, 2018, 3, 1, "Gas", 2.0, landed(3)),
+            (3, "4000-three", 303, 1, 2018, 3, 1, "Gas", 3.0, landed(4)),
+        ],
+        TRANSACTION_FEED,
+    ).repartition(3)
+    one_row = spark.range(1)
+    got = one_row.select(first_customer_ssn(feed).alias("ssn"), first_card(feed).alias("card")).first()
+    assert (got["ssn"], got["card"]) == (202, "4000-two")
