@@ -127,3 +127,25 @@ def test_single_name_search(spark):
     assert [r["SSN"] for r in find_customers_named(customers(spark), "jose", "RAY", "nunez").collect()] == [100000003]
     assert find_customers_named(customers(spark), "Alex", None, "Doe").count() == 0
     assert find_customers_named(customers(spark), "Alex ", "lee", "Doe").count() == 0
+
+
+def test_name_search_ignores_the_case_of_the_lookup(spark):
+    from ledgerline.operators.customers import find_customers_by_name
+    from ledgerline.plans.landing import customers_from
+    from ledgerline.sources.feeds import read_feed
+    from tests.conftest import assert_same_rows, data_dir, rows_of
+
+    folder = data_dir("sf0.01")
+    people = customers_from(spark, folder)
+    lookups = read_feed(spark, folder, "name_lookups")
+    as_given = rows_of(find_customers_by_name(people, lookups))
+    for recase in (F.upper, F.lower, F.initcap):
+        recased = lookups.select(
+            "REQUEST_ID",
+            recase("FIRST_NAME").alias("FIRST_NAME"),
+            recase("MIDDLE_NAME").alias("MIDDLE_NAME"),
+            recase("LAST_NAME").alias("LAST_NAME"),
+            "SSN_LAST4",
+        )
+        assert_same_rows(rows_of(find_customers_by_name(people, recased)), as_given)
+    assert len(as_given) > 0
