@@ -18,3 +18,9 @@ def test_runs_a_job_with_parameters_to_a_file(spark, scratch):
     main(["top_customers", data_dir("sf0.001"), "--param", "k=3", "--output", out, "--format", "json"])
     rows = spark.read.json(out).collect()
     assert sorted(r["rank"] for r in rows) == [1, 2, 3]
+
+
+def test_shows_the_result_without_an_output(spark, capsys):
+    main(["type_coverage", data_dir("sf0.001"), "--show", "5"])
+    printed = capsys.readouterr().out
+    assert "transaction_count" in printed and "branch_count" in printed
