@@ -6,7 +6,7 @@ words also start in a document with a smaller doc_id goes; one copy always stays
 Two exchanges find the repeats without moving every window. The first moves the names that
 recompression gives to stretches inside the windows, one name for several neighbouring
 windows, and leaves those windows whose name occurs in two documents or more. The second
-moves 128-bit hashes of the words of these windows only, and settles them exactly.
+moves 96-bit hashes of the words of these windows only, and settles them exactly.
 
 Both exchanges move packed arrays, one row for a portion of text and a bucket of keys. A
 portion settles its own repeats first and sends each key on once, so a passage that a third
@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,7 @@ from ledgerline.llm.recompression import window_keys
 from ledgerline.llm.words import Texts, joined, owner_of, portions, strings, window_hashes
 
 BUCKET_TEXT_BYTES = 16 << 20
-PACKED = "bucket int, doc_id long, keys binary, checks binary, docs binary, spans binary"
-FOUND = "doc_id long, spans binary"
+PACKED = "bucket int, keys binary, checks binary, docs binary, spans binary"
 SPAN = np.dtype([("start", "<u4"), ("count", "<u4")])
 
 
@@ -51,42 +51,49 @@ def _settled(keys: np.ndarray, checks: np.ndarray, docs: np.ndarray, earlier: bo
     return found, leads
 
 
-def _by_document(docs: np.ndarray, spans: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    order = np.argsort(docs, kind="stable")
-    docs, spans = docs[order], spans[order]
-    edges = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])[: len(docs)])
-    return pa.array(docs[edges]), strings(spans.view(np.uint8), np.append(edges, len(docs)) * SPAN.itemsize, pa.large_binary()).cast(pa.binary())
+def _cut(groups: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """The groups that occur, and each column's values packed by group."""
+    order = np.argsort(groups, kind="stable")
+    present, edges = np.unique(groups[order], return_index=True)
+    edges = np.append(edges, len(order))
+    packed = [strings(x[order].view(np.uint8), edges * x.itemsize, pa.large_binary()).cast(pa.binary()) for x in columns]
+    return present, packed
 
 
 def _packed(keys, checks, docs, spans, buckets: int, earlier: bool) -> Iterator[pa.RecordBatch]:
-    """What one portion of text has found itself, and what it sends to the buckets."""
+    """What one portion of text sends to the buckets of keys. Rows without keys hold what
+    it has found itself, for the bucket of these documents."""
     names = [x.split()[0] for x in PACKED.split(", ")]
     found, leads = _settled(keys, checks, docs, earlier)
     if found.any():
-        ids, own = _by_document(docs[found], spans[found])
-        none = pa.nulls(len(ids), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(ids.to_numpy() % buckets, pa.int32()), ids, none, none, none, own], names)
-    keys, checks, docs, spans = (x[leads] for x in (keys, checks, docs, spans))
-    bucket = keys % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    present, edges = np.unique(bucket[order], return_index=True)
-    edges = np.append(edges, len(order))
-    columns = [strings(x[order].view(np.uint8), edges * x.itemsize, pa.large_binary()).cast(pa.binary()) for x in (keys, checks, docs, spans)]
-    yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int32)), pa.nulls(len(present), pa.int64()), *columns], names)
+        present, columns = _cut(docs[found] % buckets, docs[found], spans[found])
+        none = pa.nulls(len(present), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int32)), none, none, *columns], names)
+    present, columns = _cut(keys[leads] % np.uint64(buckets), keys[leads], checks[leads], docs[leads], spans[leads])
+    yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int32)), *columns], names)
+
 
+def _read(table: pa.Table, name: str, kind: str | np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
-def _occurrences(packed: DataFrame, earlier: bool) -> DataFrame:
-    """One row per document with the spans of windows found to repeat."""
+
+def _occurrences(packed: DataFrame, buckets: int, earlier: bool) -> DataFrame:
+    """One row per document with the spans of windows found to repeat: doc_id, spans."""
 
     def settle(table: pa.Table) -> pa.Table:
-        own = table.filter(table["doc_id"].is_valid()).select(["doc_id", "spans"])
-        sent = table.filter(table["doc_id"].is_null())
-        keys, checks, docs, spans = (np.frombuffer(b"".join(sent[name].to_pylist()), kind) for name, kind in (("keys", "<u8"), ("checks", "<u8" if earlier else "u1"), ("docs", "<i8"), ("spans", SPAN)))
-        found, _ = _settled(keys, checks, docs, earlier)
-        more = pa.Table.from_arrays([*_by_document(docs[found], spans[found])], ["doc_id", "spans"])
-        return pa.concat_tables([own, more])
+        own = table.filter(table["keys"].is_null()).select(["bucket", "docs", "spans"])
+        sent = table.filter(table["keys"].is_valid())
+        docs, spans = _read(sent, "docs", "<i8"), _read(sent, "spans", SPAN)
+        found, _ = _settled(_read(sent, "keys", "<u8"), _read(sent, "checks", "<u4" if earlier else "u1"), docs, earlier)
+        present, columns = _cut(docs[found] % buckets, docs[found], spans[found])
+        return pa.concat_tables([own, pa.table([pa.array(present.astype(np.int32)), *columns], ["bucket", "docs", "spans"])])
+
+    def by_document(table: pa.Table) -> pa.Table:
+        present, columns = _cut(_read(table, "docs", "<i8"), _read(table, "spans", SPAN))
+        return pa.table([pa.array(present), *columns], ["doc_id", "spans"])
 
-    return packed.groupBy("bucket").applyInArrow(settle, FOUND).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
+    found = packed.groupBy("bucket").applyInArrow(settle, "bucket int, docs binary, spans binary")
+    return found.groupBy("bucket").applyInArrow(by_document, "doc_id long, spans binary")
 
 
 def _first_pass(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -107,13 +114,11 @@ def _first_pass(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
     return each
 
 
-def _marked(lists: pa.Array, first: np.ndarray, wide: int) -> np.ndarray:
+def _marked(packed: pa.Array, first: np.ndarray, wide: int) -> np.ndarray:
     """Words (of all texts) that the spans of their text name, each widened by `wide`."""
     change = np.zeros(int(first[-1]) + 1, dtype=np.int64)
-    values = lists.flatten()
-    counts = np.diff(np.concatenate([[0], np.cumsum([0 if x is None else x for x in lists.value_lengths().to_pylist()])]))
-    rows = np.repeat(np.repeat(np.arange(len(lists)), counts), [len(x) // SPAN.itemsize for x in values.to_pylist()])
-    spans = np.frombuffer(b"".join(values.to_pylist()), SPAN)
+    rows = np.repeat(np.arange(len(packed)), pc.fill_null(pc.binary_length(packed), 0).to_numpy(zero_copy_only=False) // SPAN.itemsize)
+    spans = np.frombuffer(b"".join(x for x in packed.to_pylist() if x), SPAN)
     begin = np.minimum(first[rows] + spans["start"], first[rows + 1])
     end = np.minimum(begin + spans["count"] + wide, first[rows + 1])
     np.add.at(change, begin, 1)
@@ -121,15 +126,17 @@ def _marked(lists: pa.Array, first: np.ndarray, wide: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _second_pass(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _second_pass(size: int, buckets: int, found: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches):
+            part = part.filter(part[found].is_valid())
             texts = Texts.of(part["text"])
-            windows = np.flatnonzero(_marked(part["spans"], texts.first, 0))
+            windows = np.flatnonzero(_marked(part[found], texts.first, 0))
             if not len(windows):
                 continue
             owner = owner_of(texts.first)[windows]
             keys, checks = (window_hashes(texts.word_hashes, size, step)[windows] for step in (0xA24BAED4963EE407, 0xDB4F0B9175AE2165))
+            checks = (checks >> np.uint64(32)).astype(np.uint32)
             spans = np.ones(len(windows), SPAN)
             spans["start"] = windows - texts.first[owner]
             yield from _packed(keys, checks, part["doc_id"].to_numpy(zero_copy_only=False)[owner], spans, buckets, earlier=True)
@@ -151,10 +158,11 @@ def without_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     texts = source.where("doc_id is not null").select("doc_id", "text")
     size_of_all = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size_of_all // BUCKET_TEXT_BYTES + 1
-    named = _occurrences(texts.mapInArrow(_first_pass(size, buckets), PACKED), earlier=False)
-    likely = texts.join(named, "doc_id")
-    repeated = _occurrences(likely.mapInArrow(_second_pass(size, buckets), PACKED), earlier=True)
+    named = _occurrences(texts.mapInArrow(_first_pass(size, buckets), PACKED), buckets, earlier=False)
     found = _free_name(source, "repeats")
+    # Both joins take all columns of all rows, so that one exchange of the texts serves both.
+    likely = source.join(named.withColumnRenamed("spans", found), "doc_id", "left")
+    repeated = _occurrences(likely.mapInArrow(_second_pass(size, buckets, found), PACKED), buckets, earlier=True)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches):
