@@ -20,13 +20,13 @@ from ledgerline.llm.token_table import TokenTable
 from ledgerline.llm.words import portions, strings
 
 GROUP_PIECES = 8192
-CHUNK = 1000
+CHUNK = 5000
 #: What the tokenizer takes as one unit, and the words for which RE2 agrees with it on that.
 UNIT = r"'s|'t|'re|'ve|'m|'ll|'d|\pL+|\pN|[^\s\pL\pN]+"
 PLAIN = r"^[\x21-\x7E\x{C0}-\x{FF}]+$"
 
 
-def _encoder(model: str) -> Callable[[list[str]], Iterator[np.ndarray]]:
+def _encoder(model: str) -> Callable[[list[str]], list[bytes]]:
     """Encodes many words in one call. Units end in a token of their own kind, so counting
     the units of each word tells where its tokens end."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -36,20 +36,31 @@ def _encoder(model: str) -> Callable[[list[str]], Iterator[np.ndarray]]:
     ends = np.zeros(tokenizer.get_vocab_size() + 1, dtype=bool)
     ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
-    def encode(words: list[str]) -> Iterator[np.ndarray]:
+    def alone(words: list[str]) -> list[bytes]:
+        return [np.array(x.ids, dtype=np.uint32).tobytes() for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def together(words: list[str], units: np.ndarray) -> list[bytes]:
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        last = np.flatnonzero(ends[ids])
+        upto = np.cumsum(units)
+        if len(last) != upto[-1] or (units == 0).any():
+            return alone(words)
+        raw, to = ids.tobytes(), (4 * (last[upto - 1] + 1)).tolist()
+        return [raw[a:b] for a, b in zip([0, *to], to)]
+
+    def encode(words: list[str]) -> list[bytes]:
         column = pa.array(words, pa.string())
         plain = pc.and_(pc.match_substring_regex(column, PLAIN), pc.invert(pc.match_substring(column, "<|"))).to_numpy(zero_copy_only=False)
         units = pc.count_substring_regex(pc.utf8_lower(column), UNIT).to_numpy()
-        for at in range(0, len(words), CHUNK):
-            some = words[at : at + CHUNK]
-            if plain[at : at + CHUNK].all():
-                ids = np.array(tokenizer.encode(" ".join(some), add_special_tokens=False).ids)
-                last = np.flatnonzero(ends[ids])
-                expected = np.cumsum(units[at : at + CHUNK])
-                if len(last) == expected[-1] and (expected > 0).all():
-                    yield from np.split(ids, last[expected[:-1] - 1] + 1)
-                    continue
-            yield from (x.ids for x in tokenizer.encode_batch(some, add_special_tokens=False))
+        out = np.empty(len(words), dtype=object)
+        odd = np.flatnonzero(~plain)
+        if len(odd):
+            out[odd] = alone([words[i] for i in odd])
+        usual = np.flatnonzero(plain)
+        for at in range(0, len(usual), CHUNK):
+            some = usual[at : at + CHUNK]
+            out[some] = together([words[i] for i in some], units[some])
+        return out.tolist()
 
     return encode
 

@@ -6,6 +6,7 @@ words (markers and what follows them) whose pieces do not depend on their neighb
 distinct marked word is segmented once, and its ids are put back wherever it stands.
 """
 
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,13 +28,13 @@ def _processor(model: bytes):
     return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
-def _encoder(model: bytes) -> Callable[[list[str]], list[list[int]]]:
+def _encoder(model: bytes) -> Callable[[list[str]], list[bytes]]:
     """Encodes marked words, given without their first marker."""
     sp = _processor(model)
     if any(MARK in piece.lstrip(MARK) for piece in map(sp.id_to_piece, range(sp.get_piece_size()))):
         raise ValueError("this model has pieces that cross the start of a word")
     lone = [sp.piece_to_id(MARK)]
-    return lambda words: [ids or lone for ids in sp.encode(words, num_threads=1)]
+    return lambda words: [array("I", ids or lone).tobytes() for ids in sp.encode(words, num_threads=1)]
 
 
 def marked_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:

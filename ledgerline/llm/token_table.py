@@ -10,19 +10,19 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 
-MOST_KEPT = 600_000
+MOST_KEPT = 1_200_000
 _tables: dict = {}
 
 
 class TokenTable:
-    """`encode` gives the ids of each of a list of strings."""
+    """`encode` gives the ids of each of a list of strings, as unsigned 32-bit bytes."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self.encode = encode
         self.known: dict[str, bytes] = {}
 
     @classmethod
-    def kept(cls, name: tuple, make: Callable[[], Callable[[list[str]], Iterable]]) -> "TokenTable":
+    def kept(cls, name: tuple, make: Callable[[], Callable[[list[str]], Iterable[bytes]]]) -> "TokenTable":
         """This worker's table of that name."""
         if name not in _tables:
             _tables[name] = cls(make())
@@ -37,7 +37,7 @@ class TokenTable:
             if len(known) + len(new) > MOST_KEPT:
                 known.clear()
                 new = distinct
-            known.update(zip(new, (np.asarray(x, dtype=np.uint32).tobytes() for x in self.encode(new))))
+            known.update(zip(new, self.encode(new)))
         found = [known[x] for x in distinct]
         flat = np.frombuffer(b"".join(found), np.uint32)
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
