@@ -2,16 +2,15 @@
 
 Amounts arrive as doubles holding dollars and cents. Summing doubles gives results that
 depend on row order (and so on partitioning), so every money total is computed as an
-exact decimal sum and rounded half up to cents only at the end. The decimal keeps six
-places, so amounts with stray extra digits are still summed exactly enough to round
-correctly, and 38-digit sums leave room for any realistic table.
+exact decimal sum and rounded half up to cents only at the end. The decimal has room for
+single amounts up to 10^20 with eight places, and its sums have ten digits more.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact representation used for every money sum.
-MONEY_DECIMAL = "decimal(18,6)"
+MONEY_DECIMAL = "decimal(28,8)"
 
 
 def to_money(value: Column) -> Column:

@@ -7,7 +7,7 @@ collapses it into the scan and prunes unused raw columns.
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from ledgerline.functions import (
     area_code,
@@ -28,8 +28,9 @@ DEFAULT_BRANCH_ZIP = 99999
 
 
 def instant(text: Column) -> Column:
-    """ISO-8601 text read as a timestamp, applying its offset; null when unparsable."""
-    return text.try_cast("timestamp")
+    """ISO-8601 text read as a timestamp, applying its offset; null when unparsable. Text
+    without a date is unparsable too: a cast alone would put a bare time on today's date."""
+    return F.when(text.rlike(r"^\s*[+-]?\d{4,}-\d"), text.try_cast("timestamp"))
 
 
 def clean_branches(branch_feed: DataFrame) -> DataFrame:
@@ -118,21 +119,20 @@ def clean_customers(customer_feed: DataFrame, codes=AREA_CODES, seed: int = 42)
 
 
 def is_json_array(body: Column) -> Column:
-    """True when the text is one well-formed JSON array (an empty array counts); false for
-    truncated text, objects, error pages and null."""
-    trimmed = F.trim(body)
-    return F.coalesce(
-        trimmed.startswith("[") & trimmed.endswith("]") & F.json_array_length(body).isNotNull(),
-        F.lit(False),
-    )
+    """True when the text is one well-formed JSON array, an empty one included, with any
+    white space around it; false for truncated text, text after the array, objects, error
+    pages and null."""
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(StringType(), True))
+    return F.coalesce(body.rlike(r"^\s*\[") & (F.size(wrapped) == 1), F.lit(False))
 
 
 def json_array_records(body: Column, schema=LOANS) -> Column:
     """The objects of a JSON-array body as structs of the declared fields (missing fields
     and JSON nulls are null, other fields are dropped, values keep their text). Elements
-    that are not objects give no record."""
-    parsed = F.from_json(body, ArrayType(schema, True))
-    return F.coalesce(F.filter(parsed, lambda record: record.isNotNull()), F.array().cast(ArrayType(schema, True)))
+    that are not objects give no record and do not disturb the others."""
+    elements = F.from_json(body, ArrayType(StringType(), True))
+    objects = F.filter(elements, lambda element: F.coalesce(element.startswith("{"), F.lit(False)))
+    return F.transform(objects, lambda element: F.from_json(element, schema))
 
 
 def usable_fetches(pages: DataFrame, schema=LOANS) -> DataFrame:

@@ -97,12 +97,19 @@ def approval_rate_by_segment(loans: DataFrame, dimensions=LOAN_ATTRIBUTES) -> Da
 
 
 def loan_record_quality(loans: DataFrame) -> DataFrame:
-    """Per loan field: rows where it is null and its number of distinct non-null values."""
+    """Per loan field: rows where it is null and its number of distinct non-null values.
+    An empty table gives every field with zeros."""
     long = loans.select(*LOAN_FIELDS).withColumn("_row", F.lit(1)).unpivot(["_row"], LOAN_FIELDS, "field", "value")
-    return long.groupBy("field").agg(
+    counted = long.groupBy("field").agg(
         F.count_if(F.col("value").isNull()).alias("missing"),
         F.count_distinct("value").alias("distinct_values"),
     )
+    fields = loans.sparkSession.createDataFrame([(name,) for name in LOAN_FIELDS], "field string")
+    return fields.join(counted, "field", "left").select(
+        "field",
+        F.coalesce("missing", F.lit(0)).alias("missing"),
+        F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
+    )
 
 
 def duplicate_loan_records(loans: DataFrame) -> DataFrame:

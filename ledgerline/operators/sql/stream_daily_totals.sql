@@ -1,7 +1,7 @@
 -- Per date: on-time transactions (earliest on-time landing per ID), their money total, and late rows.
 WITH on_time AS (
     SELECT TRANSACTION_DATE, TRANSACTION_ID, TRANSACTION_VALUE FROM (
-        SELECT *, row_number() OVER (PARTITION BY TRANSACTION_DATE, TRANSACTION_ID ORDER BY LANDED_AT) AS rn
+        SELECT *, row_number() OVER (PARTITION BY TRANSACTION_ID ORDER BY LANDED_AT) AS rn
         FROM dated_rows WHERE NOT late
     ) WHERE rn = 1
 ),

@@ -3,17 +3,15 @@ rows.
 
 A row is on time when its transaction date is a real date and it lands before that
 date's midnight (UTC) plus eight days, i.e. at most seven whole days after the day
-ended. On-time rows are deduplicated per (date, TRANSACTION_ID), keeping the earliest
-landing, in a stateful aggregation whose state is bounded by a watermark of eight days
-on the transaction date: once a row dated more than eight days later has been seen, no
-on-time row for that date can still arrive (rows land after their date and in landing
-order), so its state is dropped. Late rows never enter that state; a separate stateless
-query appends them to a side table, and daily late counts are read from there.
+ended. That is decided from the row alone, so neither the order of files nor the cuts
+between micro-batches change a total. Each transaction counts once, on the date of its
+earliest-landed on-time row. Late rows go to a side table by a query of their own, and
+daily late counts are read from there.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from ledgerline.functions import calendar_date, date_key, money_total_or_zero
 
@@ -22,6 +20,16 @@ from ledgerline.functions import calendar_date, date_key, money_total_or_zero
 ON_TIME_DAYS = 8
 SECONDS_PER_DAY = 86400
 
+# What is kept of on-time rows.
+ON_TIME_ROWS = StructType(
+    [
+        StructField("TRANSACTION_ID", LongType(), True),
+        StructField("LANDED_AT", TimestampType(), True),
+        StructField("TRANSACTION_DATE", DateType(), True),
+        StructField("TRANSACTION_VALUE", DoubleType(), True),
+    ]
+)
+
 # Rows of the late-arrival side table.
 LATE_ROWS = StructType(
     [
@@ -67,15 +75,14 @@ def read_late_rows(spark: SparkSession, table: str) -> DataFrame:
 
 
 def first_on_time_versions(feed: DataFrame) -> DataFrame:
-    """Per (date, TRANSACTION_ID) among on-time rows: the value of the earliest landing.
-    On a streaming feed this is a stateful aggregation bounded by the watermark."""
-    dated = _dated(feed).where(~_is_late(F.col("LANDED_AT"), F.col("event_time")))
-    if feed.isStreaming:
-        dated = dated.withWatermark("event_time", f"{ON_TIME_DAYS} days")
-    return dated.groupBy("event_time", "TRANSACTION_DATE", "TRANSACTION_ID").agg(
-        F.min_by("TRANSACTION_VALUE", "LANDED_AT").alias("TRANSACTION_VALUE"),
-        F.min("LANDED_AT").alias("first_landed_at"),
-    )
+    """Per TRANSACTION_ID, its earliest-landed on-time row: date and value."""
+    on_time = _dated(feed).where(~_is_late(F.col("LANDED_AT"), F.col("event_time")))
+    return _earliest(on_time)
+
+
+def _earliest(rows: DataFrame) -> DataFrame:
+    first = F.min(F.struct("LANDED_AT", "TRANSACTION_DATE", "TRANSACTION_VALUE")).alias("first")
+    return rows.groupBy("TRANSACTION_ID").agg(first).select("TRANSACTION_ID", "first.*")
 
 
 def stream_late_arrivals(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
@@ -93,17 +100,16 @@ def stream_late_arrivals(feed: DataFrame, table: str, checkpoint: str, trigger:
 
 
 def stream_on_time_versions(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
-    """Start the watermarked dedup of on-time rows. Every micro-batch writes the groups it
-    changed to `<table>/batch_id=<n>` (replacing that folder if the batch is replayed);
-    the latest batch's version of a group is its current state."""
+    """Start keeping the on-time rows of a streaming feed. Every micro-batch writes its
+    earliest row of each transaction to `<table>/batch_id=<n>`, and replaces that folder if
+    it is replayed. No row waits in memory and none is dropped for its place in the stream,
+    so files may arrive in any order."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+        first_on_time_versions(batch).write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
 
     return (
-        first_on_time_versions(feed)
-        .writeStream.foreachBatch(write)
-        .outputMode("update")
+        feed.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -111,10 +117,8 @@ def stream_on_time_versions(feed: DataFrame, table: str, checkpoint: str, trigge
 
 
 def current_on_time_versions(spark: SparkSession, table: str) -> DataFrame:
-    """The latest written version of every (date, TRANSACTION_ID) group."""
-    updates = spark.read.parquet(table)
-    newest = Window.partitionBy("TRANSACTION_DATE", "TRANSACTION_ID").orderBy(F.col("batch_id").desc())
-    return updates.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n")
+    """The earliest on-time row of every transaction over all micro-batches."""
+    return _earliest(spark.read.schema(ON_TIME_ROWS).parquet(table))
 
 
 def daily_totals(on_time: DataFrame, late: DataFrame) -> DataFrame:

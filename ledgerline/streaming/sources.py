@@ -1,5 +1,6 @@
 """Streaming readers of landing folders."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.schemas import FEEDS
@@ -8,11 +9,12 @@ from ledgerline.schemas import FEEDS
 def feed_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A raw feed of a landing folder as a stream, with its declared schema.
 
-    New files named `<name>.parquet` or `<name>-*.parquet` dropped into the folder are
-    picked up in arrival order, `max_files_per_trigger` per micro-batch."""
-    return (
-        spark.readStream.schema(FEEDS[name])
-        .option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    The feed is one file `<name>.parquet`, a folder of part files of that name, or any
+    number of files or folders `<name>-*.parquet`. New files are picked up in arrival
+    order, `max_files_per_trigger` per micro-batch. Raises when nothing has landed yet."""
+    pattern = f"{folder.rstrip('/')}/{name}{{.parquet,-*.parquet}}"
+    try:
+        spark.read.schema(FEEDS[name]).parquet(pattern)
+    except AnalysisException as error:
+        raise FileNotFoundError(f"no files of the feed {name} in {folder}") from error
+    return spark.readStream.schema(FEEDS[name]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(pattern)

@@ -1,69 +1,25 @@
 """Continuous ingestion of the transaction feed into the curated table, with upserts.
 
-Each micro-batch is cleaned like the batch ingestion and merged into a Parquet table
-partitioned by YEAR_MONTH. The table keeps LANDED_AT so that a later landing replaces a
-stored row (late corrections win) and a re-send changes nothing. Only the YEAR_MONTH
-partitions touched by the batch are rewritten:
-
-1. the stored (TRANSACTION_ID, LANDED_AT, YEAR_MONTH) of the batch's IDs are looked up
-   (a pruned scan of three columns);
-2. for those IDs, the latest version among stored and new rows wins;
-3. every partition holding an old or new version of those IDs is rebuilt as its rows
-   for other IDs plus the winners, staged, then swapped in with dynamic partition
-   overwrite. (A partition left with no rows cannot be emptied that way; readers keep
-   the latest stored version per ID, see `curated_view`.)
-
-Replaying a batch recomputes the same winners from the table, so a restart after a
-failure at any point converges to the same table.
+Each micro-batch is cleaned like the batch ingestion and appended to the live table as a
+folder of its own, `batch_id=<n>`, partitioned by YEAR_MONTH. Nothing that an earlier batch
+wrote is read or replaced, so a batch costs what it brings, and a stop at any point loses
+nothing: the batch is replayed into the same folder. Readers keep the latest landing of each
+transaction, so late corrections win and re-sends change nothing.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ledgerline.operators.cleaning import curate_transaction_columns, latest_versions
 from ledgerline.schemas import RAW_TRANSACTION_COLUMNS, TRANSACTION_COLUMNS, TRANSACTIONS
 
-STORED_COLUMNS = TRANSACTION_COLUMNS + ["LANDED_AT"]
-
-
-def _clean_batch(rows: DataFrame) -> DataFrame:
-    """The batch's latest version of each ID as curated rows, keeping LANDED_AT."""
-    return curate_transaction_columns(latest_versions(rows.select(*RAW_TRANSACTION_COLUMNS)), keep=["LANDED_AT"])
-
-
-def read_live_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The stored table with its LANDED_AT column, or None before the first batch."""
-    try:
-        return spark.read.parquet(table).select(*STORED_COLUMNS)
-    except AnalysisException:
-        return None
 
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, staging: str) -> None:
-    """Merge one micro-batch of raw feed rows into the live table."""
-    new_rows = _clean_batch(batch)
-    current = read_live_table(spark, table)
-    writer_options = {"partitionOverwriteMode": "dynamic"}
-    if current is None:
-        new_rows.hint("rebalance", "YEAR_MONTH").write.mode("overwrite").options(**writer_options).partitionBy(
-            "YEAR_MONTH"
-        ).parquet(table)
-        return
-    ids = new_rows.select("TRANSACTION_ID").distinct()
-    stored_versions = current.join(ids, "TRANSACTION_ID", "left_semi")
-    winners = latest_versions(stored_versions.unionByName(new_rows)).select(*STORED_COLUMNS)
-    touched = (
-        stored_versions.select("YEAR_MONTH").unionByName(winners.select("YEAR_MONTH")).distinct()
-    )
-    kept = current.join(touched, current["YEAR_MONTH"].eqNullSafe(touched["YEAR_MONTH"]), "left_semi").join(
-        ids, "TRANSACTION_ID", "left_anti"
-    )
-    rebuilt = kept.select(*STORED_COLUMNS).unionByName(winners)
-    rebuilt.hint("rebalance", "YEAR_MONTH").write.mode("overwrite").partitionBy("YEAR_MONTH").parquet(staging)
-    spark.read.parquet(staging).select(*STORED_COLUMNS).hint("rebalance", "YEAR_MONTH").write.mode(
-        "overwrite"
-    ).options(**writer_options).partitionBy("YEAR_MONTH").parquet(table)
+def append_batch(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch of raw feed rows: the latest version of each transaction in
+    it, curated, with LANDED_AT."""
+    rows = curate_transaction_columns(latest_versions(batch.select(*RAW_TRANSACTION_COLUMNS)), keep=["LANDED_AT"])
+    target = f"{table.rstrip('/')}/batch_id={batch_id}"
+    rows.hint("rebalance", "YEAR_MONTH").write.mode("overwrite").partitionBy("YEAR_MONTH").parquet(target)
 
 
 def stream_ingest_transactions(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
@@ -72,13 +28,8 @@ def stream_ingest_transactions(feed: DataFrame, table: str, checkpoint: str, tri
     Progress is checkpointed in `checkpoint`; restarting with the same folders resumes
     where the last committed batch ended. `trigger` is passed to `DataStreamWriter.trigger`
     (default: process what is available, then stop)."""
-    staging = f"{table.rstrip('/')}_staging"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.sparkSession, batch, table, staging)
-
     return (
-        feed.writeStream.foreachBatch(merge)
+        feed.writeStream.foreachBatch(lambda batch, batch_id: append_batch(batch, table, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -86,10 +37,7 @@ def stream_ingest_transactions(feed: DataFrame, table: str, checkpoint: str, tri
 
 
 def curated_view(spark: SparkSession, table: str) -> DataFrame:
-    """The live table as the curated transaction table (without LANDED_AT).
-
-    A merge that moves a transaction's only row out of a month leaves that month's
-    folder unchanged (a partition overwrite cannot empty a partition), so the reader
-    keeps the latest stored version of each ID; everywhere else there is one already."""
+    """The live table as the curated transaction table: one row per transaction, its latest
+    landing. Publish it (`sources.tables.publish_tables`) for readers who ask often."""
     stored = StructType(TRANSACTIONS.fields + [StructField("LANDED_AT", TimestampType(), True)])
     return latest_versions(spark.read.schema(stored).parquet(table)).select(*TRANSACTION_COLUMNS)

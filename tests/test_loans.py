@@ -62,3 +62,42 @@ def test_bad_pages_reasons_and_superseded(spark):
         4: ("malformed_body", False),
         6: ("malformed_body", False),
     }
+
+
+def test_every_object_of_a_valid_array_is_read(spark):
+    from ledgerline.operators.cleaning import load_loan_applications
+    from ledgerline.operators.loans import loan_feed_bad_pages, loan_record_quality
+
+    # Made-up response bodies for the test.
+    bodies = {
+        1: '\n [{"Application_ID": "A", "Income": null}]\r\n',
+        2: '[1, {"Application_ID": "B"}, "text", null, [2]]',
+        3: '[{"Application_ID": "C"}] [1]',
+        4: '[{"Application_ID": "D"}',
+        5: "[]",
+        6: '{"Application_ID": "E"}',
+        7: '[{"Application_ID": "F"}], [1]',
+    }
+    pages = spark.createDataFrame([(k, f"u{k}", 200, body) for k, body in bodies.items()], "page_id long, url string, status_code int, body string")
+    pages = pages.selectExpr("page_id", "url", "timestamp'2020-01-01 00:00:00' AS fetched_at", "status_code", "body")
+    assert sorted(r.Application_ID for r in load_loan_applications(pages).collect()) == ["A", "B"]
+    assert sorted(r.page_id for r in loan_feed_bad_pages(pages).collect()) == [3, 4, 6, 7]
+    empty = load_loan_applications(pages.where("page_id = 5"))
+    assert {tuple(r)[1:] for r in loan_record_quality(empty).collect()} == {(0, 0)}
+    assert loan_record_quality(empty).count() == 10
+
+
+def test_text_without_a_date_is_no_instant(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators.cleaning import instant
+
+    rows = spark.createDataFrame([("12:30",), ("2018-04-18T16:51:47.000-04:00",), ("0000-00-00 00:00:00",), (None,)], "t string")
+    assert [r[0] is None for r in rows.select(instant(F.col("t"))).collect()] == [True, False, True, True]
+
+
+def test_money_sums_take_very_large_amounts(spark):
+    from ledgerline.functions import money_total
+
+    rows = spark.createDataFrame([(1e13,), (0.25,)], "v double")
+    assert rows.select(money_total("v")).first()[0] == 1e13 + 0.25

@@ -90,7 +90,7 @@ def test_upsert_moves_corrections_between_months_and_ignores_replays(spark, scra
     import datetime as dt
 
     from ledgerline.schemas import TRANSACTION_FEED
-    from ledgerline.streaming.transactions import curated_view, upsert_batch
+    from ledgerline.streaming.transactions import append_batch, curated_view
 
     def rows(*items):
         return spark.createDataFrame(
@@ -100,12 +100,11 @@ def test_upsert_moves_corrections_between_months_and_ignores_replays(spark, scra
         )
 
     table = os.path.join(scratch, f"live-{uuid.uuid4().hex[:8]}")
-    staging = table + "_staging"
-    upsert_batch(spark, rows((1, 2018, 3, 1, 10.0, "2018-03-02 00:00:00"), (2, 2018, 4, 1, 5.0, "2018-04-02 00:00:00")), table, staging)
+    append_batch(rows((1, 2018, 3, 1, 10.0, "2018-03-02 00:00:00"), (2, 2018, 4, 1, 5.0, "2018-04-02 00:00:00")), table, 0)
     correction = rows((1, 2018, 5, 1, 11.0, "2018-06-01 00:00:00"))
-    upsert_batch(spark, correction, table, staging)
-    upsert_batch(spark, correction, table, staging)
-    upsert_batch(spark, rows((2, 2018, 4, 1, 5.0, "2018-04-02 00:00:00"), (1, 2018, 3, 1, 10.0, "2018-03-02 00:00:00")), table, staging)
+    append_batch(correction, table, 1)
+    append_batch(correction, table, 1)
+    append_batch(rows((2, 2018, 4, 1, 5.0, "2018-04-02 00:00:00"), (1, 2018, 3, 1, 10.0, "2018-03-02 00:00:00")), table, 2)
     got = sorted((r["TRANSACTION_ID"], r["YEAR_MONTH"], r["TRANSACTION_VALUE"]) for r in curated_view(spark, table).collect())
     assert got == [(1, 201805, 11.0), (2, 201804, 5.0)]
 
@@ -129,3 +128,53 @@ def test_daily_totals_with_no_late_rows(spark, scratch):
     assert stream_jobs.late_arrivals(spark, landing, root).count() == 0
     got = sorted(tuple(r) for r in stream_jobs.stream_daily_totals(spark, landing, root).collect())
     assert [(d.day, n, v, late) for d, n, v, late in got] == [(1, 1, 5.0, 0), (2, 1, 0.0, 0)]
+
+
+def land_rows(spark, landing, files):
+    """Write made-up transactions (ID, date, value, landing) as feed files, in this order."""
+    import datetime as dt
+
+    from ledgerline.schemas import TRANSACTION_FEED
+
+    for i, rows in enumerate(files):
+        staging = os.path.join(landing, "_parts", f"part{i}")
+        made = [(tid, "4000", 101, 1, *map(int, day.split("-")), "Gas", value, dt.datetime.fromisoformat(landed)) for tid, day, value, landed in rows]
+        spark.createDataFrame(made, TRANSACTION_FEED).coalesce(1).write.parquet(staging)
+        move_in([staging], landing, f"card_txn_feed-{i}", 1)
+
+
+DAYS = [
+    [(1, "2018-03-01", 5.0, "2018-03-02"), (2, "2018-03-01", 7.0, "2018-03-03")],
+    # The first ID is corrected to another date, and one row comes too late.
+    [(1, "2018-03-04", 6.0, "2018-03-05"), (3, "2018-03-01", 9.0, "2018-03-09")],
+    [(4, "2018-06-01", 1.0, "2018-06-02")],
+]
+TOTALS = [("2018-03-01", 2, 12.0, 1), ("2018-06-01", 1, 1.0, 0)]
+
+
+def daily(spark, landing, scratch):
+    rows = stream_jobs.stream_daily_totals(spark, landing, os.path.join(scratch, f"daily-{uuid.uuid4().hex[:8]}")).collect()
+    return sorted((str(day), n, total, late) for day, n, total, late in rows)
+
+
+def test_every_on_time_row_counts_once_in_any_order_of_files(spark, scratch):
+    for files in (DAYS, DAYS[::-1]):
+        landing = os.path.join(scratch, f"landing-{uuid.uuid4().hex[:8]}")
+        land_rows(spark, landing, files)
+        assert daily(spark, landing, scratch) == TOTALS
+
+
+def test_streams_read_a_folder_of_part_files(spark, scratch):
+    landing = os.path.join(scratch, f"landing-{uuid.uuid4().hex[:8]}")
+    source = read_feed(spark, data_dir("sf0.001"), "card_txn_feed")
+    source.repartition(3).write.parquet(os.path.join(landing, "card_txn_feed.parquet"))
+    root = os.path.join(scratch, f"stream-{uuid.uuid4().hex[:8]}")
+    assert_same_rows(rows_of(stream_jobs.stream_ingest_transactions(spark, landing, root)), rows_of(clean_transactions(source)))
+    assert stream_jobs.late_arrivals(spark, landing, root).count() == late_rows(source).count() > 0
+
+
+def test_a_feed_without_files_is_an_error(spark, scratch):
+    import pytest
+
+    with pytest.raises(FileNotFoundError, match="card_txn_feed"):
+        stream_jobs.late_arrivals(spark, os.path.join(scratch, "nothing-landed"), os.path.join(scratch, "none"))
