@@ -21,6 +21,7 @@ from ledgerline.llm.words import portions, strings
 
 GROUP_PIECES = 8192
 CHUNK = 5000
+KEPT_WORDS = 1_200_000
 #: What the tokenizer takes as one unit, and the words for which RE2 agrees with it on that.
 UNIT = r"'s|'t|'re|'ve|'m|'ll|'d|\pL+|\pN|[^\s\pL\pN]+"
 PLAIN = r"^[\x21-\x7E\x{C0}-\x{FF}]+$"
@@ -75,7 +76,7 @@ def token_pieces(docs: DataFrame, model: str, end_id: int, most: int = 4096) ->
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = TokenTable.kept(("words", hash(shared.value)), lambda: _encoder(shared.value))
+        table = TokenTable.kept(("words", hash(shared.value)), lambda: _encoder(shared.value), KEPT_WORDS)
         for part in portions(batches):
             words = pc.ascii_split_whitespace(pc.fill_null(part["text"], ""))
             ids, counts = table.ids(words.flatten())

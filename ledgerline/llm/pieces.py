@@ -19,7 +19,8 @@ from ledgerline.llm.token_table import TokenTable
 from ledgerline.llm.words import Texts, portions, strings
 
 MARK = "▁"
-DECODED_IDS = 1 << 20
+DECODED_IDS = 1 << 18
+KEPT_WORDS = 500_000
 
 
 def _processor(model: bytes):
@@ -61,7 +62,7 @@ def encoded(docs: DataFrame, model: bytes, end_id: int = 2) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = TokenTable.kept(("pieces", hash(shared.value)), lambda: _encoder(shared.value))
+        table = TokenTable.kept(("pieces", hash(shared.value)), lambda: _encoder(shared.value), KEPT_WORDS)
         for part in portions(batches):
             texts = Texts.of(pc.replace_substring(part["text"], MARK, " "))
             words, first = marked_words(texts)

@@ -10,22 +10,22 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 
-MOST_KEPT = 1_200_000
 _tables: dict = {}
 
 
 class TokenTable:
     """`encode` gives the ids of each of a list of strings, as unsigned 32-bit bytes."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int):
         self.encode = encode
+        self.most = most
         self.known: dict[str, bytes] = {}
 
     @classmethod
-    def kept(cls, name: tuple, make: Callable[[], Callable[[list[str]], Iterable[bytes]]]) -> "TokenTable":
-        """This worker's table of that name."""
+    def kept(cls, name: tuple, make: Callable[[], Callable[[list[str]], Iterable[bytes]]], most: int) -> "TokenTable":
+        """This worker's table of that name; past `most` strings it starts anew."""
         if name not in _tables:
-            _tables[name] = cls(make())
+            _tables[name] = cls(make(), most)
         return _tables[name]
 
     def ids(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -34,7 +34,7 @@ class TokenTable:
         distinct = coded.dictionary.to_pylist()
         known = self.known
         if new := [x for x in distinct if x not in known]:
-            if len(known) + len(new) > MOST_KEPT:
+            if len(known) + len(new) > self.most:
                 known.clear()
                 new = distinct
             known.update(zip(new, self.encode(new)))
