@@ -125,7 +125,7 @@ def packed(pieces: DataFrame, expected: int, capacity: int = 4096) -> DataFrame:
     come; an empty table gives an empty one.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    groups = expected // GROUP_PIECES + 1
+    groups = int(expected) // GROUP_PIECES + 1
     schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
@@ -138,4 +138,4 @@ def packed(pieces: DataFrame, expected: int, capacity: int = 4096) -> DataFrame:
 
 def expected_pieces(docs: DataFrame, most: int = 4096) -> int:
     """An upper estimate of the pieces of all documents, at one byte or more a token."""
-    return docs.agg(F.sum(1 + F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) / most)).first()[0] or 0
+    return int(docs.agg(F.sum(1 + F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) / most)).first()[0] or 0)

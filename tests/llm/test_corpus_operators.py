@@ -140,6 +140,12 @@ def test_packing_is_a_round_trip(docs, texts):
     assert len(by_sequence) == len(room)
 
 
+def test_packing_groups_are_even(spark):
+    made = spark.range(60000).selectExpr("id AS doc_id", "0L AS start", "100L AS length")
+    sizes = Counter(r.sequence_id >> 32 for r in packing.packed(made, 60000.0).collect())
+    assert len(sizes) == 8 and max(sizes.values()) < 8000
+
+
 def test_pieces_are_those_of_the_library(docs, texts):
     model = jobs.tokenizer_file("piece_bpe_32k.model")
     sp = sentencepiece.SentencePieceProcessor(model_proto=model)
