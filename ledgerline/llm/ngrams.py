@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import Texts, mixed, owner_of, portions, window_hashes
+from ledgerline.llm.words import Texts, owner_of, portions, window_hashes
 
 ROWS = 512
 
