@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
+# A task passes responses on in groups of this many, so it never holds a whole batch of bodies.
+RESPONSES_HELD = 16
+
 FETCH_SCHEMA = StructType(
     [
         StructField("url", StringType(), True),
@@ -55,13 +58,14 @@ def fetch_pages(urls: DataFrame, transport=None, partitions: int | None = None)
 
     def fetch(batches):
         for batch in batches:
-            rows = []
-            for url in batch["url"]:
-                status, body, error = transport(url)
-                rows.append((url, datetime.datetime.now(datetime.timezone.utc), status, body, error))
-            frame = pd.DataFrame(rows, columns=FETCH_SCHEMA.fieldNames())
-            frame["status_code"] = frame["status_code"].astype("Int32")
-            yield frame
+            for start in range(0, len(batch), RESPONSES_HELD):
+                rows = []
+                for url in batch["url"][start : start + RESPONSES_HELD]:
+                    status, body, error = transport(url)
+                    rows.append((url, datetime.datetime.now(datetime.timezone.utc), status, body, error))
+                frame = pd.DataFrame(rows, columns=FETCH_SCHEMA.fieldNames())
+                frame["status_code"] = frame["status_code"].astype("Int32")
+                yield frame
 
     distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
     spread = distinct.repartition(partitions) if partitions else distinct
