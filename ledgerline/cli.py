@@ -1,4 +1,4 @@
-"""Command line: run one job over a landing folder.
+"""Command line: run one job over a landing folder or a warehouse.
 
     python -m ledgerline JOB FOLDER [--param NAME=VALUE ...]
         [--output PATH [--format parquet|csv|json]] [--show N]
@@ -50,9 +50,9 @@ def _value(text: str):
 
 def main(argv=None) -> None:
     available = jobs()
-    parser = argparse.ArgumentParser(prog="ledgerline", description="Run one job over a landing folder.")
+    parser = argparse.ArgumentParser(prog="ledgerline", description="Run one job over a landing folder or a warehouse.")
     parser.add_argument("job", choices=sorted(available))
-    parser.add_argument("folder", help="landing folder holding the raw feeds as <name>.parquet")
+    parser.add_argument("folder", help="landing folder holding the raw feeds as <name>.parquet or <name>.json, or a warehouse of published tables")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--output", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])

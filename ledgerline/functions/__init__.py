@@ -15,7 +15,6 @@ from ledgerline.functions.text import (
     customer_phone,
     folded,
     name_case,
-    same_text_folded,
     street_address,
     whole_number,
 )
@@ -32,7 +31,6 @@ __all__ = [
     "money_total_or_zero",
     "month_key",
     "name_case",
-    "same_text_folded",
     "street_address",
     "to_money",
     "whole_number",

@@ -16,11 +16,6 @@ def folded(value: Column) -> Column:
     return F.collate(value, FOLDED)
 
 
-def same_text_folded(left: Column, right: Column) -> Column:
-    """Equality ignoring letter case and accents; null on either side never matches."""
-    return folded(left) == folded(right)
-
-
 def name_case(name: Column) -> Column:
     """First letter of each space-separated word upper-cased, the rest lower-cased.
     Hyphens and apostrophes do not start a word: `JEAN-LUC` gives `Jean-luc`."""

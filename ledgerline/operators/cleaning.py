@@ -69,6 +69,19 @@ def latest_versions(transaction_feed: DataFrame) -> DataFrame:
     )
 
 
+def versions_of_matching(transaction_feed: DataFrame, condition: Column, most: int = 1_000_000) -> DataFrame:
+    """Every version of the transactions of which any version meets `condition`.
+
+    The latest version can only meet a condition if some version does, so a question about
+    few transactions need not deduplicate the whole feed. Up to `most` matching rows are
+    counted first and their IDs sent to all tasks; beyond that the feed comes back whole."""
+    matching = transaction_feed.where(condition).select(F.col("TRANSACTION_ID").alias("_id"))
+    if matching.limit(most + 1).count() > most:
+        return transaction_feed
+    same_id = F.col("TRANSACTION_ID").eqNullSafe(F.col("_id"))
+    return transaction_feed.join(F.broadcast(matching.distinct()), same_id, "left_semi")
+
+
 def curate_transaction_columns(feed_rows: DataFrame, keep=()) -> DataFrame:
     """Derive the curated transaction columns from raw feed rows (no deduplication);
     raw columns named in `keep` are passed through after them."""

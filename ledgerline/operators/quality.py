@@ -117,18 +117,11 @@ def _reasons(rules) -> Column:
     return F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in rules]), lambda name: name.isNotNull())
 
 
-def quarantine_split(feed: DataFrame, customer_feed: DataFrame, branch_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the raw feed into (quarantine, clean): rows breaking at least one blocking
-    rule, with the list of broken rules in report order, and the rows breaking none."""
+def checked_transactions(feed: DataFrame, customer_feed: DataFrame, branch_feed: DataFrame) -> DataFrame:
+    """Every raw row with `reasons`, the blocking rules it breaks in report order, and
+    `quarantined`, true when there are any."""
     flagged = _flagged_feed(feed, customer_feed, branch_feed).withColumn("reasons", _reasons(QUARANTINE_RULES))
-    quarantine = flagged.where(F.size("reasons") > 0).select(*RAW_TRANSACTION_COLUMNS, "reasons")
-    clean = flagged.where(F.size("reasons") == 0).select(*RAW_TRANSACTION_COLUMNS)
-    return quarantine, clean
-
-
-def quarantine_transactions(feed: DataFrame, customer_feed: DataFrame, branch_feed: DataFrame) -> DataFrame:
-    """The quarantined raw rows with their reasons."""
-    return quarantine_split(feed, customer_feed, branch_feed)[0]
+    return flagged.select(*RAW_TRANSACTION_COLUMNS, "reasons", (F.size("reasons") > 0).alias("quarantined"))
 
 
 def duplicate_transactions(feed: DataFrame) -> DataFrame:

@@ -1,13 +1,18 @@
 """Transaction lookups, billing runs and branch totals, run off a landing folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import month_key, whole_number
+from ledgerline.functions import date_key, month_key, whole_number, year_month_of
 from ledgerline.operators import transactions as ops
 from ledgerline.plans.landing import branches_from, customers_from, transactions_from
 from ledgerline.sources.feeds import read_feed
-from ledgerline.sources.tables import ensure_checkpoint_dir
+from ledgerline.sources.tables import ensure_checkpoint_dir, is_warehouse
+
+
+def in_month(year, month) -> Column:
+    """Raw feed rows of one month."""
+    return year_month_of(date_key(F.col("YEAR"), F.col("MONTH"), F.col("DAY"))) == month_key(year, month)
 
 
 def totals_for_branch_state(spark: SparkSession, folder: str, state: str = "ma") -> DataFrame:
@@ -25,7 +30,7 @@ def transactions_by_branch_zip(
 ) -> DataFrame:
     """One month's transactions at branches in a ZIP, with branch details, latest day first."""
     return ops.transactions_by_branch_zip(
-        transactions_from(spark, folder), branches_from(spark, folder), year, month, zip_code
+        transactions_from(spark, folder, in_month(year, month)), branches_from(spark, folder), year, month, zip_code
     )
 
 
@@ -34,7 +39,7 @@ def transactions_by_customer_zip(
 ) -> DataFrame:
     """One month's transactions by customers living in a ZIP, latest day first."""
     return ops.transactions_by_customer_zip(
-        transactions_from(spark, folder), customers_from(spark, folder), year, month, zip_code
+        transactions_from(spark, folder, in_month(year, month)), customers_from(spark, folder), year, month, zip_code
     )
 
 
@@ -43,7 +48,7 @@ def _month_of_transactions(spark: SparkSession, folder: str, year, month) -> Dat
     folder: jobs that read the month twice (lines and per-card totals) then deduplicate
     the raw feed once, and the month's lineage is cut."""
     ensure_checkpoint_dir(spark)
-    tx = transactions_from(spark, folder)
+    tx = transactions_from(spark, folder, in_month(year, month))
     return tx.where(F.col("YEAR_MONTH") == month_key(year, month)).checkpoint()
 
 
@@ -73,10 +78,19 @@ def first_card(feed: DataFrame):
     )
 
 
+def _first(spark: SparkSession, folder: str, column: str, of_feed) -> Column:
+    """Scalar subquery: the value of the lowest TRANSACTION_ID that has one, from the
+    published transactions or, through `of_feed`, from the raw feed."""
+    if not is_warehouse(spark, folder):
+        return of_feed(read_feed(spark, folder, "card_txn_feed"))
+    tx = transactions_from(spark, folder).where(F.col(column).isNotNull())
+    return tx.agg(F.min_by(column, "TRANSACTION_ID")).scalar()
+
+
 def monthly_bill(spark: SparkSession, folder: str, card_no=None, year=2018, month=12) -> DataFrame:
     """One card's bill for one month. Without a `card_no`, the card of the lowest
     transaction ID is billed."""
-    card = first_card(read_feed(spark, folder, "card_txn_feed")) if card_no is None else card_no
+    card = _first(spark, folder, "CREDIT_CARD_NO", first_card) if card_no is None else card_no
     return ops.monthly_bill(_month_of_transactions(spark, folder, year, month), card, year, month)
 
 
@@ -101,9 +115,9 @@ def customer_transactions_between(
 ) -> DataFrame:
     """One customer's transactions between two inclusive dates, newest first. Without an
     `ssn`, the customer of the lowest transaction ID is used."""
-    tx = transactions_from(spark, folder)
     if ssn is None:
-        ssn = first_customer_ssn(read_feed(spark, folder, "card_txn_feed"))
+        ssn = F.lit(spark.range(1).select(_first(spark, folder, "CUST_SSN", first_customer_ssn)).first()[0])
+    tx = transactions_from(spark, folder, F.col("CUST_SSN") == ssn)
     return ops.customer_transactions_between(tx, ssn, start, end, order)
 
 

@@ -13,6 +13,18 @@ def find_customers_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return ops.find_customers_by_name(customers_from(spark, folder), read_feed(spark, folder, "name_lookups"))
 
 
+def find_customers_named(
+    spark: SparkSession, folder: str, first: str | None = None, middle: str | None = None, last: str | None = None
+) -> DataFrame:
+    """Account details of everyone with one first, middle and last name, ignoring case and
+    accents. Without any name, that of the smallest SSN with a full name is looked up."""
+    customers = customers_from(spark, folder)
+    if first is middle is last is None:
+        named = customers.dropna(subset=list(ops.NAME_PARTS)).orderBy("SSN").select(*ops.NAME_PARTS).first()
+        first, middle, last = named or (None, None, None)
+    return ops.find_customers_named(customers, first, middle, last)
+
+
 def resolve_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Each name lookup resolved to one customer, or not_found / ambiguous."""
     return ops.resolve_customers(customers_from(spark, folder), read_feed(spark, folder, "name_lookups"))
@@ -21,7 +33,7 @@ def resolve_customers(spark: SparkSession, folder: str) -> DataFrame:
 def find_customer_by_ssn(spark: SparkSession, folder: str, ssn=None) -> DataFrame:
     """A customer's account details by SSN; by default the smallest SSN on file."""
     if ssn is None:
-        ssn = read_feed(spark, folder, "card_customer_feed").agg(F.min("SSN")).scalar()
+        ssn = customers_from(spark, folder).agg(F.min("SSN")).scalar()
     return ops.find_customer_by_ssn(customers_from(spark, folder), ssn)
 
 

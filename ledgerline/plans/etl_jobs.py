@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import customers, quality
 from ledgerline.plans.landing import branches_from, customers_from, loans_from, transactions_from
-from ledgerline.schemas import BRANCHES, CUSTOMERS, LOANS, QUARANTINED_TRANSACTION, TRANSACTIONS, TRANSACTION_FEED
+from ledgerline.schemas import BRANCHES, CHECKED_TRANSACTION, CUSTOMERS, LOANS, TRANSACTIONS
 from ledgerline.sources.feeds import read_feed
 from ledgerline.sources.http import FETCH_SCHEMA, fetch_pages
 from ledgerline.sources.jdbc import read_jdbc, write_jdbc
 from ledgerline.sources.tables import new_run_id, publish_tables, read_manifest, shared_root, table_path
 
-# Curated tables with their schemas and partition columns.
+# Published tables with their schemas and partition columns.
 CURATED = {
     "branches": (BRANCHES, []),
     "transactions": (TRANSACTIONS, ["YEAR_MONTH"]),
     "customers": (CUSTOMERS, []),
     "loans": (LOANS, []),
+    "transactions_checked": (CHECKED_TRANSACTION, ["quarantined"]),
 }
 
 # An embedded, in-memory database visible only inside the Spark driver's JVM; used when
@@ -87,22 +88,15 @@ def card_etl_run(spark: SparkSession, folder: str, warehouse: str | None = None)
 
 
 def quarantine_transactions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Split the raw transaction feed into rows fit to load and a quarantine with
-    reasons; publishes both and returns the quarantine."""
-    quarantine, clean = quality.quarantine_split(
+    """Split the raw transaction feed into rows fit to load and a quarantine with reasons.
+    Publishes both in one pass, as the partitions of one table, and returns the quarantine."""
+    checked = quality.checked_transactions(
         read_feed(spark, folder, "card_txn_feed"),
         read_feed(spark, folder, "card_customer_feed"),
         read_feed(spark, folder, "branch_feed"),
     )
-    root, run_id = _publish(
-        spark, {"transactions_quarantine": quarantine, "transactions_passed": clean}, warehouse
-    )
-    return _read_back(spark, root, run_id, "transactions_quarantine", QUARANTINED_TRANSACTION)
-
-
-def passed_transactions(spark: SparkSession, root: str, run_id: str) -> DataFrame:
-    """The rows of a quarantine run that passed every rule, as raw feed rows."""
-    return _read_back(spark, root, run_id, "transactions_passed", TRANSACTION_FEED)
+    root, run_id = _publish(spark, {"transactions_checked": checked}, warehouse)
+    return _read_back(spark, root, run_id, "transactions_checked", CHECKED_TRANSACTION).where("quarantined").drop("quarantined")
 
 
 def apply_customer_changes(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -163,38 +163,8 @@ TRANSACTION_COLUMNS = TRANSACTIONS.fieldNames()
 CUSTOMER_COLUMNS = CUSTOMERS.fieldNames()
 RAW_TRANSACTION_COLUMNS = TRANSACTION_FEED.fieldNames()
 
-# Schema of one fetched page of an HTTP feed.
-FETCHED_PAGE = _struct(
-    ("url", StringType()),
-    ("status_code", IntegerType()),
-    ("body", StringType()),
-    ("error", StringType()),
+# Raw transactions after the quality rules.
+CHECKED_TRANSACTION = StructType(
+    TRANSACTION_FEED.fields
+    + [StructField("reasons", ArrayType(StringType()), True), StructField("quarantined", BooleanType(), True)]
 )
-
-QUARANTINED_TRANSACTION = StructType(
-    TRANSACTION_FEED.fields + [StructField("reasons", ArrayType(StringType()), True)]
-)
-
-__all__ = [
-    "ArrayType",
-    "BooleanType",
-    "BRANCHES",
-    "BRANCH_COLUMNS",
-    "BRANCH_FEED",
-    "CUSTOMERS",
-    "CUSTOMER_COLUMNS",
-    "CUSTOMER_EDITS",
-    "CUSTOMER_FEED",
-    "FEEDS",
-    "FETCHED_PAGE",
-    "LOANS",
-    "LOAN_ATTRIBUTES",
-    "LOAN_FEED_PAGES",
-    "LOAN_FIELDS",
-    "NAME_LOOKUPS",
-    "QUARANTINED_TRANSACTION",
-    "RAW_TRANSACTION_COLUMNS",
-    "TRANSACTIONS",
-    "TRANSACTION_COLUMNS",
-    "TRANSACTION_FEED",
-]

@@ -4,6 +4,7 @@ Feeds are read with declared schemas: no inference pass over the data, unknown f
 are dropped, and Catalyst can push filters and column pruning into the Parquet scan.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -13,41 +14,37 @@ from ledgerline.schemas import FEEDS
 CORRUPT_COLUMN = "_corrupt_record"
 
 
-def feed_path(folder: str, name: str) -> str:
-    """Where a feed lives in a landing folder: `<folder>/<name>.parquet`."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def feed_path(folder: str, name: str, kind: str = "parquet") -> str:
+    """Where a feed lives in a landing folder: `<folder>/<name>.parquet` or `.json`."""
+    return f"{folder.rstrip('/')}/{name}.{kind}"
 
 
 def read_feed(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """A raw Parquet feed from a landing folder, read with its declared schema."""
-    schema = schema or FEEDS[name]
-    return spark.read.schema(schema).parquet(feed_path(folder, name))
-
-
-def read_feeds(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Several raw feeds of one landing folder."""
-    return [read_feed(spark, folder, name) for name in names]
-
+    """A raw feed from a landing folder with its declared schema: `<name>.parquet`, or
+    line-delimited `<name>.json` where there is no Parquet.
 
-def as_text_schema(schema: StructType) -> StructType:
-    """The same field names, every field as nullable text, plus the corrupt-record column."""
-    return StructType(
-        [StructField(f.name, StringType(), True) for f in schema.fields]
-        + [StructField(CORRUPT_COLUMN, StringType(), True)]
-    )
+    JSON values are cast to the declared types (null where they do not fit), fields that
+    the feed lacks are null, and malformed lines are left out."""
+    schema = schema or FEEDS[name]
+    try:
+        return spark.read.schema(schema).parquet(feed_path(folder, name))
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+    as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+    rows = spark.read.schema(as_text).option("mode", "DROPMALFORMED").json(feed_path(folder, name, "json"))
+    return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType, all_text: bool = True) -> DataFrame:
-    """Line-delimited JSON with a declared schema, tolerating malformed lines.
+    """Line-delimited JSON with a declared schema, keeping malformed lines for an audit.
 
     With `all_text` every field is read as text and the cleaning step decides the casts.
     A malformed line yields a row whose fields are null and whose `_corrupt_record`
     holds the line; other rows are unaffected."""
-    declared = as_text_schema(schema) if all_text else StructType(
-        schema.fields + [StructField(CORRUPT_COLUMN, StringType(), True)]
-    )
+    fields = [StructField(f.name, StringType() if all_text else f.dataType, True) for f in schema.fields]
     return (
-        spark.read.schema(declared)
+        spark.read.schema(StructType([*fields, StructField(CORRUPT_COLUMN, StringType(), True)]))
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .json(path)

@@ -13,6 +13,7 @@ session's `spark.checkpoint.dir` (see `shared_root`), never a machine-local fold
 import datetime
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -90,7 +91,7 @@ def publish_tables(
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(path)
-        entries.append((run_id, name, spark.read.parquet(path).count(), path))
+        entries.append((run_id, name, spark.read.schema(df.schema).parquet(path).count(), path))
     (
         spark.createDataFrame(entries, MANIFEST_SCHEMA)
         .coalesce(1)
@@ -123,6 +124,21 @@ def published_path(spark: SparkSession, root: str, name: str) -> str:
     return newest[0]["path"]
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest committed version of a published table."""
-    return spark.read.parquet(published_path(spark, root, name))
+def read_published(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """The newest committed version of a published table. An empty partitioned table has
+    no file to take a schema from and needs `schema`, which also sets the column order."""
+    path = published_path(spark, root, name)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """True when a run has published tables under this folder."""
+    try:
+        spark.read.schema(MANIFEST_SCHEMA).json(f"{folder.rstrip('/')}/_manifests/*")
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
