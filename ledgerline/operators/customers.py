@@ -9,7 +9,7 @@ validated, the last accepted edit per (customer, column) wins, and the result is
 customer snapshot. Edits address customers by their SSN as it was before the batch.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import folded, money_total_or_zero
@@ -100,6 +100,21 @@ def resolve_customers(customers: DataFrame, lookups: DataFrame) -> DataFrame:
     return per_request.select("REQUEST_ID", status.alias("status"), ssn.alias("SSN"))
 
 
+def check_customer_account(customers: DataFrame, first: str, middle: str, last: str, ssn_last4: str | None = None) -> DataFrame:
+    """The account of the one customer of that name. `ssn_last4` only parts namesakes; no
+    row comes back when no customer or several are left."""
+    person = F.struct(*CUSTOMER_COLUMNS)
+    keeps = F.coalesce(_last_four(F.col("SSN")) == F.lit(ssn_last4), F.lit(False))
+    found = find_customers_named(customers, first, middle, last).agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.first(person).alias("any"),
+        F.count_if(keeps).alias("kept"),
+        F.first(F.when(keeps, person), ignorenulls=True).alias("kept_one"),
+    )
+    chosen = F.when(F.col("candidates") == 1, F.col("any")).when(F.col("kept") == 1, F.col("kept_one"))
+    return found.select(chosen.alias("person")).where("person IS NOT NULL").select("person.*")
+
+
 def find_customer_by_ssn(customers: DataFrame, ssn) -> DataFrame:
     """The customer with this SSN (a number, or a Column such as a scalar subquery)."""
     value = ssn if isinstance(ssn, Column) else F.lit(int(ssn))
@@ -181,6 +196,63 @@ def apply_customer_changes(customers: DataFrame, validated: DataFrame, keep=())
     )
 
 
+def customer_history(customers: DataFrame, validated: DataFrame, seq_range: int = 1_000_000) -> DataFrame:
+    """Every version of every customer: version 1 as on file, then one more for each
+    accepted edit in CHANGE_SEQ order, with the edits that began and ended it. Edits address
+    customers by their SSN on file, even after an SSN edit.
+
+    A customer's edits are cut into ranges of CHANGE_SEQ. Each range is replayed on its own
+    and takes over what the ranges before it left behind, so a customer with very many
+    edits is spread over tasks."""
+    new = {c: f"_new_{c}" for c in CUSTOMER_COLUMNS}
+    edits = validated.where(F.col("status") == "accepted").select(
+        F.col("SSN").alias("_ssn"),
+        F.floor(F.col("CHANGE_SEQ") / seq_range).alias("_range"),
+        F.col("CHANGE_SEQ").alias("from_seq"),
+        *[F.when(F.col("COLUMN_NAME") == c, F.col("NEW_VALUE")).alias(new[c]) for c in CUSTOMER_COLUMNS],
+    )
+    ranges = edits.groupBy("_ssn", "_range").agg(
+        F.count(F.lit(1)).alias("_edits"),
+        F.min("from_seq").alias("_first_seq"),
+        *[F.max_by(n, F.when(F.col(n).isNotNull(), F.col("from_seq"))).alias(n) for n in new.values()],
+    )
+    in_order = Window.partitionBy("_ssn").orderBy("_range")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.select(
+        "_ssn",
+        "_range",
+        F.coalesce(F.sum("_edits").over(before), F.lit(0)).alias("_edits_before"),
+        F.lead("_first_seq").over(in_order).alias("_next_seq"),
+        *[F.last(n, ignorenulls=True).over(before).alias(f"_old{n}") for n in new.values()],
+    )
+    by_seq = Window.partitionBy("_ssn", "_range").orderBy("from_seq")
+    so_far = by_seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    replayed = edits.select(
+        "_ssn",
+        "_range",
+        "from_seq",
+        F.row_number().over(by_seq).alias("_place"),
+        F.lead("from_seq").over(by_seq).alias("_to_seq"),
+        *[F.last(n, ignorenulls=True).over(so_far).alias(n) for n in new.values()],
+    )
+    later = replayed.join(carried, ["_ssn", "_range"]).select(
+        "_ssn",
+        (F.col("_edits_before") + F.col("_place") + 1).alias("version"),
+        "from_seq",
+        F.coalesce("_to_seq", "_next_seq").alias("to_seq"),
+        *[F.coalesce(n, f"_old{n}").alias(n) for n in new.values()],
+    )
+    first = edits.groupBy("_ssn").agg(F.lit(1).cast("long").alias("version"), F.min("from_seq").alias("to_seq"))
+    versions = later.unionByName(first, allowMissingColumns=True)
+    return customers.join(versions, customers["SSN"].cast("bigint") == versions["_ssn"], "left").select(
+        customers["SSN"].alias("customer_ssn"),
+        F.coalesce("version", F.lit(1)).cast("int").alias("version"),
+        "from_seq",
+        "to_seq",
+        *[F.when(F.col(n).isNotNull(), _typed(c, F.col(n))).otherwise(customers[c]).alias(c) for c, n in new.items()],
+    )
+
+
 def customer_change_log(customers: DataFrame, validated: DataFrame) -> DataFrame:
     """Audit log of the edits that take effect: per changed cell the winning edit, its
     new value, how many edits it overrode and the value before the batch, as text."""

@@ -4,6 +4,8 @@ Flags such as Self_Employed and Married are compared exactly (case-sensitive; nu
 matches). Rates are computed in one aggregation pass with conditional counts.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,6 +98,29 @@ def approval_rate_by_segment(loans: DataFrame, dimensions=LOAN_ATTRIBUTES) -> Da
     )
 
 
+def approval_rate_by_segment_pair(loans: DataFrame, dimensions=LOAN_ATTRIBUTES) -> DataFrame:
+    """Approval percentage per pair of attributes and their values over applications with a
+    status; null is a value of its own. Applications alike in all attributes are counted
+    together first, so only these counts are spread over the pairs."""
+    counted = (
+        loans.where(F.col("Application_Status").isNotNull())
+        .groupBy(*dimensions)
+        .agg(F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("Application_Status") == "Y").alias("_approved"))
+    )
+    pairs = [
+        F.struct(
+            F.lit(a).alias("dimension_1"), F.col(a).alias("value_1"), F.lit(b).alias("dimension_2"), F.col(b).alias("value_2")
+        )
+        for a, b in combinations(dimensions, 2)
+    ]
+    return (
+        counted.select("_rows", "_approved", F.inline(F.array(*pairs)))
+        .groupBy("dimension_1", "value_1", "dimension_2", "value_2")
+        .agg(F.sum("_rows").alias("applications"), F.sum("_approved").alias("approved"))
+        .withColumn("approval_pct", F.col("approved") * 100.0 / F.col("applications"))
+    )
+
+
 def loan_record_quality(loans: DataFrame) -> DataFrame:
     """Per loan field: rows where it is null and its number of distinct non-null values.
     An empty table gives every field with zeros."""

@@ -5,10 +5,13 @@ ascending key. Top-k reports keep `limit` right after `orderBy`, which Spark run
 per-partition top-k followed by a merge, never as a full sort.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money_total_or_zero
+from ledgerline.operators.loans import married_male_rejection_rate, self_employed_approval_rate
 
 
 def _ranked(df: DataFrame, measure: str, key: str) -> DataFrame:
@@ -144,3 +147,40 @@ def measure_range(df: DataFrame, measure: str) -> DataFrame:
 def type_total_range(tx: DataFrame) -> DataFrame:
     """Smallest and largest per-type money total."""
     return measure_range(value_by_type(tx), "total_value")
+
+
+def _bars(chart: str, report: DataFrame, measure: str, *keys: str) -> DataFrame:
+    """A report's rows as bars, largest first, ties by its keys; the keys as text are the
+    label."""
+    order = Window.orderBy(F.col(measure).desc(), *keys)
+    label = F.concat(*[F.col(k).cast("string") for k in keys])
+    return _chart(report, chart, F.row_number().over(order), label, F.col(measure))
+
+
+def _slices(chart: str, rate: DataFrame, hit: str, other: str) -> DataFrame:
+    """The two parts of a rate."""
+    parts = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(x).alias("x"), F.col(v).alias("v")) for i, x, v in ((1, hit, "pct"), (2, other, "complement_pct"))])
+    return _chart(rate.select(F.inline(parts)), chart, F.col("i"), F.col("x"), F.col("v"))
+
+
+def _chart(df: DataFrame, chart: str, position: Column, label: Column, value: Column) -> DataFrame:
+    return df.select(
+        F.lit(chart).alias("chart"), position.cast("int").alias("position"), label.alias("label"), value.cast("double").alias("value")
+    )
+
+
+def chart_data(tx: DataFrame, customers: DataFrame, loans: DataFrame) -> DataFrame:
+    """One row per bar or slice of the seven standard charts: chart, position (from 1),
+    label and value."""
+    return reduce(
+        DataFrame.unionByName,
+        [
+            _bars("value_by_type", value_by_type(tx), "total_value", "TRANSACTION_TYPE"),
+            _bars("customers_by_state", customers_by_state(customers), "customer_count", "CUST_STATE"),
+            _bars("top_customers", top_customers(tx), "total_value", "CUST_SSN"),
+            _bars("top_months", top_months(tx), "total_value", "transaction_year", "transaction_month"),
+            _bars("top_branches_for_type", top_branches_for_type(tx), "total_value", "BRANCH_CODE"),
+            _slices("self_employed_approval_rate", self_employed_approval_rate(loans), "Approved", "Not Approved"),
+            _slices("married_male_rejection_rate", married_male_rejection_rate(loans), "Rejected", "Approved"),
+        ],
+    )

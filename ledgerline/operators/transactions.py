@@ -6,13 +6,15 @@ table is small, so the size-checked automatic broadcast applies, and adaptive ex
 splits the hot central branch if a shuffle join is chosen instead.
 """
 
+import hashlib
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import folded, money_total, money_total_or_zero, month_key, to_money
-from ledgerline.schemas import BRANCH_COLUMNS, TRANSACTION_COLUMNS
+from ledgerline.operators.cleaning import curate_transaction_columns
+from ledgerline.schemas import BRANCH_COLUMNS, RAW_TRANSACTION_COLUMNS, SHARED_TRANSACTIONS, TRANSACTION_COLUMNS
 
 def newest_first():
     """Listing order: latest day first, then ascending transaction ID."""
@@ -232,3 +234,130 @@ def branch_customer_reach(tx: DataFrame, branches: DataFrame, customers: DataFra
         .agg(F.count(F.lit(1)).alias("customer_count"), F.count_if(other_state).alias("out_of_state_customers"))
         .withColumn("out_of_state_pct", F.col("out_of_state_customers") * 100.0 / F.col("customer_count"))
     )
+
+
+BILL_ISSUED_ON_DAY = 8
+
+
+def bill_restatements(transaction_feed: DataFrame) -> DataFrame:
+    """Bills that late or corrected transactions changed after they were issued, with both
+    counts and totals and the amount to adjust.
+
+    A bill of one card and month is issued at 00:00 UTC on the 8th of the next month from
+    what had landed by then. A landed version of a transaction is on the issued bill if it
+    landed before that and the next version did not; it is on the current bill if there is
+    no next version. So one pass over the versions gives both bills."""
+    versions = curate_transaction_columns(transaction_feed.select(*RAW_TRANSACTION_COLUMNS).distinct(), keep=("LANDED_AT",))
+    next_landed = F.lead("LANDED_AT").over(Window.partitionBy("TRANSACTION_ID").orderBy("LANDED_AT"))
+    first_day = F.try_to_date(F.concat(F.col("YEAR_MONTH").cast("string"), F.lit("01")), "yyyyMMdd")
+    issued_at = (F.unix_date(F.add_months(first_day, 1)) + BILL_ISSUED_ON_DAY - 1) * F.lit(86_400_000_000)
+
+    def landed_before_issue(landed: Column) -> Column:
+        return F.coalesce(F.unix_micros(landed) < issued_at, F.lit(False))
+
+    on_bill = versions.withColumn("_next", next_landed).where(F.col("CREDIT_CARD_NO").isNotNull() & first_day.isNotNull())
+    issued = landed_before_issue(F.col("LANDED_AT")) & ~landed_before_issue(F.col("_next"))
+    current = F.col("_next").isNull()
+    money = to_money(F.col("TRANSACTION_VALUE"))
+
+    def total(which: Column) -> Column:
+        return F.coalesce(F.round(F.sum(F.when(which, money)), 2), F.lit(0).cast("decimal(38,2)"))
+
+    return (
+        on_bill.groupBy("CREDIT_CARD_NO", "YEAR_MONTH")
+        .agg(
+            F.count_if(issued).alias("issued_count"),
+            total(issued).alias("issued_total"),
+            F.count_if(current).alias("current_count"),
+            total(current).alias("current_total"),
+        )
+        .where("issued_count <> current_count OR issued_total <> current_total")
+        .select(
+            "CREDIT_CARD_NO",
+            "YEAR_MONTH",
+            "issued_count",
+            F.col("issued_total").cast("double").alias("issued_total"),
+            "current_count",
+            F.col("current_total").cast("double").alias("current_total"),
+            (F.col("current_total") - F.col("issued_total")).cast("double").alias("adjustment"),
+        )
+    )
+
+
+def _requested_bills(requests: DataFrame) -> DataFrame:
+    """Requests with the first six characters of the TIMEIDs that they ask for."""
+    month = F.format_string("%04d%02d", "BILL_YEAR", "BILL_MONTH")
+    return requests.select("REQUEST_ID", "CREDIT_CARD_NO", month.alias("_month"))
+
+
+def requested_lines(tx: DataFrame, requests: DataFrame) -> DataFrame:
+    """The transactions on any requested bill, each once."""
+    bills = _requested_bills(requests).select("CREDIT_CARD_NO", "_month").distinct()
+    return tx.withColumn("_month", F.substring("TIMEID", 1, 6)).join(bills, ["CREDIT_CARD_NO", "_month"], "left_semi")
+
+
+def card_monthly_bills(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """For every request (REQUEST_ID, CREDIT_CARD_NO, BILL_YEAR, BILL_MONTH) the lines of
+    that card's bill, newest first, each with the bill total. Card numbers match as exact
+    text; repeated requests each get all lines. `lines` comes from `requested_lines`."""
+    bill = ["CREDIT_CARD_NO", "_month"]
+    totals = lines.groupBy(*bill).agg(money_total("TRANSACTION_VALUE").alias("bill_total"))
+    return (
+        _requested_bills(requests)
+        .join(totals, bill)
+        .join(lines, bill)
+        .select(
+            "REQUEST_ID", "CREDIT_CARD_NO", "CUST_SSN", "TRANSACTION_ID", "TRANSACTION_TYPE", "TRANSACTION_VALUE", "TIMEID",
+            "BRANCH_CODE", "bill_total",
+        )
+        .orderBy("REQUEST_ID", *newest_first())
+    )
+
+
+def bill_requests_without_lines(tx: DataFrame, requests: DataFrame) -> DataFrame:
+    """Bill requests that find no transactions."""
+    billed = tx.select("CREDIT_CARD_NO", F.substring("TIMEID", 1, 6).alias("_month")).distinct()
+    unanswered = _requested_bills(requests).join(billed, ["CREDIT_CARD_NO", "_month"], "left_anti")
+    return requests.join(unanswered.select("REQUEST_ID"), "REQUEST_ID", "left_semi")
+
+
+def card_use_in_several_states(tx: DataFrame, branches: DataFrame) -> DataFrame:
+    """Cards used on one day at branches in two states or more, with these states
+    (upper-cased, in code-point order), the transactions and their value. Transactions are
+    aggregated per card, day and branch before the join."""
+    sites = branches.where(F.col("BRANCH_STATE").isNotNull()).select("BRANCH_CODE", F.upper("BRANCH_STATE").alias("_state"))
+    used = tx.where(F.col("CREDIT_CARD_NO").isNotNull() & F.col("TRANSACTION_DATE").isNotNull())
+    return (
+        _branch_partials(used, "CREDIT_CARD_NO", "TRANSACTION_DATE")
+        .join(sites, "BRANCH_CODE")
+        .groupBy("CREDIT_CARD_NO", "TRANSACTION_DATE")
+        .agg(
+            F.array_sort(F.collect_set("_state")).alias("states"),
+            F.sum("_rows").alias("transaction_count"),
+            F.coalesce(_rounded(F.sum("_money")), F.lit(0.0)).alias("total_value"),
+        )
+        .where(F.size("states") > 1)
+    )
+
+
+def _keyed_hash(pads: Column, text: Column) -> Column:
+    """HMAC-SHA-256 in hex; `pads` holds the key's inner and outer pad."""
+    inner = F.unhex(F.sha2(F.concat(pads["inner"], F.encode(text, "UTF-8")), 256))
+    return F.sha2(F.concat(pads["outer"], inner), 256)
+
+
+def pseudonymised_transactions(tx: DataFrame, key: bytes) -> DataFrame:
+    """The transactions with references in place of SSNs and card numbers. References are
+    keyed hashes: equal numbers share one, null stays null, and without the key nobody can
+    work them out, not even by trying all numbers.
+
+    The key comes in as the only row of a table, since plans and event logs show literals."""
+    block = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    padded = [tuple(bytearray(b ^ pad for b in block) for pad in (0x36, 0x5C))]
+    pads = tx.sparkSession.createDataFrame(padded, "inner binary, outer binary").select(F.struct("inner", "outer")).scalar()
+    return tx.select(
+        "TRANSACTION_ID",
+        _keyed_hash(pads, F.concat(F.lit("customer "), F.col("CUST_SSN").cast("string"))).alias("customer_ref"),
+        _keyed_hash(pads, F.concat(F.lit("card "), F.col("CREDIT_CARD_NO"))).alias("card_ref"),
+        *SHARED_TRANSACTIONS.fieldNames()[3:],
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import date_key, month_key, whole_number, year_month_of
 from ledgerline.operators import transactions as ops
 from ledgerline.plans.landing import branches_from, customers_from, transactions_from
+from ledgerline.schemas import BILL_REQUESTS
 from ledgerline.sources.feeds import read_feed
 from ledgerline.sources.tables import ensure_checkpoint_dir, is_warehouse
 
@@ -149,3 +150,31 @@ def branch_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
     return ops.branch_customer_reach(
         transactions_from(spark, folder), branches_from(spark, folder), customers_from(spark, folder)
     )
+
+
+def bill_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Card bills changed by late or corrected transactions after they were issued."""
+    return ops.bill_restatements(read_feed(spark, folder, "card_txn_feed"))
+
+
+def card_monthly_bill_by_number(spark: SparkSession, folder: str, card_no=None, year=None, month=None) -> DataFrame:
+    """The lines and total of every requested card bill. With a `card_no`, year and month
+    only that bill, as request 1."""
+    if card_no is None:
+        requests = read_feed(spark, folder, "bill_requests")
+    else:
+        requests = spark.createDataFrame([(1, str(card_no), int(year), int(month))], BILL_REQUESTS)
+    ensure_checkpoint_dir(spark)
+    # Read twice, for the totals and for the lines; written down, the feed is deduplicated once.
+    lines = ops.requested_lines(transactions_from(spark, folder), requests).checkpoint()
+    return ops.card_monthly_bills(lines, requests)
+
+
+def bill_requests_without_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested card bills that have no transactions."""
+    return ops.bill_requests_without_lines(transactions_from(spark, folder), read_feed(spark, folder, "bill_requests"))
+
+
+def card_use_in_several_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards used on one day in two states or more."""
+    return ops.card_use_in_several_states(transactions_from(spark, folder), branches_from(spark, folder))

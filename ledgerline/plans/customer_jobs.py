@@ -71,3 +71,22 @@ def customer_spend_profile(spark: SparkSession, folder: str) -> DataFrame:
 def card_customer_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions made with a card other than the customer's card on file."""
     return ops.card_customer_mismatch(transactions_from(spark, folder), customers_from(spark, folder))
+
+
+def check_customer_account(
+    spark: SparkSession, folder: str, first: str | None = None, middle: str | None = None, last: str | None = None,
+    ssn_last4: str | None = None,
+) -> DataFrame:
+    """The account of one person found by name, with the last four SSN digits to part
+    namesakes. Without a name, the customer with the smallest SSN that has namesakes is
+    checked or, where nobody has, the smallest SSN with a full name."""
+    customers = customers_from(spark, folder)
+    if first is middle is last is None:
+        ssn = ops.namesake_groups(customers).agg(F.min("SSN")).first()[0]
+        named = customers.dropna(subset=list(ops.NAME_PARTS)).where(F.lit(True) if ssn is None else F.col("SSN") == ssn)
+        person = named.orderBy("SSN").select(*ops.NAME_PARTS, "SSN").first()
+        if person:
+            first, middle, last, ssn_last4 = *person[:3], f"{person['SSN'] % 10000:04d}"
+    if isinstance(ssn_last4, int):
+        ssn_last4 = f"{ssn_last4:04d}"
+    return ops.check_customer_account(customers, first, middle, last, ssn_last4)

@@ -5,12 +5,15 @@ Tables are published as new versions under a warehouse root (see
 checkpoint folder. Each job returns what it wrote, read back from storage.
 """
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import customers, quality
+from ledgerline.operators import customers, quality, reports, transactions
 from ledgerline.plans.landing import branches_from, customers_from, loans_from, transactions_from
-from ledgerline.schemas import BRANCHES, CHECKED_TRANSACTION, CUSTOMERS, LOANS, TRANSACTIONS
+from ledgerline.schemas import BRANCHES, CHECKED_TRANSACTION, CUSTOMER_HISTORY, CUSTOMERS, LOANS, SHARED_TRANSACTIONS, TRANSACTIONS
 from ledgerline.sources.feeds import read_feed
 from ledgerline.sources.http import FETCH_SCHEMA, fetch_pages
 from ledgerline.sources.jdbc import read_jdbc, write_jdbc
@@ -23,6 +26,7 @@ CURATED = {
     "customers": (CUSTOMERS, []),
     "loans": (LOANS, []),
     "transactions_checked": (CHECKED_TRANSACTION, ["quarantined"]),
+    "transactions_shared": (SHARED_TRANSACTIONS, ["YEAR_MONTH"]),
 }
 
 # An embedded, in-memory database visible only inside the Spark driver's JVM; used when
@@ -112,6 +116,39 @@ def apply_customer_changes(spark: SparkSession, folder: str, warehouse: str | No
     return _read_back(spark, root, run_id, "customers", CUSTOMERS)
 
 
+def customer_history(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Publish every version of every customer, as the accepted edits made them."""
+    checked = customers.validate_customer_changes(
+        read_feed(spark, folder, "card_customer_feed"), read_feed(spark, folder, "customer_edits")
+    )
+    versions = customers.customer_history(customers_from(spark, folder), checked)
+    root, run_id = _publish(spark, {"customer_history": versions}, warehouse)
+    return _read_back(spark, root, run_id, "customer_history", CUSTOMER_HISTORY)
+
+
+def pseudonymised_transactions(spark: SparkSession, folder: str, warehouse: str | None = None, key: str | None = None) -> DataFrame:
+    """Publish all transactions with references in place of SSNs and card numbers. The
+    secret key comes from `key` or the environment variable PSEUDONYM_KEY; a run without
+    one makes a new random key, so that its references match no other run's."""
+    given = key or os.environ.get("PSEUDONYM_KEY")
+    secret = given.encode() if given else secrets.token_bytes(32)
+    shared = transactions.pseudonymised_transactions(transactions_from(spark, folder), secret)
+    root, run_id = _publish(spark, {"transactions_shared": shared}, warehouse)
+    return _read_back(spark, root, run_id, "transactions_shared", SHARED_TRANSACTIONS)
+
+
+def refresh_chart_data(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Publish transactions, customers and loans once, then compute the bars and slices of
+    all seven standard charts from the published tables."""
+    tables = {
+        "transactions": transactions_from(spark, folder),
+        "customers": customers_from(spark, folder),
+        "loans": loans_from(spark, folder),
+    }
+    root, run_id = _publish(spark, tables, warehouse)
+    return reports.chart_data(*[_read_back(spark, root, run_id, name, CURATED[name][0]) for name in tables])
+
+
 def fetch_loan_pages(
     spark: SparkSession, folder: str, warehouse: str | None = None, transport=None, partitions: int | None = None
 ) -> DataFrame:

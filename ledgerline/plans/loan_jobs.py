@@ -40,3 +40,8 @@ def loan_record_quality(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_loan_records(spark: SparkSession, folder: str) -> DataFrame:
     """Applications landed more than once."""
     return ops.duplicate_loan_records(loans_from(spark, folder))
+
+
+def approval_rate_by_segment_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """Approval percentage for every pair of applicant attributes and their values."""
+    return ops.approval_rate_by_segment_pair(loans_from(spark, folder))

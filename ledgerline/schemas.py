@@ -90,6 +90,13 @@ NAME_LOOKUPS = _struct(
     ("SSN_LAST4", StringType()),
 )
 
+BILL_REQUESTS = _struct(
+    ("REQUEST_ID", LongType()),
+    ("CREDIT_CARD_NO", StringType()),
+    ("BILL_YEAR", IntegerType()),
+    ("BILL_MONTH", IntegerType()),
+)
+
 # Every raw feed by its table name.
 FEEDS = {
     "branch_feed": BRANCH_FEED,
@@ -98,6 +105,7 @@ FEEDS = {
     "loan_feed_pages": LOAN_FEED_PAGES,
     "customer_edits": CUSTOMER_EDITS,
     "name_lookups": NAME_LOOKUPS,
+    "bill_requests": BILL_REQUESTS,
 }
 
 # Curated tables, in their published column order.
@@ -168,3 +176,27 @@ CHECKED_TRANSACTION = StructType(
     TRANSACTION_FEED.fields
     + [StructField("reasons", ArrayType(StringType()), True), StructField("quarantined", BooleanType(), True)]
 )
+
+# Every version of every customer: the edits that began and ended it, then the customer.
+CUSTOMER_HISTORY = StructType(
+    _struct(
+        ("customer_ssn", IntegerType()),
+        ("version", IntegerType()),
+        ("from_seq", LongType()),
+        ("to_seq", LongType()),
+    ).fields
+    + CUSTOMERS.fields
+)
+
+# Transactions with references in place of SSNs and card numbers.
+SHARED_TRANSACTIONS = _struct(
+    ("TRANSACTION_ID", LongType()),
+    ("customer_ref", StringType()),
+    ("card_ref", StringType()),
+    ("BRANCH_CODE", IntegerType()),
+    ("TRANSACTION_TYPE", StringType()),
+    ("TRANSACTION_VALUE", DoubleType()),
+    ("TIMEID", StringType()),
+    ("TRANSACTION_DATE", DateType()),
+    ("YEAR_MONTH", IntegerType()),
+)

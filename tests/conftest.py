@@ -19,6 +19,7 @@ FEED_NAMES = (
     "loan_feed_pages",
     "customer_edits",
     "name_lookups",
+    "bill_requests",
 )
 
 
