@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 BUCKETS = 4096
 CHARACTERS = (2, 3)
 AMBIGUOUS_BELOW = 0.6
+SHARES = 64
 
 
 def codewords(n: int, seed: int = 1) -> np.ndarray:
@@ -56,12 +57,17 @@ class LanguageModel:
         return share / share.sum(axis=1, keepdims=True)
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 800) -> LanguageModel:
+def fit_languages(labelled: DataFrame, per_language: int = 800, most: int = 8000) -> LanguageModel:
     """labelled: columns doc_id, text and lang. Learns from at most `per_language` rows of
-    each language, chosen by a hash of doc_id; rows without a text or a lang are skipped."""
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    each language and `most` in all, of every language alike, chosen by a hash of doc_id;
+    rows without a text or a lang are skipped."""
     keys = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
-    chosen = keys.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= per_language)
+    # A first choice within shares of each language keeps a common one from filling a task.
+    chosen = keys.withColumn("share", F.pmod(F.hash("doc_id"), F.lit(SHARES)))
+    for group in (("lang", "share"), ("lang",)):
+        by_hash = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= per_language)
+    chosen = chosen.orderBy("rank", F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id", "lang")
     sample = labelled.select("doc_id", "text").join(chosen, "doc_id").select("text", F.col("lang").alias("target"))
     x, lang = collected_features(sample, BUCKETS, (), CHARACTERS)
     languages = sorted(set(lang.tolist()))
