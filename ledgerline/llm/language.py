@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 BUCKETS = 4096
 CHARACTERS = (2, 3)
 AMBIGUOUS_BELOW = 0.6
-SHARES = 64
+SHARES = 16
 
 
 def codewords(n: int, seed: int = 1) -> np.ndarray:
@@ -68,7 +68,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 800, most: int = 8000
         by_hash = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
         chosen = chosen.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= per_language)
     chosen = chosen.orderBy("rank", F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id", "lang")
-    sample = labelled.select("doc_id", "text").join(chosen, "doc_id").select("text", F.col("lang").alias("target"))
+    sample = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("lang").alias("target"))
     x, lang = collected_features(sample, BUCKETS, (), CHARACTERS)
     languages = sorted(set(lang.tolist()))
     codes = codewords(len(languages))
