@@ -22,9 +22,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose language cannot be told: those without a letter."""
+    """Drops texts without a letter and those that fit none of the learned languages. Where
+    no language could be learned, all texts with a letter stay."""
     model = language.fit_languages(docs.where(~jobs.held_out()))
-    return _without(docs, language.identified(docs, model).where(F.col("lang_pred") == language.UNDETERMINED))
+    judged = language.identified(docs, model, [x for x in docs.columns if x != "doc_id"])
+    foreign = F.coalesce(F.col("loss") >= language.FOREIGN_FROM, F.lit(False))
+    return judged.where(F.col("text").rlike(r"\p{L}") & ~foreign).select(docs.columns)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ predictions, where a bit counts by how well its classifier separates the languag
 wrong bit or two is outvoted; two languages that lose almost the same are flagged.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.llm.ngrams import ROWS, Linear, collected_features, features, fit_linear
 from ledgerline.llm.words import Texts, portions
@@ -22,6 +23,9 @@ UNDETERMINED = "und"
 BUCKETS = 4096
 CHARACTERS = (2, 3)
 AMBIGUOUS_BELOW = 0.6
+#: From this loss on, a text is in none of the learned languages. Texts in a learned one stay
+#: below 0.41, even those of a word or two; other languages and random letters lose 0.46 or more.
+FOREIGN_FROM = 0.45
 SHARES = 16
 
 
@@ -48,13 +52,15 @@ class LanguageModel:
     bits: Linear
     trust: np.ndarray
 
-    def shares(self, x: np.ndarray) -> np.ndarray:
-        """For each text a share for each language; they add up to one."""
+    def decoded(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each text a share for each language, which add up to one, and the least loss
+        of a language for each bit: 0 where all bits fit, 0.69 where they are guesses."""
         signs = 2.0 * self.codes - 1
         margins = self.bits.margins(x)
         loss = np.stack([np.logaddexp(0, -margins * s) @ self.trust for s in signs], axis=1)
-        share = np.exp(loss.min(axis=1, keepdims=True) - loss)
-        return share / share.sum(axis=1, keepdims=True)
+        least = loss.min(axis=1, keepdims=True)
+        share = np.exp(least - loss)
+        return share / share.sum(axis=1, keepdims=True), least[:, 0] / max(self.trust.sum(), 1e-12)
 
 
 def fit_languages(labelled: DataFrame, per_language: int = 800, most: int = 8000) -> LanguageModel:
@@ -80,12 +86,14 @@ def fit_languages(labelled: DataFrame, per_language: int = 800, most: int = 8000
     return LanguageModel(languages, codes, bits, np.maximum(2 * right - 1, 0.01))
 
 
-def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per document: doc_id, lang_pred, score (the share of that language, 0 to 1)
-    and ambiguous (no language has a clear lead).
+def identified(docs: DataFrame, model: LanguageModel, others: Sequence[str] = ()) -> DataFrame:
+    """One row per document: doc_id, lang_pred, score (the share of that language, 0 to 1),
+    ambiguous (no language has a clear lead), loss (how badly the text fits even that
+    language, see `LanguageModel.decoded`) and the columns named in `others`.
 
     Needs the columns doc_id and text. A null text, one without a letter, and every text
-    when no language was learned get `und` and score 0. Repeated rows come back repeated.
+    when no language was learned get `und`, score 0 and no loss. Repeated rows come back
+    repeated.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -94,14 +102,15 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for part in portions(batches, most_rows=ROWS):
             known = pc.fill_null(pc.match_substring_regex(part["text"], r"\pL"), False).to_numpy(zero_copy_only=False) & bool(model.languages)
-            best, score = np.full(len(known), -1), np.zeros(len(known))
+            best, score, loss = np.full(len(known), -1), np.zeros(len(known)), np.zeros(len(known))
             if known.any():
-                share = model.shares(features(Texts.of(part["text"]), BUCKETS, (), CHARACTERS))
+                share, loss = model.decoded(features(Texts.of(part["text"]), BUCKETS, (), CHARACTERS))
                 best, score = np.where(known, share.argmax(axis=1), -1), np.where(known, share.max(axis=1), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array(names[best], pa.string()), pa.array(score), pa.array(known & (score < AMBIGUOUS_BELOW))],
-                ["doc_id", "lang_pred", "score", "ambiguous"],
+                [part["doc_id"], pa.array(names[best], pa.string()), pa.array(score), pa.array(known & (score < AMBIGUOUS_BELOW)), pa.array(loss, mask=~known), *[part[x] for x in others]],
+                ["doc_id", "lang_pred", "score", "ambiguous", "loss", *others],
             )
 
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return source.mapInArrow(each, "doc_id long, lang_pred string, score double, ambiguous boolean")
+    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *[x for x in others if x != "text"])
+    made = StructType.fromDDL("doc_id long, lang_pred string, score double, ambiguous boolean, loss double")
+    return source.mapInArrow(each, StructType([*made, *[source.schema[x] for x in others]]))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import importance, jobs, language, near_duplicates, packing, pieces, quality, repeated_passages, sharding, toxicity, vector_links
@@ -264,3 +265,21 @@ def test_pipeline_over_odd_tables(spark):
     packed = corpus_pipeline.run(spark, folder)
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     assert 0.5 * docs.count() < len(ids) < docs.count()
+
+
+def test_language_stage_drops_other_languages_only(spark, folder):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    finnish = "Nopea ruskea kettu hyppää laiskan koiran yli, ja kaikki katsovat sitä hämmästyneinä tänä hiljaisena iltana."
+    more = spark.createDataFrame([(-1, finnish), (-2, "12 + 30 = 42")], "doc_id long, text string")
+    kept = {r.doc_id for r in corpus_pipeline.in_a_language(spark, docs.unionByName(more, allowMissingColumns=True), folder).select("doc_id").collect()}
+    clean = {r.doc_id for r in docs.where(jobs.held_out() & (F.col("n_chars") > 100)).select("doc_id").collect()}
+    assert not kept & {-1, -2} and len(clean - kept) <= 0.002 * len(clean)
+
+
+def test_language_stage_without_languages_keeps_texts_with_letters(spark, docs, texts):
+    import corpus_pipeline
+
+    kept = corpus_pipeline.in_a_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r.doc_id for r in kept.select("doc_id").collect()} == {k for k, v in texts.items() if re.search("[A-Za-z]", v or "")}
