@@ -6,7 +6,9 @@ passages out, and pack the tokens of what is left. A stage takes (spark, docs, f
 tables) and returns a DataFrame. `run` writes each stage's result to the shared folder and
 reads it again, so a lost executor never costs more than one stage.
 
-Rows without a doc_id pass the first three stages; the fourth leaves their text alone.
+The first stage gives every row a number of its own, `row_key`, and writes it with the row.
+Later stages tell rows apart by it, so rows without a doc_id, or with one that others have
+too, are judged like all others. "Earlier" and "first" mean the smaller row_key.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,41 +18,51 @@ from ledgerline.llm import jobs, language, near_duplicates, packing, quality, re
 from ledgerline.sources.tables import new_run_id, shared_root
 
 
+KEY = "row_key"
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """Keys and texts, for operators that name a row by its doc_id."""
+    return docs.select(F.col(KEY).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Only the rejected ids are moved; documents stay where they are while these are few."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drops the rows whose keys `rejected` has as doc_id. Only these keys are moved;
+    documents stay where they are while these are few."""
+    return docs.join(rejected.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").select(docs.columns)
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops texts without a letter and those that fit none of the learned languages. Where
-    no language could be learned, all texts with a letter stay."""
+    no language could be learned, all texts with a letter stay. Adds the row_key."""
     model = language.fit_languages(docs.where(~jobs.held_out()))
     judged = language.identified(docs, model, [x for x in docs.columns if x != "doc_id"])
     foreign = F.coalesce(F.col("loss") >= language.FOREIGN_FROM, F.lit(False))
-    return judged.where(F.col("text").rlike(r"\p{L}") & ~foreign).select(docs.columns)
+    return judged.where(F.col("text").rlike(r"\p{L}") & ~foreign).select(*docs.columns, F.monotonically_increasing_id().alias(KEY))
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _without(docs, quality.judged(docs, model).where(~F.col("kept")))
+    return _without(docs, quality.judged(_by_key(docs), model).where(~F.col("kept")))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of every group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs, shingle=4, most_bits=4)
+    """Keeps the first row of every group of near duplicates."""
+    groups = near_duplicates.near_duplicate_groups(_by_key(docs), shingle=4, most_bits=4)
     return _without(docs, groups.where("doc_id <> component_id"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes out passages of 13 words or more that an earlier document has."""
-    cleaned = repeated_passages.without_repeated_passages(docs, size=13)
+    keyed = docs.withColumnRenamed("doc_id", "given_id").withColumnRenamed(KEY, "doc_id")
+    cleaned = repeated_passages.without_repeated_passages(keyed, size=13).withColumnRenamed("doc_id", KEY).withColumnRenamed("given_id", "doc_id")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every piece of every document with its token ids and its place in a sequence."""
-    pieces = packing.token_pieces(docs, jobs.tokenizer_file("word_bpe_49k.json").decode(), jobs.END_ID, jobs.SEQUENCE_TOKENS)
+    """Every piece of every document with its row_key, token ids and place in a sequence."""
+    pieces = packing.token_pieces(docs, jobs.tokenizer_file("word_bpe_49k.json").decode(), jobs.END_ID, jobs.SEQUENCE_TOKENS, [KEY])
     return packing.packed(pieces, packing.expected_pieces(docs, jobs.SEQUENCE_TOKENS), jobs.SEQUENCE_TOKENS)
 
 

@@ -8,13 +8,14 @@ have room to spare.
 """
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.llm.token_table import TokenTable
 from ledgerline.llm.words import portions, strings
@@ -66,9 +67,10 @@ def _encoder(model: str) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
-def token_pieces(docs: DataFrame, model: str, end_id: int, most: int = 4096) -> DataFrame:
+def token_pieces(docs: DataFrame, model: str, end_id: int, most: int = 4096, others: Sequence[str] = ()) -> DataFrame:
     """The tokens of every document, cut into pieces of at most `most`: doc_id, start (the
-    tokens before the piece), length, ids (little-endian unsigned 32-bit) and doc_tokens.
+    tokens before the piece), length, ids (little-endian unsigned 32-bit), doc_tokens and the
+    document's columns named in `others`.
 
     model: a tokenizer file's text, for a tokenizer whose tokens never cross white space.
     Every document ends in `end_id`, which is all that null, empty and blank texts have.
@@ -89,12 +91,13 @@ def token_pieces(docs: DataFrame, model: str, end_id: int, most: int = 4096) ->
             start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * most
             edges = np.append((np.cumsum(tokens) - tokens)[doc] + start, len(out))
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array(doc)), pa.array(start), pa.array(np.diff(edges)), strings(out.view(np.uint8), edges * 4, pa.large_binary()).cast(pa.binary()), pa.array(tokens[doc])],
-                ["doc_id", "start", "length", "ids", "doc_tokens"],
+                [part["doc_id"].take(pa.array(doc)), pa.array(start), pa.array(np.diff(edges)), strings(out.view(np.uint8), edges * 4, pa.large_binary()).cast(pa.binary()), pa.array(tokens[doc]), *[part[x].take(pa.array(doc)) for x in others]],
+                ["doc_id", "start", "length", "ids", "doc_tokens", *others],
             )
 
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return source.mapInArrow(each, "doc_id long, start long, length long, ids binary, doc_tokens long")
+    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
+    made = StructType.fromDDL("doc_id long, start long, length long, ids binary, doc_tokens long")
+    return source.mapInArrow(each, StructType([*made, *[source.schema[x] for x in others]]))
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

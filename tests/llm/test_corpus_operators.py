@@ -283,3 +283,19 @@ def test_language_stage_without_languages_keeps_texts_with_letters(spark, docs,
 
     kept = corpus_pipeline.in_a_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
     assert {r.doc_id for r in kept.select("doc_id").collect()} == {k for k, v in texts.items() if re.search("[A-Za-z]", v or "")}
+
+
+def test_pipeline_judges_rows_without_or_with_repeated_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = np.random.default_rng(8)
+    one, two, three, four = (prose(rng, 200) for _ in range(4))
+    rows = [(None, one), (None, one), (None, two), (None, "too short"), (None, ""), (7, three), (7, three), (7, four)]
+    docs = spark.createDataFrame([(k, v, None, None, len(v)) for k, v in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    tokenizer = Tokenizer.from_str(jobs.tokenizer_file("word_bpe_49k.json").decode())
+    got = sorted((r.doc_id or 0, tokenizer.decode(np.frombuffer(r.ids, "<u4")[:-1].tolist())) for r in packed)
+    expected = [(k, tokenizer.decode(tokenizer.encode(v, add_special_tokens=False).ids)) for k, v in ((0, one), (0, two), (7, three), (7, four))]
+    assert got == sorted(expected) and len({r.row_key for r in packed}) == 4
