@@ -126,6 +126,10 @@ def packed(pieces: DataFrame, expected: int, capacity: int = 4096) -> DataFrame:
     on; it replaces columns of its own names. expected: about how many pieces there are,
     from which the number of groups follows. Repeated rows are packed as often as they
     come; an empty table gives an empty one.
+
+    Rows are dealt by their place in the input, so that no doc_id, repeated or missing, can
+    fill a group. A task that runs again must find its rows in the same order: give pieces
+    cut from stored documents, or stored themselves, not the result of an exchange.
     """
     pieces = pieces.drop("sequence_id", "offset")
     groups = int(expected) // GROUP_PIECES + 1
@@ -135,7 +139,7 @@ def packed(pieces: DataFrame, expected: int, capacity: int = 4096) -> DataFrame:
         bins, offsets = first_fit_decreasing(table["length"].to_numpy(), capacity)
         return table.append_column("sequence_id", pa.array((key[0].as_py() << 32) + bins)).append_column("offset", pa.array(offsets))
 
-    dealt = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("long")
+    dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).cast("long")
     return pieces.groupBy(dealt).applyInArrow(pack, schema)
 
 

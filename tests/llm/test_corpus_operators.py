@@ -141,8 +141,9 @@ def test_packing_is_a_round_trip(docs, texts):
     assert len(by_sequence) == len(room)
 
 
-def test_packing_groups_are_even(spark):
-    made = spark.range(60000).selectExpr("id AS doc_id", "0L AS start", "100L AS length")
+@pytest.mark.parametrize("doc_id", ["id", "CAST(NULL AS LONG)", "7L"])
+def test_packing_groups_are_even(spark, doc_id):
+    made = spark.range(60000).selectExpr(f"{doc_id} AS doc_id", "0L AS start", "100L AS length")
     sizes = Counter(r.sequence_id >> 32 for r in packing.packed(made, 60000.0).collect())
     assert len(sizes) == 8 and max(sizes.values()) < 8000
 
