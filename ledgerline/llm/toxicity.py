@@ -1,11 +1,15 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors over terms that tell toxic
-examples from others: words, and the beginnings of words, since insults are inflected and
-compounded. The examples lie in an inverted index cut into blocks. A block's largest weight
-of each term bounds the cosine of all its examples, so a text only meets the blocks that can
-still hold one of its nearest. Their votes, weighted by closeness, are calibrated on the
-examples themselves, each without its own vote.
+Texts are compared by the exact cosine of their TF-IDF vectors over all words and the
+beginnings of words, since insults are inflected and compounded. Document frequencies are
+counted over all documents. Each term also weighs by how far its use in toxic examples
+differs from that in others, so a term that no example has weighs nothing.
+
+The examples lie in an inverted index: a posting list for every term. The short lists are
+added up first. The long ones, of terms that many examples share, are cut into blocks with
+their largest weights, and are only read in blocks that can still hold one of the nearest.
+The votes of the nearest, weighted by closeness, are calibrated on the examples themselves,
+each without its own vote.
 """
 
 from collections.abc import Iterator
@@ -17,13 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.ngrams import ROWS, logistic
+from ledgerline.llm.ngrams import logistic
 from ledgerline.llm.words import Texts, mixed, portions
 
-MOST_TERMS = 384
-LEAST_EXAMPLES = 4
 BEGINNINGS = range(3, 11)
-BLOCK = 64
+ROWS = 256
+BLOCK = 128
+LONG_SHARE = 1 / 16
 NEAREST = 15
 IS_LETTER = np.array([chr(b).isalpha() and b < 128 or b >= 128 for b in range(256)])
 
@@ -43,63 +47,124 @@ def _lowered(column: pa.Array) -> Texts:
     return Texts.of(pc.utf8_lower(column))
 
 
+@dataclass
+class Vectors:
+    """Sparse rows: the row, term and weight of every entry, in order of the rows."""
+
+    size: int
+    rows: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+
 @dataclass
 class Terms:
-    """Selected terms in order of their hash, with their inverse document frequencies."""
+    """All terms of the examples in order of their hash, and what each weighs."""
 
     hashes: np.ndarray
-    idf: np.ndarray
+    weights: np.ndarray
 
     def __post_init__(self):
-        self.likely = np.zeros(1 << 16, dtype=bool)
-        self.likely[self.hashes >> np.uint64(48)] = True
-
-    def vectors(self, texts: Texts) -> np.ndarray:
-        """TF-IDF rows of length one, or of zeros for a text without any of the terms."""
-        total = np.zeros(len(texts) * len(self.hashes))
+        self.first = np.searchsorted(self.hashes, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44))
+        self.ended = np.append(self.hashes, np.uint64(2**64 - 1))
+
+    def __reduce__(self):
+        return Terms, (self.hashes, self.weights)
+
+    def _places(self, term: np.ndarray) -> np.ndarray:
+        """Where each term is or would be; hashes are even, so it is near the first one that
+        begins with the same bits."""
+        place = self.first[term >> np.uint64(44)]
+        behind = np.flatnonzero(self.ended[place] < term)
+        while len(behind):
+            place[behind] += 1
+            behind = behind[self.ended[place[behind]] < term[behind]]
+        return place
+
+    def counts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, term and number of occurrences, in order of text and term."""
+        keys = [np.zeros(0, np.int64)]
         for owner, term in _terms(texts):
-            some = np.flatnonzero(self.likely[term >> np.uint64(48)])
-            place = np.minimum(np.searchsorted(self.hashes, term[some]), len(self.hashes) - 1)
-            hit = self.hashes[place] == term[some]
-            total += np.bincount(owner[some][hit] * len(self.hashes) + place[hit], minlength=len(total))
-        x = np.log1p(total.reshape(len(texts), -1)) * self.idf
-        return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
-
+            place = self._places(term)
+            hit = (self.ended[place] == term) & (place < len(self.hashes))
+            keys.append(owner[hit] * len(self.hashes) + place[hit])
+        keys, n = np.unique(np.concatenate(keys), return_counts=True)
+        return *np.divmod(keys, len(self.hashes)), n
 
-@dataclass
-class Examples:
-    """Labelled vectors in blocks, with each block's largest weight of every term."""
-
-    ids: np.ndarray
-    toxic: np.ndarray
-    vectors: np.ndarray
+    def vectors(self, size: int, rows: np.ndarray, terms: np.ndarray, n: np.ndarray) -> Vectors:
+        """TF-IDF rows of length one; a text without a term that weighs has no entries."""
+        x = np.log1p(n, dtype=np.float32) * self.weights[terms]
+        length = np.sqrt(np.bincount(rows, x * x, minlength=size))
+        some = x > 0
+        return Vectors(size, rows[some], terms[some], x[some] / length.astype(np.float32)[rows[some]])
 
-    def __post_init__(self):
-        order = np.lexsort((self.vectors.max(axis=1), self.vectors.argmax(axis=1))) if self.vectors.size else np.arange(len(self.ids))
-        self.ids, self.toxic, self.vectors = self.ids[order], self.toxic[order], self.vectors[order]
-        self.starts = np.arange(0, len(order), BLOCK)
-        self.largest = np.maximum.reduceat(self.vectors, self.starts) if len(order) else self.vectors
 
-    def nearest(self, x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+class Examples:
+    """Labelled vectors as posting lists."""
+
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, vectors: Vectors, n_terms: int):
+        self.ids, self.toxic = ids, toxic
+        # Examples with the same heaviest term lie together, which keeps other blocks' maxima low.
+        heaviest, largest = np.zeros(len(ids), np.int64), np.zeros(len(ids), vectors.weights.dtype)
+        some, first = np.unique(vectors.rows, return_index=True)
+        largest[some] = np.maximum.reduceat(vectors.weights, first) if len(first) else 0
+        top = vectors.weights == largest[vectors.rows]
+        heaviest[vectors.rows[top]] = vectors.terms[top]
+        self.order = np.argsort(heaviest, kind="stable")
+        place = np.argsort(self.order).astype(np.int32)[vectors.rows]
+        lengths = np.bincount(vectors.terms, minlength=n_terms)
+        is_long = lengths > LONG_SHARE * len(ids)
+        self.slots = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
+        self.long = np.zeros((int(is_long.sum()), len(ids)), np.float32)
+        far = is_long[vectors.terms]
+        self.long[self.slots[vectors.terms[far]], place[far]] = vectors.weights[far]
+        self.starts = np.arange(0, len(ids), BLOCK)
+        self.largest = np.maximum.reduceat(self.long, self.starts, axis=1) if len(ids) else self.long
+        self.lists = np.concatenate([[0], np.cumsum(np.where(is_long, 0, lengths))])
+        by_term = np.flatnonzero(~far)[np.argsort(vectors.terms[~far], kind="stable")]
+        self.places, self.weights = place[by_term].astype(np.min_scalar_type(len(ids))), vectors.weights[by_term]
+
+    def __getstate__(self) -> dict:
+        """Tasks get the long lists without their zeros, which are most of the model's size."""
+        at = np.flatnonzero(self.long)
+        return self.__dict__ | {"long": (self.long.shape, at.astype(np.min_scalar_type(self.long.size)), self.long.ravel()[at])}
+
+    def __setstate__(self, state: dict):
+        shape, at, weights = state["long"]
+        self.__dict__ = state | {"long": np.zeros(shape, np.float32)}
+        self.long.ravel()[at] = weights
+
+    def _short(self, x: Vectors) -> np.ndarray:
+        """Every row's products with all examples over the short lists."""
+        out = np.zeros((x.size, len(self.ids)), np.float32)
+        begin, length = self.lists[x.terms], self.lists[x.terms + 1] - self.lists[x.terms]
+        edges = np.searchsorted(x.rows, np.arange(x.size + 1))
+        for row, (a, b) in enumerate(zip(edges, edges[1:])):
+            n = length[a:b]
+            upto = np.cumsum(n)
+            posting = np.repeat(begin[a:b] - upto + n, n)
+            posting += np.arange(len(posting))
+            out[row] = np.bincount(self.places[posting], np.repeat(x.weights[a:b], n) * self.weights[posting], minlength=len(self.ids))
+        return out
+
+    def nearest(self, x: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each row of x the k examples of largest cosine and these cosines; -1 and 0
         where fewer examples share a term."""
-        found, cosine = np.full((len(x), k), -1), np.zeros((len(x), k))
-        bound = x @ self.largest.T
-        by_bound = np.argsort(-bound, axis=1)
-        rows = np.arange(len(x))
-        for turn in range(len(self.starts)):
-            block = by_bound[rows, turn]
-            more = bound[rows, block] > cosine[rows, -1]
-            rows, block = rows[more], block[more]
-            for b in np.unique(block):
-                own = rows[block == b]
-                inside = np.arange(self.starts[b], min(self.starts[b] + BLOCK, len(self.ids)))
-                values = np.concatenate([cosine[own], x[own] @ self.vectors[inside].T], axis=1)
-                places = np.concatenate([found[own], np.broadcast_to(inside, (len(own), len(inside)))], axis=1)
-                top = np.argsort(-values, axis=1, kind="stable")[:, :k]
-                cosine[own], found[own] = np.take_along_axis(values, top, 1), np.take_along_axis(places, top, 1)
-        found[cosine <= 0] = -1
-        return found, cosine
+        cosine, most = self._short(x), min(k, len(self.ids))
+        wide = np.zeros((x.size, len(self.long)), np.float32)
+        far = self.slots[x.terms] >= 0
+        wide[x.rows[far], self.slots[x.terms[far]]] = x.weights[far]
+        sure = np.partition(cosine, -most, axis=1)[:, -most]
+        bound = np.maximum.reduceat(cosine, self.starts, axis=1) + wide @ self.largest
+        for b, start in enumerate(self.starts):
+            own = np.flatnonzero(bound[:, b] >= sure - 1e-5)
+            cosine[own, start : start + BLOCK] += wide[own] @ self.long[:, start : start + BLOCK]
+        top = np.argpartition(cosine, -most, axis=1)[:, -most:]
+        top = np.take_along_axis(top, np.argsort(-np.take_along_axis(cosine, top, 1), axis=1, kind="stable"), 1)
+        found, best = np.full((x.size, k), -1), np.zeros((x.size, k))
+        best[:, :most] = np.take_along_axis(cosine, top, 1)
+        found[:, :most] = np.where(best[:, :most] > 0, self.order[top], -1)
+        return found, best
 
 
 @dataclass
@@ -107,7 +172,7 @@ class ToxicityModel:
     """base: the share of toxic ones among the examples without any of the terms."""
 
     terms: Terms
-    examples: Examples
+    examples: Examples | None
     base: float
     scale: float = 1.0
     shift: float = 0.0
@@ -115,69 +180,92 @@ class ToxicityModel:
     def votes(self, found: np.ndarray, cosine: np.ndarray) -> np.ndarray:
         """Log odds of the nearest examples' votes, each weighted by its closeness."""
         weight = np.where(found >= 0, 1 / (1.05 - np.minimum(cosine, 1)), 0)
-        toxic = (weight * (self.examples.toxic[found] if len(self.examples.toxic) else 0)).sum(axis=1)
+        toxic = (weight * self.examples.toxic[found]).sum(axis=1)
         return np.log((toxic + self.base) / (weight.sum(axis=1) - toxic + 1 - self.base))
 
     def scores(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         score, found = np.full(len(texts), self.base), np.full((len(texts), NEAREST), -1)
-        if len(self.examples.ids):
-            x = self.terms.vectors(texts)
-            some = np.flatnonzero(x.any(axis=1))
-            found[some], cosine = self.examples.nearest(x[some], NEAREST)
-            score[some] = logistic(self.scale * self.votes(found[some], cosine) + self.shift)
+        if self.examples:
+            x = self.terms.vectors(len(texts), *self.terms.counts(texts))
+            found, cosine = self.examples.nearest(x, NEAREST)
+            some = np.unique(x.rows)
+            score[some] = logistic(self.scale * self.votes(found[some], cosine[some]) + self.shift)
         return score, found
 
 
-def _selected(sample: DataFrame, toxic: int, clean: int) -> Terms:
-    """The terms whose presence says most for a toxic label, by the likelihood ratio."""
+def _counted(sample: DataFrame) -> pa.Table:
+    """doc_id and toxic of every example, with its terms' hashes and their numbers packed."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in portions(batches):
-            is_toxic = part["toxic"].to_numpy()
-            for owner, term in _terms(_lowered(part["text"])):
-                pairs = np.unique(np.stack([term, owner.astype(np.uint64)], axis=1), axis=0)
-                term, first, n = np.unique(pairs[:, 0], return_index=True, return_counts=True)
-                bad = np.add.reduceat(is_toxic[pairs[:, 1].astype(np.int64)], first) if len(first) else first
-                yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(n), pa.array(bad.astype(np.int64))], ["term", "n", "bad"])
-
-    a, b = F.col("bad") / toxic, (F.col("n") - F.col("bad")) / clean
-    overall = F.col("n") / (toxic + clean)
-    gain = F.col("bad") * F.log(a / overall) + F.when(b > 0, (F.col("n") - F.col("bad")) * F.log(b / overall)).otherwise(0)
-    counted = sample.select("text", "toxic").mapInArrow(each, "term long, n long, bad long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    best = counted.where((F.col("bad") >= LEAST_EXAMPLES) & (a > 8 * b)).orderBy(gain.desc(), "term").limit(MOST_TERMS).toArrow()
-    hashes = best["term"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return Terms(hashes[order], np.log((toxic + clean) / best["n"].to_numpy())[order])
+        for part in portions(batches, most_rows=ROWS):
+            found = list(_terms(_lowered(part["text"])))
+            owner, term = (np.concatenate(x) for x in zip(*found))
+            order = np.lexsort((term, owner))
+            owner, term = owner[order], term[order]
+            first = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (owner[1:] != owner[:-1])])[: len(term)])
+            n = np.diff(np.append(first, len(term))).astype(np.uint32)
+            edges = np.searchsorted(owner[first], np.arange(part.num_rows + 1))
+            packed = [pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in (term[first], n)]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["toxic"], *packed], ["doc_id", "toxic", "terms", "n"])
 
+    return sample.mapInArrow(each, "doc_id long, toxic long, terms binary, n binary").toArrow().sort_by("doc_id")
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000) -> ToxicityModel:
-    """docs: doc_id and text; labels: doc_id and toxic (1 or 0). Learns from at most `most`
-    labelled rows, chosen by a hash of doc_id; rows with a null are skipped."""
-    chosen = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("long")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    sample = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "toxic")
-    counts = dict(sample.groupBy("toxic").count().collect())
-    toxic, clean = counts.get(1, 0), counts.get(0, 0)
-    none = Examples(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, 0)))
-    terms = _selected(sample, toxic, clean) if toxic and clean else Terms(np.zeros(0, np.uint64), np.zeros(0))
-    if not len(terms.hashes):
-        return ToxicityModel(terms, none, (toxic + 0.01) / (toxic + clean + 1))
+
+def _frequencies(docs: DataFrame, terms: Terms) -> np.ndarray:
+    """How many of all documents have each term."""
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(shared.value.hashes), np.int64)
         for part in portions(batches, most_rows=ROWS):
-            x = terms.vectors(_lowered(part["text"])).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["toxic"], pa.array([v.tobytes() if v.any() else None for v in x], pa.binary())], ["doc_id", "toxic", "vector"])
+            total += np.bincount(shared.value.counts(_lowered(part["text"]))[1], minlength=len(total))
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["term", "n"])
 
-    made = sample.mapInArrow(each, "doc_id long, toxic long, vector binary").toArrow()
-    bare = made.filter(made["vector"].is_null())["toxic"].to_numpy()
-    made = made.filter(made["vector"].is_valid()).sort_by("doc_id")
-    vectors = np.frombuffer(b"".join(made["vector"].to_pylist()), np.float32).reshape(-1, len(terms.hashes)).astype(np.float64)
-    model = ToxicityModel(terms, Examples(made["doc_id"].to_numpy(), made["toxic"].to_numpy().astype(float), vectors), (bare.sum() + 0.01) / (len(bare) + 1))
-    return _calibrated(model)
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(each, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    out = np.ones(len(terms.hashes))
+    out[counted["term"].to_numpy()] = counted["n"].to_numpy()
+    return out
 
 
-def _calibrated(model: ToxicityModel) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000) -> ToxicityModel:
+    """docs: doc_id and text; labels: doc_id and toxic (1 or 0). Learns from at most `most`
+    labelled rows, chosen by a hash of doc_id; rows with a null are skipped."""
+    chosen = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("long")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    sample = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "toxic")
+    made = _counted(sample)
+    ids, label = made["doc_id"].to_numpy().copy(), made["toxic"].to_numpy().astype(float)
+    toxic, clean = label.sum(), (1 - label).sum()
+    rows = np.repeat(np.arange(len(label), dtype=np.int32), pc.binary_length(made["terms"]).to_numpy() // 8)
+    n = np.frombuffer(b"".join(made["n"].to_pylist()), np.uint32)
+    each = np.frombuffer(b"".join(made["terms"].to_pylist()), np.uint64)
+    # The driver holds all entries of the examples, so what is no longer needed goes at once.
+    del made
+    hashes = np.unique(each)
+    place = np.searchsorted(hashes, each).astype(np.int32)
+    del each
+    terms = Terms(hashes, np.zeros(len(hashes), np.float32))
+    if not (toxic and clean and len(hashes)):
+        return ToxicityModel(terms, None, (toxic + 0.01) / (toxic + clean + 1))
+    idf = np.log(np.maximum(docs.count() / _frequencies(docs, terms), 1))
+    bad, all_of = np.bincount(place, label[rows]), np.bincount(place)
+    share = all_of / len(label)
+    spread = np.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
+    terms.weights = (idf * np.abs(bad / toxic - (all_of - bad) / clean) / np.maximum(spread, 1e-9)).astype(np.float32)
+    x = terms.vectors(len(label), rows, place, n)
+    del rows, place, n
+    bare = np.delete(label, np.unique(x.rows))
+    model = ToxicityModel(terms, Examples(ids, label, x, len(hashes)), (bare.sum() + 0.01) / (len(bare) + 1))
+    return _calibrated(model, x)
+
+
+def _calibrated(model: ToxicityModel, vectors: Vectors) -> ToxicityModel:
     """Fits scale and shift to the examples' labels, none voting for itself."""
-    found, cosine = model.examples.nearest(model.examples.vectors, NEAREST + 1)
+    found, cosine = np.zeros((vectors.size, NEAREST + 1), np.int64), np.zeros((vectors.size, NEAREST + 1))
+    for at in range(0, vectors.size, ROWS):
+        a, b = np.searchsorted(vectors.rows, [at, at + ROWS])
+        part = Vectors(min(ROWS, vectors.size - at), vectors.rows[a:b] - at, vectors.terms[a:b], vectors.weights[a:b])
+        found[at : at + ROWS], cosine[at : at + ROWS] = model.examples.nearest(part, NEAREST + 1)
     own = found == np.arange(len(found))[:, None]
     found, cosine = np.where(own, -1, found), np.where(own, 0, cosine)
     x = np.stack([model.votes(found, cosine), np.ones(len(found))], axis=1)
@@ -202,7 +290,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         model = shared.value
         for part in portions(batches, most_rows=ROWS):
             score, found = model.scores(_lowered(part["text"]))
-            evidence = [model.examples.ids[f[f >= 0]].tolist() for f in found]
+            evidence = [model.examples.ids[f[f >= 0]].tolist() if f[0] >= 0 else [] for f in found]
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(score), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
 
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -195,11 +196,13 @@ def test_cover_trees_lose_no_pair():
 
 def test_blocks_of_examples_lose_no_neighbour():
     rng = np.random.default_rng(6)
-    x = rng.random((400, 30)) * (rng.random((400, 30)) < 0.1)
+    x = rng.random((400, 60)) * (rng.random((400, 60)) < np.repeat([0.1, 0.03], 30))
     x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
-    examples = toxicity.Examples(np.arange(400), np.zeros(400), x)
-    _, cosine = examples.nearest(x[:50], 10)
-    assert np.allclose(cosine, -np.sort(-(x[:50] @ x.T), axis=1)[:, :10])
+    sparse = lambda x: toxicity.Vectors(len(x), *np.nonzero(x), x[np.nonzero(x)])
+    examples = toxicity.Examples(np.arange(400), np.zeros(400), sparse(x), 60)
+    found, cosine = examples.nearest(sparse(x[:50]), 10)
+    assert np.allclose(cosine, np.where(found >= 0, (x[:50] @ x.T)[np.arange(50)[:, None], found], 0), atol=1e-6)
+    assert np.allclose(cosine, -np.sort(-(x[:50] @ x.T), axis=1)[:, :10], atol=1e-6)
 
 
 @pytest.fixture(scope="module")
@@ -300,3 +303,16 @@ def test_pipeline_judges_rows_without_or_with_repeated_ids(spark, tmp_path):
     got = sorted((r.doc_id or 0, tokenizer.decode(np.frombuffer(r.ids, "<u4")[:-1].tolist())) for r in packed)
     expected = [(k, tokenizer.decode(tokenizer.encode(v, add_special_tokens=False).ids)) for k, v in ((0, one), (0, two), (7, three), (7, four))]
     assert got == sorted(expected) and len({r.row_key for r in packed}) == 4
+
+
+def test_toxicity_weighs_all_terms(spark):
+    """An insult seen in two examples counts, and a long text around it makes it count less."""
+    rng = np.random.default_rng(9)
+    insults = [prose(rng, 1) + f"x{a}{b}" for a in "bcdfg" for b in "hjklm"]
+    rows = [(f"{prose(rng, 12)} {insult}", 1) for insult in insults for _ in range(2)] + [(prose(rng, 12), 0) for _ in range(150)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([(i, toxic) for i, (_, toxic) in enumerate(rows)], "doc_id long, toxic int"))
+    vectors = [model.terms.vectors(1, *model.terms.counts(toxicity._lowered(pa.array([t])))) for t in (rows[0][0], f"{rows[0][0]} {prose(rng, 300)}", rows[-1][0])]
+    insult = model.terms.counts(toxicity._lowered(pa.array([insults[0]])))[1]
+    short, long = (v.weights[np.isin(v.terms, insult)].max() for v in vectors[:2])
+    assert len(vectors[2].terms) > 12 and short > long > 0
