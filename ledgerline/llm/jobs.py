@@ -9,11 +9,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import importance, language, near_duplicates, packing, pieces, quality, repeated_passages, sharding, toxicity, vector_links
+from ledgerline.llm import best_fit, fill_in_middle, importance, language, manifest, near_duplicates, packing, pieces, quality, repeated_passages, sharding, toxicity, vector_links
+from ledgerline.sources.tables import new_run_id, shared_root
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 TOXIC_FROM = 0.3
+SHORT_SEQUENCE_TOKENS = 2048
+SHORT_END_ID = 0
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,3 +105,36 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved to the end, and the text restored from that, as digests."""
+    made = fill_in_middle.rearranged(_table(spark, folder, "documents"), plain_percent=10, suffix_first_percent=20)
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def manifest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores a manifest of all documents, then proves each of them against its root. In a
+    third of them, by a checksum of doc_id, the text is put in lower case first: a drill that
+    shows which changes the manifest finds."""
+    others, text = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], F.col("text")
+    digest = manifest.row_digest([*others, text])
+    lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    found = F.when(changed, manifest.row_digest([*others, lowered]))
+    rows = _table(spark, folder, "documents").select("lang", "doc_id", digest.alias("digest"), found.alias("found"))
+    made = manifest.write_manifest(rows, shared_root(spark, "manifests", new_run_id()), "lang", ["doc_id"])
+    proved = manifest.proofs(made, made.leaves().select("tree", "height", "place", "doc_id", "found"))
+    root, folded = F.lit(made.root), manifest.folded_up(F.coalesce("found", "leaf"), F.col("path"))
+    return proved.select("doc_id", "leaf", "subroot", root.alias("root"), manifest.path_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == root)
+
+
+def best_fit_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens placed in sequences of 2,048; only longer documents are cut."""
+    docs = _table(spark, folder, "documents")
+    cut = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json").decode(), SHORT_END_ID, SHORT_SEQUENCE_TOKENS)
+    piece = (F.col("start") / SHORT_SEQUENCE_TOKENS).cast("int").alias("piece")
+    digests = cut.select("doc_id", piece, "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return best_fit.packed_as_they_come(digests, packing.expected_pieces(docs, SHORT_SEQUENCE_TOKENS), SHORT_SEQUENCE_TOKENS)
