@@ -22,14 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components, local_roots
-from ledgerline.llm.words import Texts, joined, portions
+from ledgerline.llm.words import IS_SPACE, PORTION_BYTES, Texts, joined, portions
 from ledgerline.sources.tables import ensure_checkpoint_dir
 
 SEED = 42
+HASHES_AT_ONCE = 1 << 15
 
 
-def fingerprints_of(texts: Texts, shingle: int) -> np.ndarray:
-    """One unsigned 64-bit fingerprint per text; zero for a text without a word."""
+def _bit_totals(texts: Texts, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, how many of its shingles' hashes have each bit set, and its shingles."""
     data, edges, starts = joined(texts)
     data = (data + ((data >= 65) & (data <= 90)) * np.uint8(32)).tobytes()
     ends = np.append(starts[1:] - 1, len(data))
@@ -41,14 +42,40 @@ def fingerprints_of(texts: Texts, shingle: int) -> np.ndarray:
     last = np.minimum(begin + shingle, np.repeat(texts.first[1:], shingles)) - 1
     digest = xxhash.xxh64_intdigest
     hashes = np.fromiter((digest(data[a:b], SEED) for a, b in zip(starts[begin].tolist(), ends[last].tolist())), np.uint64, at[-1])
-    out = np.zeros(len(texts), dtype=np.uint64)
+    totals = np.zeros((len(texts), 64), dtype=np.int64)
     some = np.flatnonzero(shingles)
-    for block in np.array_split(some, max(1, at[-1] >> 18)):
-        if len(block):
-            bits = np.unpackbits(hashes[at[block[0]] : at[block[-1] + 1]].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-            most = np.add.reduceat(bits, at[block] - at[block[0]], axis=0, dtype=np.int64) * 2 > shingles[block][:, None]
-            out[block] = np.packbits(most, axis=1, bitorder="little").view(np.uint64)[:, 0]
-    return out
+    for low in range(0, len(hashes), HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[low : low + HASHES_AT_ONCE].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        own = some[np.searchsorted(at[some], low, "right") - 1 : np.searchsorted(at[some], low + len(bits))]
+        totals[own] += np.add.reduceat(bits, np.maximum(at[own] - low, 0), axis=0, dtype=np.int64)
+    return totals, shingles
+
+
+def stretches(text: Texts, shingle: int, size: int = PORTION_BYTES) -> Iterator[Texts]:
+    """Parts of one long text that together have each of its shingles once: they end with a
+    word, and the next begins with the words that its first shingle shares with the last."""
+    data, start, least = text.data, 0, size
+    while True:
+        end = min(start + least, len(data))
+        while end < len(data) and not IS_SPACE[data[end]]:
+            space = np.flatnonzero(IS_SPACE[data[end : end + size]])
+            end = end + int(space[0]) if len(space) else min(end + size, len(data))
+        part = Texts(data[start:end], np.array([0, end - start]))
+        words = part.words[0]
+        if len(words) >= shingle or start == 0 and end == len(data):
+            yield part
+            start, least = (start + int(words[len(words) - shingle + 1]) if shingle > 1 and len(words) >= shingle else end), size
+        else:
+            least += size
+        if end == len(data):
+            return
+
+
+def fingerprints_of(texts: Texts, shingle: int) -> np.ndarray:
+    """One unsigned 64-bit fingerprint per text; zero for a text without a word."""
+    parts = stretches(texts, shingle) if len(texts) == 1 else [texts]
+    totals, shingles = (sum(x) for x in zip(*(_bit_totals(part, shingle) for part in parts)))
+    return np.packbits(2 * totals > shingles[:, None], axis=1, bitorder="little").view(np.uint64)[:, 0]
 
 
 def fingerprints(docs: DataFrame, shingle: int = 5) -> DataFrame:

@@ -62,16 +62,16 @@ def encoded(docs: DataFrame, model: bytes, end_id: int = 2) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = TokenTable.kept(("pieces", hash(shared.value)), lambda: _encoder(shared.value), KEPT_WORDS)
-        for part in portions(batches):
-            texts = Texts.of(pc.replace_substring(part["text"], MARK, " "))
-            words, first = marked_words(texts)
-            ids, counts = table.ids(words)
-            total = np.concatenate([[0], np.cumsum(counts)])[first]
-            out = np.full(len(ids) + len(texts), end_id, dtype=np.int32)
-            out[np.arange(len(ids)) + np.repeat(np.arange(len(texts)), np.diff(total))] = ids
-            edges = (total + np.arange(len(total))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(pa.array(edges), pa.array(out))], ["doc_id", "ids"])
+        with TokenTable.kept(("pieces", hash(shared.value)), lambda: _encoder(shared.value), KEPT_WORDS) as table:
+            for part in portions(batches):
+                texts = Texts.of(pc.replace_substring(part["text"], MARK, " "))
+                words, first = marked_words(texts)
+                ids, counts = table.ids(words)
+                total = np.concatenate([[0], np.cumsum(counts)])[first]
+                out = np.full(len(ids) + len(texts), end_id, dtype=np.int32)
+                out[np.arange(len(ids)) + np.repeat(np.arange(len(texts)), np.diff(total))] = ids
+                edges = (total + np.arange(len(total))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(pa.array(edges), pa.array(out))], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(each, "doc_id long, ids array<int>")
 

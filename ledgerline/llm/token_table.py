@@ -2,7 +2,8 @@
 
 Where tokens cannot cross certain places in a text, the strings between these places are
 tokenized once each and their ids put back by position. A Python worker keeps its table
-from one portion of text to the next, up to a bound.
+from one portion of text to the next, up to a bound, and a smaller one between tasks, when
+the memory may be needed for other work.
 """
 
 from collections.abc import Callable, Iterable
@@ -10,6 +11,8 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 
+RESTING = 300_000
+
 _tables: dict = {}
 
 
@@ -23,11 +26,19 @@ class TokenTable:
 
     @classmethod
     def kept(cls, name: tuple, make: Callable[[], Callable[[list[str]], Iterable[bytes]]], most: int) -> "TokenTable":
-        """This worker's table of that name; past `most` strings it starts anew."""
+        """This worker's table of that name, for use in a `with` statement that lasts as long
+        as the task; past `most` strings it starts anew."""
         if name not in _tables:
             _tables[name] = cls(make(), most)
         return _tables[name]
 
+    def __enter__(self) -> "TokenTable":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        if len(self.known) > RESTING:
+            self.known = {}
+
     def ids(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all strings one after another, and how many each string has."""
         coded = strings.dictionary_encode()

@@ -21,7 +21,7 @@ IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**64, 256, dtype=np.uint64)
 _STEP = 0x9E3779B97F4A7C15
-_powers = {}
+_LOW = 1 << 12
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -31,14 +31,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _powers_of(step: int, n: int) -> np.ndarray:
-    """step**0 .. step**(n - 1) modulo 2**64; kept by the worker for the next portion."""
-    have = _powers.get(step)
-    if have is None or len(have) < n:
-        have = np.full(max(n, 2 * PORTION_BYTES), step, dtype=np.uint64)
-        have[0] = 1
-        _powers[step] = np.multiply.accumulate(have, out=have)
-    return _powers[step][:n]
+def _powers(step: int, n: int) -> np.ndarray:
+    """step**0 .. step**(n - 1) modulo 2**64."""
+    out = np.full(n, step % 2**64, dtype=np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out, out=out)
 
 
 @dataclass
@@ -86,13 +83,18 @@ class Texts:
     @cached_property
     def _sums(self) -> np.ndarray:
         sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * _powers_of(_STEP, len(self.data)), out=sums[1:])
+        high = _powers(pow(_STEP, _LOW, 2**64), len(self.data) // _LOW + 1)
+        powers = np.multiply.outer(high, _powers(_STEP, _LOW)).ravel()[: len(self.data)]
+        powers *= _BYTE_VALUES[self.data]
+        np.cumsum(powers, out=sums[1:])
         return sums
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hashes of byte spans; equal bytes have equal hashes everywhere."""
-        back = _powers_of(pow(_STEP, -1, 2**64), len(self.data) + 1)
-        return mixed((self._sums[ends] - self._sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+        back = pow(_STEP, -1, 2**64)
+        high, low = _powers(pow(back, _LOW, 2**64), len(self.data) // _LOW + 1), _powers(back, _LOW)
+        spans = (self._sums[ends] - self._sums[starts]) * high[starts // _LOW] * low[starts % _LOW]
+        return mixed(spans + (ends - starts).astype(np.uint64))
 
     @cached_property
     def word_hashes(self) -> np.ndarray:
