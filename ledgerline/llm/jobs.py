@@ -65,14 +65,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return made.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
-def quality_resampling(spark: SparkSession, folder: str, most_examples: int = 20_000) -> DataFrame:
-    """A sample of all documents drawn towards those labelled good. The target's model learns
-    from at most `most_examples` of these, chosen by a hash of doc_id; their ids go to all
-    tasks, so no text is moved. The model of raw text counts all documents."""
-    docs = _table(spark, folder, "documents")
-    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
-    return importance.resampled(docs, docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
+def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A sample of all documents drawn towards those labelled good."""
+    return importance.resampled(_table(spark, folder, "documents"), _table(spark, folder, "labels").where("quality = 1"))
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:

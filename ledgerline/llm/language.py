@@ -4,6 +4,10 @@ Every language gets a codeword of bits. One binary classifier on hashed characte
 predicts each bit, and a text gets the language whose codeword loses least against the
 predictions, where a bit counts by how well its classifier separates the languages. A
 wrong bit or two is outvoted; two languages that lose almost the same are flagged.
+
+The codes only tell learned languages from each other. Whether a text is in one of them at
+all is judged by how likely its n-grams are there. The average over a short text varies
+more, so the bound follows the length, and a text too short to judge is never foreign.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,9 +27,10 @@ UNDETERMINED = "und"
 BUCKETS = 4096
 CHARACTERS = (2, 3)
 AMBIGUOUS_BELOW = 0.6
-#: From this loss on, a text is in none of the learned languages. Texts in a learned one stay
-#: below 0.41, even those of a word or two; other languages and random letters lose 0.46 or more.
-FOREIGN_FROM = 0.45
+#: A text is foreign from so many times the distance from its language's average that one
+#: example in a hundred has, and so many deviations for its length.
+FOREIGN_FROM = 4
+IS_LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 SHARES = 16
 
 
@@ -45,55 +50,100 @@ def codewords(n: int, seed: int = 1) -> np.ndarray:
     return max(codes, key=apart)
 
 
+def letters(column: pa.Array) -> Texts:
+    """The texts with their ASCII letters in lower case, and one space for every run of other
+    ASCII characters."""
+    texts = Texts.of(column)
+    letter = IS_LETTER[texts.data]
+    kept = letter.copy()
+    kept[1:] |= letter[:-1]
+    opening = texts.edges[:-1][np.diff(texts.edges) > 0]
+    kept[opening] = letter[opening]
+    data = np.where(letter, texts.data, np.uint8(0x20))
+    data += ((data >= 65) & (data <= 90)) * np.uint8(32)
+    return Texts(data[kept], np.concatenate([[0], np.cumsum(kept)])[texts.edges])
+
+
+@dataclass
+class Profiles:
+    """For every language: the log of each n-gram's share, and the average of these logs and
+    their deviation over the n-grams of its examples. A text's distance is how far its own
+    average is below that; `far` is the distance that one example in a hundred has."""
+
+    logs: np.ndarray
+    average: np.ndarray
+    deviation: np.ndarray
+    far: float = 0.0
+
+    @classmethod
+    def of(cls, x: np.ndarray, language: np.ndarray, n: int) -> "Profiles":
+        """x: rows of `features`; language: the number of each row's language."""
+        shares = np.stack([np.square(x[language == k]).mean(axis=0) for k in range(n)])
+        logs = np.log((shares + 0.1 / x.shape[1]) / 1.1)
+        average = (shares * logs).sum(axis=1)
+        made = cls(logs, average, np.sqrt((shares * logs**2).sum(axis=1) - average**2))
+        made.far = max(float(np.quantile(made.distance(x, language), 0.99)), 0.0)
+        return made
+
+    def distance(self, x: np.ndarray, language: np.ndarray) -> np.ndarray:
+        return self.average[language] - np.einsum("ij,ij->i", np.square(x), self.logs[language])
+
+    def foreign(self, x: np.ndarray, language: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Whether texts of so many letters are in another language than the one they fit best."""
+        return self.distance(x, language) > FOREIGN_FROM * (self.far + self.deviation[language] / np.sqrt(np.maximum(size, 1)))
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
     codes: np.ndarray
     bits: Linear
     trust: np.ndarray
+    profiles: Profiles | None = None
 
-    def decoded(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each text a share for each language, which add up to one, and the least loss
-        of a language for each bit: 0 where all bits fit, 0.69 where they are guesses."""
+    def decoded(self, x: np.ndarray) -> np.ndarray:
+        """For each text a share for each language, which add up to one."""
         signs = 2.0 * self.codes - 1
         margins = self.bits.margins(x)
         loss = np.stack([np.logaddexp(0, -margins * s) @ self.trust for s in signs], axis=1)
-        least = loss.min(axis=1, keepdims=True)
-        share = np.exp(least - loss)
-        return share / share.sum(axis=1, keepdims=True), least[:, 0] / max(self.trust.sum(), 1e-12)
+        share = np.exp(loss.min(axis=1, keepdims=True) - loss)
+        return share / share.sum(axis=1, keepdims=True)
 
 
 def fit_languages(labelled: DataFrame, per_language: int = 800, most: int = 8000) -> LanguageModel:
     """labelled: columns doc_id, text and lang. Learns from at most `per_language` rows of
-    each language and `most` in all, of every language alike, chosen by a hash of doc_id;
-    rows without a text or a lang are skipped."""
-    keys = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
+    each language and `most` in all, of every language alike, chosen by a hash of doc_id, and
+    by their place where ids repeat or are missing. Rows without a text or a lang are skipped.
+    labelled must be stored: rows are found again by their place in it."""
+    placed = labelled.select("doc_id", "text", "lang", F.monotonically_increasing_id().alias("row"))
+    keys = placed.where("lang is not null and text is not null").select("lang", "row", F.xxhash64("doc_id").alias("hash"))
     # A first choice within shares of each language keeps a common one from filling a task.
-    chosen = keys.withColumn("share", F.pmod(F.hash("doc_id"), F.lit(SHARES)))
+    chosen = keys.withColumn("share", F.pmod(F.hash("row"), F.lit(SHARES)))
     for group in (("lang", "share"), ("lang",)):
-        by_hash = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        by_hash = Window.partitionBy(*group).orderBy("hash", "row")
         chosen = chosen.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= per_language)
-    chosen = chosen.orderBy("rank", F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id", "lang")
-    sample = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("lang").alias("target"))
-    x, lang = collected_features(sample, BUCKETS, (), CHARACTERS)
+    chosen = chosen.orderBy("rank", "hash", "row").limit(most).select("row")
+    sample = placed.join(F.broadcast(chosen), "row").select("text", F.col("lang").alias("target"))
+    x, lang = collected_features(sample, BUCKETS, (), CHARACTERS, letters)
     languages = sorted(set(lang.tolist()))
     codes = codewords(len(languages))
     if not codes.size:
         return LanguageModel(languages, codes, Linear(np.zeros((BUCKETS, 0), np.float32), np.zeros(0)), np.zeros(0))
-    y = codes[np.searchsorted(languages, lang)]
+    number = np.searchsorted(languages, lang)
+    y = codes[number]
     bits = fit_linear(x, y)
     right = ((bits.margins(x) > 0) == y).mean(axis=0)
-    return LanguageModel(languages, codes, bits, np.maximum(2 * right - 1, 0.01))
+    return LanguageModel(languages, codes, bits, np.maximum(2 * right - 1, 0.01), Profiles.of(x, number, len(languages)))
 
 
 def identified(docs: DataFrame, model: LanguageModel, others: Sequence[str] = ()) -> DataFrame:
     """One row per document: doc_id, lang_pred, score (the share of that language, 0 to 1),
-    ambiguous (no language has a clear lead), loss (how badly the text fits even that
-    language, see `LanguageModel.decoded`) and the columns named in `others`.
+    ambiguous (no language has a clear lead), foreign (in none of the learned languages) and
+    the columns named in `others`.
 
     Needs the columns doc_id and text. A null text, one without a letter, and every text
-    when no language was learned get `und`, score 0 and no loss. Repeated rows come back
-    repeated.
+    when no language was learned get `und` and score 0, and are not foreign; nor is any text
+    where only one language was learned. Repeated rows come back repeated.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -102,15 +152,19 @@ def identified(docs: DataFrame, model: LanguageModel, others: Sequence[str] = ()
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for part in portions(batches, most_rows=ROWS):
             known = pc.fill_null(pc.match_substring_regex(part["text"], r"\pL"), False).to_numpy(zero_copy_only=False) & bool(model.languages)
-            best, score, loss = np.full(len(known), -1), np.zeros(len(known)), np.zeros(len(known))
+            best, score, foreign = np.full(len(known), -1), np.zeros(len(known)), np.zeros(len(known), dtype=bool)
             if known.any():
-                share, loss = model.decoded(features(Texts.of(part["text"]), BUCKETS, (), CHARACTERS))
+                texts = letters(part["text"])
+                x = features(texts, BUCKETS, (), CHARACTERS)
+                share = model.decoded(x)
                 best, score = np.where(known, share.argmax(axis=1), -1), np.where(known, share.max(axis=1), 0.0)
+                if model.profiles:
+                    foreign = known & model.profiles.foreign(x, best, np.diff(texts.edges))
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array(names[best], pa.string()), pa.array(score), pa.array(known & (score < AMBIGUOUS_BELOW)), pa.array(loss, mask=~known), *[part[x] for x in others]],
-                ["doc_id", "lang_pred", "score", "ambiguous", "loss", *others],
+                [part["doc_id"], pa.array(names[best], pa.string()), pa.array(score), pa.array(known & (score < AMBIGUOUS_BELOW)), pa.array(foreign), *[part[x] for x in others]],
+                ["doc_id", "lang_pred", "score", "ambiguous", "foreign", *others],
             )
 
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *[x for x in others if x != "text"])
-    made = StructType.fromDDL("doc_id long, lang_pred string, score double, ambiguous boolean, loss double")
+    made = StructType.fromDDL("doc_id long, lang_pred string, score double, ambiguous boolean, foreign boolean")
     return source.mapInArrow(each, StructType([*made, *[source.schema[x] for x in others]]))

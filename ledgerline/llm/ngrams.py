@@ -1,6 +1,6 @@
 """Hashed n-gram features of texts, and linear classifiers on them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,33 +64,42 @@ def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1e-5, steps: int =
     """x: rows of `features`; y: a column of 0 and 1 for each classifier. Accelerated
     gradient steps on the mean logistic loss, over centred features."""
     centre = x.mean(axis=0)
-    x = x - centre
+    # The centred rows are never stored: a second copy of all features would take as much again.
+    times = lambda w: x @ w - centre @ w
+    summed = lambda e: x.T @ e - np.multiply.outer(centre, e.sum(axis=0))
     power = np.ones(x.shape[1], dtype=np.float32)
     for _ in range(20):
-        power = x.T @ (x @ power)
+        power = summed(times(power))
         power /= max(np.linalg.norm(power), 1e-12)
-    rate = 1 / (0.25 * max(float(np.linalg.norm(x @ power) ** 2) / len(x), 1e-9) * 1.1 + penalty)
+    rate = 1 / (0.25 * max(float(np.linalg.norm(times(power)) ** 2) / len(x), 1e-9) * 1.1 + penalty)
     weights = ahead = np.zeros((x.shape[1], y.shape[1]), dtype=np.float32)
     bias = np.log((y.mean(axis=0) + 1e-3) / (1 - y.mean(axis=0) + 1e-3))
     for step in range(steps):
-        error = (logistic(x @ ahead + bias) - y).astype(np.float32)
-        new = ahead - np.float32(rate) * (x.T @ error / len(x) + np.float32(penalty) * ahead)
+        error = (logistic(times(ahead) + bias) - y).astype(np.float32)
+        new = ahead - np.float32(rate) * (summed(error) / len(x) + np.float32(penalty) * ahead)
         bias = bias - 2 * error.mean(axis=0)
         ahead = new + np.float32(step / (step + 3)) * (new - weights)
         weights = new
     return Linear(weights, bias - centre @ weights)
 
 
-def collected_features(rows: DataFrame, buckets: int, words: tuple[int, ...], characters: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+def collected_features(
+    rows: DataFrame, buckets: int, words: tuple[int, ...], characters: tuple[int, ...], prepare: Callable[[pa.Array], Texts] = Texts.of
+) -> tuple[np.ndarray, np.ndarray]:
     """Features and `target` of a bounded sample with the columns text and target. Texts
-    stay on the executors; what comes back has a fixed size for each row."""
+    stay on the executors; what comes back has a fixed size for each row. The rows are in the
+    order of their features, however the sample was divided."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches, most_rows=ROWS):
-            made = features(Texts.of(part["text"]), buckets, words, characters).astype(np.float16)
+            made = features(prepare(part["text"]), buckets, words, characters).astype(np.float16)
             yield pa.RecordBatch.from_arrays([part["target"], pa.array([x.tobytes() for x in made], pa.binary())], ["target", "features"])
 
     kind = rows.schema["target"].dataType.simpleString()
     table = rows.select("target", F.col("text").cast("string")).mapInArrow(each, f"target {kind}, features binary").toArrow()
-    x = np.frombuffer(b"".join(table["features"].to_pylist()), np.float16).reshape(-1, buckets).astype(np.float32)
-    return x, table["target"].to_numpy()
+    found = sorted(zip(table["features"].to_pylist(), table["target"].to_pylist()), key=lambda row: (row[0], str(row[1])))
+    del table
+    x = np.empty((len(found), buckets), dtype=np.float32)
+    for i, (made, _) in enumerate(found):
+        x[i] = np.frombuffer(made, np.float16)
+    return x, np.array([target for _, target in found])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.ngrams import ROWS, Linear, collected_features, features, fit_linear, logistic
+from ledgerline.llm.samples import labelled_sample
 from ledgerline.llm.words import IS_SPACE, Texts, mixed, owner_of, portions, window_hashes
 
 BUCKETS = 8192
@@ -87,15 +88,15 @@ def _calibration(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 4000) -> QualityModel:
     """docs: doc_id and text; labels: doc_id and quality (1 good, 0 bad). Learns from at
-    most `most` labelled rows, chosen by a hash of doc_id; every fifth one calibrates."""
-    chosen = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    sample = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").select("text", F.col("quality").cast("double").alias("target"))
-    x, y = collected_features(sample, BUCKETS, WORDS, CHARACTERS)
+    most `most` labelled rows (see `labelled_sample`); every fifth one calibrates."""
+    sample = labelled_sample(docs, labels, "quality", most)
+    x, y = collected_features(sample.select("text", F.col("quality").cast("double").alias("target")), BUCKETS, WORDS, CHARACTERS)
     if len(set(y.tolist())) < 2:
         return QualityModel(Linear(np.zeros((BUCKETS, 1), np.float32), np.zeros(1)), 1.0, 10.0)
     held = np.arange(len(y)) % 5 == 0
-    linear = fit_linear(x[~held], y[~held, None])
-    return QualityModel(linear, *_calibration(linear.margins(x[held])[:, 0], y[held]))
+    apart, x = x[held], x[~held]
+    linear = fit_linear(x, y[~held, None])
+    return QualityModel(linear, *_calibration(linear.margins(apart)[:, 0], y[held]))
 
 
 def judged(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -104,6 +105,7 @@ def judged(docs: DataFrame, model: QualityModel) -> DataFrame:
     at the threshold or over).
 
     Needs the columns doc_id and text. Null, empty and blank texts have no words and fail.
+    Repeated rows come back repeated.
     A model learned without both labels keeps all that pass the base rules.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -8,8 +8,9 @@ differs from that in others, so a term that no example has weighs nothing.
 The examples lie in an inverted index: a posting list for every term. The short lists are
 added up first. The long ones, of terms that many examples share, are cut into blocks with
 their largest weights, and are only read in blocks that can still hold one of the nearest.
-The votes of the nearest, weighted by closeness, are calibrated on the examples themselves,
-each without its own vote.
+The votes of the nearest, weighted by closeness, are calibrated on the examples themselves.
+An example never votes on a text equal to its own, so no label decides its own document's
+score.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.ngrams import logistic
+from ledgerline.llm.samples import labelled_sample
 from ledgerline.llm.words import Texts, mixed, portions
+from ledgerline.sources.tables import ensure_checkpoint_dir
 
 BEGINNINGS = range(3, 11)
 ROWS = 256
@@ -102,8 +105,10 @@ class Terms:
 class Examples:
     """Labelled vectors as posting lists."""
 
-    def __init__(self, ids: np.ndarray, toxic: np.ndarray, vectors: Vectors, n_terms: int):
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, vectors: Vectors, n_terms: int, prints: np.ndarray | None = None):
+        """prints: a hash of each example's text, by which equal texts are known."""
         self.ids, self.toxic = ids, toxic
+        self.prints = np.zeros(0, np.int64) if prints is None else prints
         # Examples with the same heaviest term lie together, which keeps other blocks' maxima low.
         heaviest, largest = np.zeros(len(ids), np.int64), np.zeros(len(ids), vectors.weights.dtype)
         some, first = np.unique(vectors.rows, return_index=True)
@@ -111,7 +116,10 @@ class Examples:
         top = vectors.weights == largest[vectors.rows]
         heaviest[vectors.rows[top]] = vectors.terms[top]
         self.order = np.argsort(heaviest, kind="stable")
-        place = np.argsort(self.order).astype(np.int32)[vectors.rows]
+        places = np.argsort(self.order).astype(np.int32)
+        place = places[vectors.rows]
+        by_print = np.argsort(self.prints, kind="stable")
+        self.sorted_prints, self.printed = self.prints[by_print], places[by_print]
         lengths = np.bincount(vectors.terms, minlength=n_terms)
         is_long = lengths > LONG_SHARE * len(ids)
         self.slots = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
@@ -147,10 +155,15 @@ class Examples:
             out[row] = np.bincount(self.places[posting], np.repeat(x.weights[a:b], n) * self.weights[posting], minlength=len(self.ids))
         return out
 
-    def nearest(self, x: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, x: Vectors, k: int, prints: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """For each row of x the k examples of largest cosine and these cosines; -1 and 0
-        where fewer examples share a term."""
+        where fewer examples share a term. Examples with the print of a row are passed over;
+        of equally near ones any may be taken."""
         cosine, most = self._short(x), min(k, len(self.ids))
+        if prints is not None:
+            first, last = (np.searchsorted(self.sorted_prints, prints, side) for side in ("left", "right"))
+            for row in np.flatnonzero(last > first):
+                cosine[row, self.printed[first[row] : last[row]]] = -np.inf
         wide = np.zeros((x.size, len(self.long)), np.float32)
         far = self.slots[x.terms] >= 0
         wide[x.rows[far], self.slots[x.terms[far]]] = x.weights[far]
@@ -164,7 +177,7 @@ class Examples:
         found, best = np.full((x.size, k), -1), np.zeros((x.size, k))
         best[:, :most] = np.take_along_axis(cosine, top, 1)
         found[:, :most] = np.where(best[:, :most] > 0, self.order[top], -1)
-        return found, best
+        return found, np.where(found >= 0, best, 0)
 
 
 @dataclass
@@ -183,18 +196,19 @@ class ToxicityModel:
         toxic = (weight * self.examples.toxic[found]).sum(axis=1)
         return np.log((toxic + self.base) / (weight.sum(axis=1) - toxic + 1 - self.base))
 
-    def scores(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    def scores(self, texts: Texts, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         score, found = np.full(len(texts), self.base), np.full((len(texts), NEAREST), -1)
         if self.examples:
             x = self.terms.vectors(len(texts), *self.terms.counts(texts))
-            found, cosine = self.examples.nearest(x, NEAREST)
+            found, cosine = self.examples.nearest(x, NEAREST, prints)
             some = np.unique(x.rows)
             score[some] = logistic(self.scale * self.votes(found[some], cosine[some]) + self.shift)
         return score, found
 
 
 def _counted(sample: DataFrame) -> pa.Table:
-    """doc_id and toxic of every example, with its terms' hashes and their numbers packed."""
+    """doc_id, toxic and the text's print of every example, with its terms' hashes and their
+    numbers packed."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches, most_rows=ROWS):
@@ -206,9 +220,10 @@ def _counted(sample: DataFrame) -> pa.Table:
             n = np.diff(np.append(first, len(term))).astype(np.uint32)
             edges = np.searchsorted(owner[first], np.arange(part.num_rows + 1))
             packed = [pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in (term[first], n)]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["toxic"], *packed], ["doc_id", "toxic", "terms", "n"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["toxic"], part["print"], *packed], ["doc_id", "toxic", "print", "terms", "n"])
 
-    return sample.mapInArrow(each, "doc_id long, toxic long, terms binary, n binary").toArrow().sort_by("doc_id")
+    source = sample.select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("print"))
+    return source.mapInArrow(each, "doc_id long, toxic long, print long, terms binary, n binary").toArrow()
 
 
 def _frequencies(docs: DataFrame, terms: Terms) -> np.ndarray:
@@ -223,6 +238,7 @@ def _frequencies(docs: DataFrame, terms: Terms) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["term", "n"])
 
     counted = docs.select(F.col("text").cast("string")).mapInArrow(each, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    shared.destroy()
     out = np.ones(len(terms.hashes))
     out[counted["term"].to_numpy()] = counted["n"].to_numpy()
     return out
@@ -230,16 +246,15 @@ def _frequencies(docs: DataFrame, terms: Terms) -> np.ndarray:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000) -> ToxicityModel:
     """docs: doc_id and text; labels: doc_id and toxic (1 or 0). Learns from at most `most`
-    labelled rows, chosen by a hash of doc_id; rows with a null are skipped."""
-    chosen = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("long")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    sample = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "toxic")
-    made = _counted(sample)
-    ids, label = made["doc_id"].to_numpy().copy(), made["toxic"].to_numpy().astype(float)
+    labelled rows (see `labelled_sample`)."""
+    made = _counted(labelled_sample(docs, labels, "toxic", most))
+    ids, label, prints = (made[c].to_numpy() for c in ("doc_id", "toxic", "print"))
+    order = np.lexsort((prints, ids))
+    ids, label, prints = ids[order], label[order].astype(float), prints[order]
     toxic, clean = label.sum(), (1 - label).sum()
-    rows = np.repeat(np.arange(len(label), dtype=np.int32), pc.binary_length(made["terms"]).to_numpy() // 8)
-    n = np.frombuffer(b"".join(made["n"].to_pylist()), np.uint32)
-    each = np.frombuffer(b"".join(made["terms"].to_pylist()), np.uint64)
-    # The driver holds all entries of the examples, so what is no longer needed goes at once.
+    rows = np.repeat(np.arange(len(label), dtype=np.int32), pc.binary_length(made["terms"]).to_numpy()[order] // 8)
+    # All entries of the examples are here at once, so each copy goes as soon as it can.
+    n, each = (np.frombuffer(b"".join(memoryview(made[c][int(i)].as_buffer()) for i in order), kind) for c, kind in (("n", np.uint32), ("terms", np.uint64)))
     del made
     hashes = np.unique(each)
     place = np.searchsorted(hashes, each).astype(np.int32)
@@ -255,19 +270,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000) -> Toxici
     x = terms.vectors(len(label), rows, place, n)
     del rows, place, n
     bare = np.delete(label, np.unique(x.rows))
-    model = ToxicityModel(terms, Examples(ids, label, x, len(hashes)), (bare.sum() + 0.01) / (len(bare) + 1))
+    model = ToxicityModel(terms, Examples(ids, label, x, len(hashes), prints), (bare.sum() + 0.01) / (len(bare) + 1))
     return _calibrated(model, x)
 
 
 def _calibrated(model: ToxicityModel, vectors: Vectors) -> ToxicityModel:
-    """Fits scale and shift to the examples' labels, none voting for itself."""
-    found, cosine = np.zeros((vectors.size, NEAREST + 1), np.int64), np.zeros((vectors.size, NEAREST + 1))
+    """Fits scale and shift to the examples' labels."""
+    found, cosine = np.zeros((vectors.size, NEAREST), np.int64), np.zeros((vectors.size, NEAREST))
     for at in range(0, vectors.size, ROWS):
         a, b = np.searchsorted(vectors.rows, [at, at + ROWS])
         part = Vectors(min(ROWS, vectors.size - at), vectors.rows[a:b] - at, vectors.terms[a:b], vectors.weights[a:b])
-        found[at : at + ROWS], cosine[at : at + ROWS] = model.examples.nearest(part, NEAREST + 1)
-    own = found == np.arange(len(found))[:, None]
-    found, cosine = np.where(own, -1, found), np.where(own, 0, cosine)
+        found[at : at + ROWS], cosine[at : at + ROWS] = model.examples.nearest(part, NEAREST, model.examples.prints[at : at + ROWS])
     x = np.stack([model.votes(found, cosine), np.ones(len(found))], axis=1)
     a, y = np.array([1.0, 0.0]), model.examples.toxic
     for _ in range(25):
@@ -282,16 +295,21 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     evidence, the doc_ids of the nearest labelled examples, nearest first.
 
     Needs the columns doc_id and text. Null and empty texts, and texts with none of the
-    terms, get the share of toxic ones among such examples and no evidence.
+    terms, get the share of toxic ones among such examples and no evidence. Repeated rows
+    come back repeated. The scores are stored in the shared checkpoint folder at once, so that
+    the model, which every executor holds, can go.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for part in portions(batches, most_rows=ROWS):
-            score, found = model.scores(_lowered(part["text"]))
+            score, found = model.scores(_lowered(part["text"]), part["print"].to_numpy())
             evidence = [model.examples.ids[f[f >= 0]].tolist() if f[0] >= 0 else [] for f in found]
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(score), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
 
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return source.mapInArrow(each, "doc_id long, score double, evidence array<long>")
+    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("print"))
+    scored = source.mapInArrow(each, "doc_id long, score double, evidence array<long>").checkpoint()
+    shared.destroy()
+    return scored

@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm import importance, jobs, language, near_duplicates, packing, pieces, quality, repeated_passages, sharding, toxicity, vector_links
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.samples import labelled_sample
+from ledgerline.llm.words import Texts
 from tests.conftest import data_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -282,6 +284,81 @@ def test_language_stage_drops_other_languages_only(spark, folder):
     assert not kept & {-1, -2} and len(clean - kept) <= 0.002 * len(clean)
 
 
+def test_language_stage_judges_by_the_languages_learned(spark, folder):
+    """With two languages learned, a third is foreign, and texts too short to judge stay."""
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("text is not null").select("doc_id", "text", "lang", *[F.lit(0).alias(c) for c in ("score", "loss", "ambiguous", "foreign", "row_key", "others")])
+    known = docs.where("lang in ('en', 'de')")
+    clean = known.where(jobs.held_out() & (F.length("text") > 100))
+    short = clean.withColumn("text", F.substring("text", 1, 8)).withColumn("doc_id", -F.col("doc_id"))
+    foreign = docs.where("lang in ('es', 'fr') and length(text) > 300").withColumn("lang", F.lit(None).cast("string"))
+    rows = known.union(short.withColumn("lang", F.lit(None).cast("string"))).union(foreign)
+    kept = corpus_pipeline.in_a_language(spark, rows, folder)
+    assert kept.columns == [*[c for c in rows.columns if c != "row_key"], "row_key"]
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    share = lambda frame: np.mean([r.doc_id in ids for r in frame.collect()])
+    assert share(clean) > 0.998 and share(short.where(r"text rlike '\\p{L}'")) == 1 and share(foreign) < 0.1
+
+
+def test_repeated_ids_keep_samples_bounded(spark):
+    rows = spark.range(300).selectExpr("7L AS doc_id", "concat('text ', id) AS text", "if(id % 2 = 0, 'aa', 'bb') AS lang", "id % 2 AS toxic")
+    assert labelled_sample(rows, rows, "toxic", 50).count() == 50
+    seen = []
+    fitted = language.collected_features
+    try:
+        language.collected_features = lambda sample, *rest: seen.append(sample.count()) or fitted(sample, *rest)
+        language.fit_languages(rows, most=100)
+    finally:
+        language.collected_features = fitted
+    assert seen == [100]
+
+
+def test_no_label_decides_its_own_score(spark):
+    folder = data_dir("sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    clean = [r.doc_id for r in labels.where("toxic = 0").orderBy("doc_id").limit(3).collect()]
+    flipped = labels.withColumn("toxic", F.when(F.col("doc_id") == clean[0], 1).otherwise(F.col("toxic")))
+    before, after = ({r.doc_id: r.score for r in toxicity.toxicity_scores(docs, toxicity.fit_toxicity(docs, x)).where(F.col("doc_id").isin(clean)).collect()} for x in (labels, flipped))
+    assert abs(before[clean[0]] - after[clean[0]]) < 0.05
+
+
+def test_verdicts_do_not_depend_on_row_order(spark, folder):
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    kept = []
+    for stored in (docs, docs.repartition(5, "source").checkpoint()):
+        kept.append({r.doc_id: (r.p_good, r.kept) for r in quality.judged(docs, quality.fit_quality(stored, labels)).collect()})
+    assert kept[0] == kept[1]
+
+
+def test_log_ratios(spark, docs, texts):
+    """Shares of hashed words and word pairs, against counts of the words themselves."""
+    target = sorted(texts)[8::3]
+    ratios = importance.log_ratios(docs, spark.createDataFrame([(k,) for k in target * 2], "doc_id long"))
+    place = lambda gram: int(importance.word_buckets(Texts.of(pa.array([gram])), len(gram.split()), importance.BUCKETS)[1][0])
+    totals = []
+    for ids in (target, texts):
+        counts = Counter()
+        for k in ids:
+            words = re.findall(WORD, texts[k] or "")
+            counts.update([*words, *(f"{a} {b}" for a, b in zip(words, words[1:]))])
+        buckets = np.zeros(importance.BUCKETS)
+        for gram, n in counts.items():
+            buckets[place(gram)] += n
+        totals.append((buckets + 1) / (buckets.sum() + importance.BUCKETS))
+    assert np.allclose(ratios, np.log(totals[0] / totals[1]))
+
+
+def test_long_texts_are_fingerprinted_in_stretches():
+    rng = np.random.default_rng(10)
+    for text in ("", " x ", "a b  c d e f", prose(rng, 300) + "   " * 50, "w" * 100 + " b c " + "y" * 70):
+        for size in (1, 7, 50):
+            parts = list(near_duplicates.stretches(Texts.of(pa.array([text])), 4, size))
+            totals, shingles = (sum(x) for x in zip(*(near_duplicates._bit_totals(part, 4) for part in parts)))
+            assert sum(1 << bit for bit in range(64) if 2 * totals[0, bit] > shingles[0]) == fingerprint(text, 4)
+
+
 def test_language_stage_without_languages_keeps_texts_with_letters(spark, docs, texts):
     import corpus_pipeline
 
