@@ -11,7 +11,7 @@ Later stages tell rows apart by it, so rows without a doc_id, or with one that o
 too, are judged like all others. "Earlier" and "first" mean the smaller row_key.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import jobs, language, near_duplicates, packing, quality, repeated_passages
@@ -19,6 +19,7 @@ from ledgerline.sources.tables import new_run_id, shared_root
 
 
 KEY = "row_key"
+OTHERS = "others"
 
 
 def _by_key(docs: DataFrame) -> DataFrame:
@@ -26,6 +27,11 @@ def _by_key(docs: DataFrame) -> DataFrame:
     return docs.select(F.col(KEY).alias("doc_id"), "text")
 
 
+def _others(docs: DataFrame) -> Column:
+    """All columns but the text as one, so that their names clash with no operator's."""
+    return F.struct(*[c for c in docs.columns if c not in ("text", KEY)]).alias(OTHERS)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Drops the rows whose keys `rejected` has as doc_id. Only these keys are moved;
     documents stay where they are while these are few."""
@@ -34,11 +40,13 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def in_a_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops texts without a letter and those that fit none of the learned languages. Where
-    no language could be learned, all texts with a letter stay. Adds the row_key."""
+    no language could be learned, all texts with a letter stay. Adds the row_key, in place of
+    a given column of that name."""
+    docs = docs.drop(KEY)
     model = language.fit_languages(docs.where(~jobs.held_out()))
-    judged = language.identified(docs, model, [x for x in docs.columns if x != "doc_id"])
-    foreign = F.coalesce(F.col("loss") >= language.FOREIGN_FROM, F.lit(False))
-    return judged.where(F.col("text").rlike(r"\p{L}") & ~foreign).select(*docs.columns, F.monotonically_increasing_id().alias(KEY))
+    judged = language.identified(docs.select("doc_id", "text", _others(docs)), model, ["text", OTHERS])
+    kept = judged.where(F.col("text").rlike(r"\p{L}") & ~F.col("foreign"))
+    return kept.select("text", f"{OTHERS}.*", F.monotonically_increasing_id().alias(KEY)).select(*docs.columns, KEY)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,9 +63,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes out passages of 13 words or more that an earlier document has."""
-    keyed = docs.withColumnRenamed("doc_id", "given_id").withColumnRenamed(KEY, "doc_id")
-    cleaned = repeated_passages.without_repeated_passages(keyed, size=13).withColumnRenamed("doc_id", KEY).withColumnRenamed("given_id", "doc_id")
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    keyed = docs.select(F.col(KEY).alias("doc_id"), "text", _others(docs))
+    cleaned = repeated_passages.without_repeated_passages(keyed, size=13)
+    whole = cleaned.select(F.col("doc_id").alias(KEY), "text", f"{OTHERS}.*")
+    if "n_chars" in docs.columns:
+        whole = whole.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return whole.select(docs.columns)
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
