@@ -144,7 +144,12 @@ def json_array_records(body: Column, schema=LOANS) -> Column:
     and JSON nulls are null, other fields are dropped, values keep their text). Elements
     that are not objects give no record and do not disturb the others."""
     elements = F.from_json(body, ArrayType(StringType(), True))
-    objects = F.filter(elements, lambda element: F.coalesce(element.startswith("{"), F.lit(False)))
+    # Read as text, an object and a text that begins with a brace look alike. Where the body
+    # has such a text, the elements' kinds tell them apart.
+    kinds = F.transform(F.try_parse_json(body).cast("array<variant>"), F.schema_of_variant)
+    known = F.coalesce(F.when(body.rlike(r'"(\{|\\u007[bB])'), kinds), F.array().cast("array<string>"))
+    is_object = lambda element, kind: element.startswith("{") & F.coalesce(kind.startswith("OBJECT"), F.lit(True))
+    objects = F.filter(F.zip_with(elements, known, lambda element, kind: F.when(is_object(element, kind), element)), lambda x: x.isNotNull())
     return F.transform(objects, lambda element: F.from_json(element, schema))
 
 

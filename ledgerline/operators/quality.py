@@ -8,6 +8,7 @@ distinct keys of the master files.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.cleaning import instant
 from ledgerline.schemas import RAW_TRANSACTION_COLUMNS
 
 # Validation rules of the raw transaction feed, in report order.
@@ -170,5 +171,5 @@ def branch_feed_quality(branch_feed: DataFrame) -> DataFrame:
         (zip_raw.isNotNull() & zip_raw.try_cast("int").isNull()).alias("zip_invalid"),
         F.coalesce(~phone.rlike("^[0-9]{10}$"), F.lit(True)).alias("phone_malformed"),
         (state.isNotNull() & (state != F.upper(state))).alias("state_not_upper"),
-        F.col("LAST_UPDATED").try_cast("timestamp").isNull().alias("last_updated_missing"),
+        instant(F.col("LAST_UPDATED")).isNull().alias("last_updated_missing"),
     )

@@ -7,6 +7,7 @@ checkpoint folder. Each job returns what it wrote, read back from storage.
 
 import os
 import secrets
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from ledgerline.plans.landing import branches_from, customers_from, loans_from,
 from ledgerline.schemas import BRANCHES, CHECKED_TRANSACTION, CUSTOMER_HISTORY, CUSTOMERS, LOANS, SHARED_TRANSACTIONS, TRANSACTIONS
 from ledgerline.sources.feeds import read_feed
 from ledgerline.sources.http import FETCH_SCHEMA, fetch_pages
-from ledgerline.sources.jdbc import read_jdbc, write_jdbc
+from ledgerline.sources.jdbc import read_jdbc, replace_jdbc
+from ledgerline.sources.load_files import read_load_lines, write_load_files
 from ledgerline.sources.tables import new_run_id, publish_tables, read_manifest, shared_root, table_path
 
 # Published tables with their schemas and partition columns.
@@ -29,10 +31,6 @@ CURATED = {
     "transactions_shared": (SHARED_TRANSACTIONS, ["YEAR_MONTH"]),
 }
 
-# An embedded, in-memory database visible only inside the Spark driver's JVM; used when
-# no database URL is given, so exports can run without a database server.
-IN_PROCESS_DATABASE = "jdbc:derby:memory:ledgerline;create=true"
-
 
 def warehouse_root(spark: SparkSession, warehouse: str | None = None) -> str:
     """Where curated tables are published: `warehouse`, or a folder under the shared
@@ -161,37 +159,55 @@ def fetch_loan_pages(
     return _read_back(spark, root, run_id, "loan_fetches", FETCH_SCHEMA)
 
 
-def export_tables_jdbc(
-    spark: SparkSession, folder: str, url: str | None = None, options: dict | None = None, num_partitions: int = 4
-) -> DataFrame:
-    """Write the curated branch, transaction, customer and loan tables to a database,
-    replacing existing tables; returns the row count of each table as read back from the
-    database. Without a `url`, an in-memory embedded database of this process is used."""
-    url = url or IN_PROCESS_DATABASE
-    tables = {
+def _all_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {
         "branches": branches_from(spark, folder),
         "transactions": transactions_from(spark, folder),
         "customers": customers_from(spark, folder),
         "loans": loans_from(spark, folder),
     }
-    counts = None
+
+
+def export_tables_jdbc(
+    spark: SparkSession, folder: str, url: str | None = None, options: dict | None = None, num_partitions: int = 4, warehouse: str | None = None
+) -> DataFrame:
+    """Put the curated branch, transaction, customer and loan tables into a database that all
+    executors reach; each replaces its older one only when it is complete. Returns the rows of
+    every table as counted there. Without a `url` the tables are published as Parquet files
+    in the warehouse instead, for a database that reads these."""
+    tables = _all_tables(spark, folder)
+    if url is None:
+        return read_manifest(spark, *_publish(spark, tables, warehouse))
+    counts = []
     for name, df in tables.items():
-        write_jdbc(df, url, f"CDW_{name.upper()}", num_partitions=num_partitions, options=options)
+        replace_jdbc(df, url, f"CDW_{name.upper()}", num_partitions, options)
         count = read_jdbc(spark, url, query=f"SELECT COUNT(*) AS ROW_COUNT FROM CDW_{name.upper()}", options=options)
-        row = count.select(F.lit(name).alias("table_name"), F.col("ROW_COUNT").cast("bigint").alias("row_count"))
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+        counts.append(count.select(F.lit(name).alias("table_name"), F.col("ROW_COUNT").cast("bigint").alias("row_count")))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def read_jdbc_table(
-    spark: SparkSession, folder: str, url: str | None = None, options: dict | None = None, num_partitions: int = 4
+    spark: SparkSession, folder: str, url: str | None = None, options: dict | None = None, num_partitions: int = 4, warehouse: str | None = None
 ) -> DataFrame:
-    """Round trip through a database: export the curated branch table, then read it back
-    in parallel, split on BRANCH_CODE, with its column names. Without a `url`, an
-    in-memory embedded database of this process is used."""
-    url = url or IN_PROCESS_DATABASE
-    write_jdbc(branches_from(spark, folder), url, "CDW_BRANCHES_READ", num_partitions=num_partitions, options=options)
-    return read_jdbc(
-        spark, url, table="CDW_BRANCHES_READ", partition_column="BRANCH_CODE",
-        num_partitions=num_partitions, options=options,
-    )
+    """Export the curated branch table, then read it back in parallel with its column names:
+    from the database at `url` in even ranges of BRANCH_CODE, or without one from the
+    warehouse."""
+    branches = branches_from(spark, folder)
+    if url is None:
+        root, run_id = _publish(spark, {"branches": branches}, warehouse)
+        return _read_back(spark, root, run_id, "branches", BRANCHES)
+    replace_jdbc(branches, url, "CDW_BRANCHES_READ", num_partitions, options)
+    return read_jdbc(spark, url, table="CDW_BRANCHES_READ", partition_column="BRANCH_CODE", num_partitions=num_partitions, options=options)
+
+
+def database_load_files(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write all four curated tables as files for a database's bulk loader, with the statements
+    that create the tables. Every run writes a folder of its own, which replaces the older
+    ones for the loader. Returns TRANSACTION_ID and line of every transaction, from the files."""
+    tables = _all_tables(spark, folder)
+    tables["transactions"] = tables["transactions"].drop("TRANSACTION_DATE", "YEAR_MONTH")
+    target = f"{warehouse_root(spark, warehouse)}/load_files/run={new_run_id()}"
+    write_load_files({f"CDW_{name.upper()}": table for name, table in tables.items()}, target)
+    place = tables["transactions"].columns.index("TRANSACTION_ID")
+    lines = read_load_lines(spark, target, "CDW_TRANSACTIONS")
+    return lines.select(F.split("line", "\t")[place].cast("bigint").alias("TRANSACTION_ID"), "line")

@@ -7,8 +7,8 @@ import hmac
 import pytest
 
 from ledgerline.operators import analytics, customers as people, loans, quality, reports, transactions as ops
-from ledgerline.operators.cleaning import clean_transactions
-from ledgerline.schemas import BILL_REQUESTS, BRANCH_FEED, BRANCHES, CUSTOMER_EDITS, CUSTOMER_FEED, CUSTOMERS, LOANS, TRANSACTION_FEED
+from ledgerline.operators.cleaning import clean_transactions, load_loan_applications
+from ledgerline.schemas import BILL_REQUESTS, BRANCH_FEED, BRANCHES, CUSTOMER_EDITS, CUSTOMER_FEED, CUSTOMERS, LOAN_FEED_PAGES, LOANS, TRANSACTION_FEED
 from tests.conftest import rows_of
 
 
@@ -53,6 +53,14 @@ def same(df, expected):
     assert sorted(map(repr, rows_of(df))) == sorted(map(repr, expected))
 
 
+def test_loan_pages_and_branch_checks_with_odd_values(spark):
+    body = '[{"Application_ID": "LA1"}, "{not an object", "{\\"Application_ID\\": \\"text\\"}", 5, null, {"Gender": "Male"}]'
+    page = spark.createDataFrame([(1, "u", landed("2019-01-01"), 200, body, None)], LOAN_FEED_PAGES)
+    same(load_loan_applications(page).select("Application_ID", "Gender"), [("LA1", None), (None, "Male")])
+    branch = wide(spark, BRANCH_FEED, [{"BRANCH_CODE": 1, "LAST_UPDATED": "12:30"}])
+    assert quality.branch_feed_quality(branch).first()["last_updated_missing"]
+
+
 def test_totals_per_branch_and_month(tx, branches):
     same(ops.zip_month_activity(tx, branches), [(2108, 201803, 3, 10.02), (10001, 201803, 1, 2.0), (2108, 201805, 1, 4.01)])
     same(

@@ -1,6 +1,8 @@
 """The registered export, import and fetch jobs: exact round trips through an in-process
 database and a fake HTTP transport."""
 
+import datetime
+import re
 import uuid
 
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans import etl_jobs
 from ledgerline.plans.landing import branches_from, customers_from, loans_from, transactions_from
 from ledgerline.sources.feeds import read_feed
+from ledgerline.sources.load_files import read_load_lines
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
 
@@ -33,6 +36,28 @@ def test_jdbc_round_trip_returns_the_branch_table(spark):
     assert_same_rows(rows_of(back), rows_of(branches_from(spark, folder)))
 
 
+def test_export_without_a_database_publishes_the_tables(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    counts = {r["table_name"]: r["row_count"] for r in etl_jobs.export_tables_jdbc(spark, folder, warehouse=str(tmp_path)).collect()}
+    assert counts["loans"] == loans_from(spark, folder).count() == loans_from(spark, str(tmp_path)).count()
+    assert_same_rows(rows_of(etl_jobs.read_jdbc_table(spark, folder, warehouse=str(tmp_path))), rows_of(branches_from(spark, folder)))
+
+
+def test_load_files_give_back_the_tables(spark, tmp_path):
+    folder = data_dir("odd")
+    etl_jobs.database_load_files(spark, folder, warehouse=str(tmp_path))
+    run = next((tmp_path / "load_files").iterdir())
+    unescaped = {"\\\\": "\\", "\\t": "\t", "\\n": "\n"}
+    value = lambda text: None if text == "\\N" else re.sub(r"\\[\\tn]", lambda m: unescaped[m[0]], text)
+    for name, table in (("CUSTOMERS", customers_from(spark, folder)), ("BRANCHES", branches_from(spark, folder)), ("LOANS", loans_from(spark, folder))):
+        lines = [r.line for r in read_load_lines(spark, str(run), f"CDW_{name}").collect()]
+        written = [tuple(map(value, line.split("\t"))) for line in lines]
+        stamp = lambda v: v.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(v, datetime.datetime) else v if v is None else str(v)
+        assert_same_rows(written, [tuple(map(stamp, r)) for r in table.collect()])
+    statements = "".join(r.value + "\n" for r in spark.read.text(f"{run}/_statements").collect())
+    assert statements.count("CREATE TABLE CDW_") == 4 and "TRANSACTION_VALUE DOUBLE" in statements
+
+
 def test_fetch_job_requests_every_distinct_url_once(spark):
     folder = data_dir("sf0.01")
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerline.schemas import BRANCH_FEED
 from ledgerline.sources.feeds import read_json_lines, without_corrupt
 from ledgerline.sources.http import fetch_pages, response_status
-from ledgerline.sources.jdbc import read_jdbc, write_jdbc
+from ledgerline.sources.jdbc import read_jdbc, replace_jdbc, write_jdbc
+from ledgerline.sources.load_files import plain_number
 from ledgerline.sources.tables import publish_tables, read_manifest, read_published
 
 
@@ -60,6 +61,35 @@ def test_jdbc_round_trip_with_nulls_and_parallel_read(spark):
     assert counted.first()["N"] == 50
 
 
+def test_a_stopped_export_leaves_the_old_table_whole(spark):
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex[:8]};create=true"
+    replace_jdbc(spark.range(10), url, "NUMBERS")
+    broken = spark.range(2000).select(F.when(F.col("id") < 1900, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_jdbc(broken, url, "NUMBERS")
+    assert read_jdbc(spark, url, table="NUMBERS").count() == 10
+    replace_jdbc(spark.range(7), url, "NUMBERS")
+    assert read_jdbc(spark, url, table="NUMBERS").count() == 7
+
+
+def test_a_skewed_key_is_read_in_even_parts(spark):
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex[:8]};create=true"
+    # Most keys lie close together, a few very far away, and one in ten is missing.
+    skewed = F.when(F.col("id") % 10 == 0, None).when(F.col("id") < 50, F.col("id") * 10**15).otherwise(F.col("id"))
+    write_jdbc(spark.range(4000).select("id", skewed.alias("K")), url, "SKEWED")
+    back = read_jdbc(spark, url, table="SKEWED", partition_column="K", num_partitions=4)
+    sizes = [r["count"] for r in back.where("K is not null").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.5 * 900 and back.count() == 4000
+
+
+@pytest.mark.parametrize(
+    "value, text",
+    [(40.0, "40"), (12.5, "12.5"), (1e10, "10000000000"), (123456789012.5, "123456789012.5"), (1.25e-7, "0.000000125"), (-2e22, "-2" + "0" * 22), (0.0, "0"), (100.0, "100"), (None, None)],
+)
+def test_numbers_are_plain_decimals(spark, value, text):
+    assert spark.createDataFrame([(value,)], "v double").select(plain_number(F.col("v"))).first()[0] == text
+
+
 def test_publish_is_versioned_and_failed_runs_stay_invisible(spark, scratch):
     root = os.path.join(scratch, f"warehouse-{uuid.uuid4().hex[:8]}")
     first = spark.createDataFrame([(1,), (2,)], "x int")
