@@ -11,7 +11,7 @@ from ledgerline.plans.etl_jobs import warehouse_root
 from ledgerline.plans.landing import customers_from
 from ledgerline.sources.feeds import read_feed
 from ledgerline.sources.tables import new_run_id
-from ledgerline.streaming import customer_edits, daily_totals, transactions
+from ledgerline.streaming import customer_edits, daily_totals, report_totals, transactions
 from ledgerline.streaming.sources import feed_stream
 
 
@@ -65,9 +65,16 @@ def stream_customer_edits(
     root = _root(spark, stream_root)
     edits = feed_stream(spark, folder, "customer_edits", max_files_per_trigger)
     known = read_feed(spark, folder, "card_customer_feed")
-    query = customer_edits.stream_customer_edits(
-        edits, known, customers_from(spark, folder), f"{root}/edit_log", f"{root}/customers",
-        f"{root}/_checkpoints/edit_log",
-    )
-    _drain(query)
-    return customer_edits.current_customers(spark, f"{root}/customers")
+    _drain(customer_edits.stream_customer_edits(edits, known, f"{root}/edit_log", f"{root}/_checkpoints/edit_log"))
+    return customer_edits.current_customers(customers_from(spark, folder), f"{root}/edit_log")
+
+
+def stream_report_totals(
+    spark: SparkSession, folder: str, stream_root: str | None = None, max_files_per_trigger: int = 1
+) -> DataFrame:
+    """Keep the totals behind the card reports current as transactions arrive; returns every
+    report's items with their count and value."""
+    root = _root(spark, stream_root)
+    feed = feed_stream(spark, folder, "card_txn_feed", max_files_per_trigger)
+    _drain(report_totals.stream_report_totals(feed, f"{root}/report_totals", f"{root}/_checkpoints/report_totals"))
+    return report_totals.report_totals(spark, f"{root}/report_totals")

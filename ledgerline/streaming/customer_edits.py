@@ -1,100 +1,61 @@
 """Continuous customer edits.
 
-Each micro-batch of edit requests is validated against the customer master file and
-appended, with its status, to an edit log (`<log>/batch_id=<n>`, replaced if the batch
-is replayed). The current customer table is kept as a snapshot partitioned into buckets
-of the SSN the customers had before any edit; a batch rebuilds only the buckets its
-accepted edits touch, from the curated customers and every accepted edit logged so far
-for those buckets. A cell keeps the edit with the largest CHANGE_SEQ seen, whatever
-order the edits arrived in, and replaying a batch rebuilds the same buckets.
+Each micro-batch of edit requests is validated against the customer master file and appended,
+with its status, to an edit log. The customer table is merged when it is read: every cell has
+the accepted edit with the largest CHANGE_SEQ, whatever order the edits arrived in. So a batch
+costs what it brings, however many edits came before. Folding the log keeps one edit for each
+cell that was ever edited, which bounds what a reader has to merge.
 """
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ledgerline.operators.customers import apply_customer_changes, validate_customer_changes
+from ledgerline.operators.customers import apply_customer_changes, validate_customer_changes, winning_edits
 from ledgerline.schemas import CUSTOMER_COLUMNS
+from ledgerline.streaming.batches import fold, stored_rows, write_batch
 
-# Number of snapshot buckets; a batch rewrites only the buckets it touches.
-SNAPSHOT_BUCKETS = 64
+EDIT_LOG = StructType(
+    [
+        StructField("CHANGE_SEQ", LongType(), True),
+        StructField("SSN", LongType(), True),
+        StructField("COLUMN_NAME", StringType(), True),
+        StructField("NEW_VALUE", StringType(), True),
+        StructField("status", StringType(), True),
+    ]
+)
 
 
-def _bucket(ssn: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(ssn.cast("bigint")), F.lit(buckets)).cast("int")
+def stream_customer_edits(edits: DataFrame, known_ssns: DataFrame, log: str, checkpoint: str, trigger: dict | None = None):
+    """Start validating a stream of edit requests into the edit log."""
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
-def refresh_snapshot(
-    spark: SparkSession,
-    customers: DataFrame,
-    log: str,
-    snapshot: str,
-    touched: DataFrame | None = None,
-    buckets: int = SNAPSHOT_BUCKETS,
-) -> None:
-    """Rebuild the snapshot buckets holding the SSNs in `touched` (all buckets when
-    None) from the curated customers and the accepted edits of the log."""
-    base = customers.withColumn("_key_ssn", F.col("SSN").cast("bigint")).withColumn(
-        "_bucket", _bucket(F.col("SSN"), buckets)
-    )
-    edits = spark.read.parquet(log).withColumn("_bucket", _bucket(F.col("SSN"), buckets))
-    if touched is not None:
-        touched_buckets = touched.select(_bucket(F.col("SSN"), buckets).alias("_bucket")).distinct()
-        base = base.join(touched_buckets, "_bucket", "left_semi")
-        edits = edits.join(touched_buckets, "_bucket", "left_semi")
-    rebuilt = apply_customer_changes(base, edits.drop("_bucket"), keep=("_key_ssn", "_bucket"))
-    writer_input = rebuilt.hint("rebalance", "_bucket")
-    if touched is None:
-        writer_input.write.mode("overwrite").partitionBy("_bucket").parquet(snapshot)
-        return
-    staging = f"{snapshot.rstrip('/')}_staging"
-    writer_input.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "_bucket"
-    ).parquet(snapshot)
-
-
-def stream_customer_edits(
-    edits: DataFrame,
-    known_ssns: DataFrame,
-    customers: DataFrame,
-    log: str,
-    snapshot: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-):
-    """Start validating a stream of edit requests into the edit log and keeping the
-    customer snapshot current."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        validated = validate_customer_changes(known_ssns, batch)
-        validated.write.mode("overwrite").parquet(f"{log.rstrip('/')}/batch_id={batch_id}")
-        if batch_id == 0 or not _exists(spark, snapshot):
-            refresh_snapshot(spark, customers, log, snapshot)
-            return
-        accepted = spark.read.parquet(f"{log.rstrip('/')}/batch_id={batch_id}").where(F.col("status") == "accepted")
-        refresh_snapshot(spark, customers, log, snapshot, accepted.select("SSN"))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # Only the master file's customers that the batch names are looked at further.
+        named = known_ssns.join(batch.select("SSN").distinct(), "SSN", "left_semi")
+        write_batch(validate_customer_changes(named, batch), log, batch_id)
 
     return (
-        edits.writeStream.foreachBatch(apply)
+        edits.writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def current_customers(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The current customer table."""
-    return spark.read.parquet(snapshot).select(*CUSTOMER_COLUMNS)
+def current_customers(customers: DataFrame, log: str) -> DataFrame:
+    """The customers as all edits logged so far leave them."""
+    return apply_customer_changes(customers, stored_rows(customers.sparkSession, log, EDIT_LOG)).select(*CUSTOMER_COLUMNS)
+
+
+def fold_edits(spark: SparkSession, log: str) -> int:
+    """Merge the log's batches so far into the edit that counts for each cell. Rejected
+    requests stay in their batches (see `edit_log`)."""
+
+    def winners(rows: DataFrame) -> DataFrame:
+        cells = winning_edits(rows).withColumnRenamed("new_value", "NEW_VALUE")
+        return cells.withColumn("status", F.lit("accepted")).select(*EDIT_LOG.fieldNames())
+
+    return fold(spark, log, EDIT_LOG, winners)
 
 
 def edit_log(spark: SparkSession, log: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from ledgerline.functions import calendar_date, date_key, money_total_or_zero
+from ledgerline.streaming.batches import fold, stored_rows, write_batch
 
 # Whole days after a transaction date during which a landing is on time, counted from
 # that date's midnight: a row landing before midnight + ON_TIME_DAYS days is on time.
@@ -106,7 +107,7 @@ def stream_on_time_versions(feed: DataFrame, table: str, checkpoint: str, trigge
     so files may arrive in any order."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first_on_time_versions(batch).write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+        write_batch(first_on_time_versions(batch), table, batch_id)
 
     return (
         feed.writeStream.foreachBatch(write)
@@ -118,7 +119,13 @@ def stream_on_time_versions(feed: DataFrame, table: str, checkpoint: str, trigge
 
 def current_on_time_versions(spark: SparkSession, table: str) -> DataFrame:
     """The earliest on-time row of every transaction over all micro-batches."""
-    return _earliest(spark.read.schema(ON_TIME_ROWS).parquet(table))
+    return _earliest(stored_rows(spark, table, ON_TIME_ROWS))
+
+
+def fold_on_time_versions(spark: SparkSession, table: str) -> int:
+    """Merge the batches so far, so that one row is stored for a transaction however often it
+    was sent. A late file still corrects its date."""
+    return fold(spark, table, ON_TIME_ROWS, _earliest)
 
 
 def daily_totals(on_time: DataFrame, late: DataFrame) -> DataFrame:

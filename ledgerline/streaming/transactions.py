@@ -12,14 +12,16 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ledgerline.operators.cleaning import curate_transaction_columns, latest_versions
 from ledgerline.schemas import RAW_TRANSACTION_COLUMNS, TRANSACTION_COLUMNS, TRANSACTIONS
+from ledgerline.streaming.batches import fold, stored_rows, write_batch
+
+STORED = StructType(TRANSACTIONS.fields + [StructField("LANDED_AT", TimestampType(), True)])
 
 
 def append_batch(batch: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch of raw feed rows: the latest version of each transaction in
     it, curated, with LANDED_AT."""
     rows = curate_transaction_columns(latest_versions(batch.select(*RAW_TRANSACTION_COLUMNS)), keep=["LANDED_AT"])
-    target = f"{table.rstrip('/')}/batch_id={batch_id}"
-    rows.hint("rebalance", "YEAR_MONTH").write.mode("overwrite").partitionBy("YEAR_MONTH").parquet(target)
+    write_batch(rows, table, batch_id, ["YEAR_MONTH"])
 
 
 def stream_ingest_transactions(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
@@ -38,6 +40,11 @@ def stream_ingest_transactions(feed: DataFrame, table: str, checkpoint: str, tri
 
 def curated_view(spark: SparkSession, table: str) -> DataFrame:
     """The live table as the curated transaction table: one row per transaction, its latest
-    landing. Publish it (`sources.tables.publish_tables`) for readers who ask often."""
-    stored = StructType(TRANSACTIONS.fields + [StructField("LANDED_AT", TimestampType(), True)])
-    return latest_versions(spark.read.schema(stored).parquet(table)).select(*TRANSACTION_COLUMNS)
+    landing."""
+    return latest_versions(stored_rows(spark, table, STORED)).select(*TRANSACTION_COLUMNS)
+
+
+def fold_batches(spark: SparkSession, table: str) -> int:
+    """Merge the batches so far into one version of the live table, so that it reads like a
+    fresh one however long the stream has run (see `streaming.batches.fold`)."""
+    return fold(spark, table, STORED, latest_versions, ["YEAR_MONTH"])

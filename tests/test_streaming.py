@@ -178,3 +178,39 @@ def test_a_feed_without_files_is_an_error(spark, scratch):
 
     with pytest.raises(FileNotFoundError, match="card_txn_feed"):
         stream_jobs.late_arrivals(spark, os.path.join(scratch, "nothing-landed"), os.path.join(scratch, "none"))
+
+
+def test_kept_totals_follow_corrections_between_batches(spark, scratch):
+    from ledgerline.operators import reports
+    from ledgerline.streaming import report_totals
+
+    source = data_dir("odd")
+    landing, root = (os.path.join(scratch, f"{name}-{uuid.uuid4().hex[:8]}") for name in ("landing", "totals"))
+    files = land_in_parts(spark, source, "card_txn_feed", os.path.join(landing, "_parts"), 4, "LANDED_AT")
+    # The newest rows come first, so that older versions are read late.
+    move_in(files[::-1], landing, "card_txn_feed", 2)
+    stream_jobs.stream_report_totals(spark, landing, root)
+    assert report_totals.fold_changes(spark, f"{root}/report_totals") == 0
+    move_in(files[::-1], landing, "card_txn_feed", 4)
+    totals = stream_jobs.stream_report_totals(spark, landing, root).collect()
+    tx = clean_transactions(read_feed(spark, source, "card_txn_feed"))
+    ranked = sorted(((-r.total_value, int(r.item)) for r in totals if r.report == "top_customers"))[:10]
+    assert ranked == [(-r.total_value, r.CUST_SSN) for r in reports.top_customers(tx).collect()]
+    assert sum(r.transaction_count for r in totals if r.report == "value_by_type") == tx.where("TRANSACTION_TYPE IS NOT NULL").count()
+
+
+def test_folded_streams_read_as_before(spark, scratch):
+    from ledgerline.streaming import customer_edits, daily_totals, transactions
+
+    source = data_dir("sf0.001")
+    landing, root = (os.path.join(scratch, f"{name}-{uuid.uuid4().hex[:8]}") for name in ("landing", "folded"))
+    for name, order in (("card_txn_feed", "LANDED_AT"), ("customer_edits", "CHANGE_SEQ")):
+        move_in(land_in_parts(spark, source, name, os.path.join(landing, f"_{name}"), 3, order), landing, name, 3)
+    shutil.copyfile(os.path.join(source, "card_customer_feed.parquet"), os.path.join(landing, "card_customer_feed.parquet"))
+    jobs = (stream_jobs.stream_ingest_transactions, stream_jobs.stream_daily_totals, stream_jobs.stream_customer_edits)
+    before = [rows_of(job(spark, landing, root)) for job in jobs]
+    assert transactions.fold_batches(spark, f"{root}/transactions") == 1
+    assert daily_totals.fold_on_time_versions(spark, f"{root}/on_time") == 1
+    assert customer_edits.fold_edits(spark, f"{root}/edit_log") == 1
+    for job, rows in zip(jobs, before):
+        assert_same_rows(rows_of(job(spark, landing, root)), rows)
