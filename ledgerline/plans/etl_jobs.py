@@ -9,13 +9,15 @@ import os
 import secrets
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import customers, quality, reports, transactions
+from ledgerline.operators.cleaning import clean_branches, clean_customers, clean_transactions
 from ledgerline.plans.landing import branches_from, customers_from, loans_from, transactions_from
-from ledgerline.schemas import BRANCHES, CHECKED_TRANSACTION, CUSTOMER_HISTORY, CUSTOMERS, LOANS, SHARED_TRANSACTIONS, TRANSACTIONS
-from ledgerline.sources.feeds import read_feed
+from ledgerline.schemas import BRANCHES, CHECKED_TRANSACTION, CUSTOMER_HISTORY, CUSTOMERS, FEEDS, LOANS, SHARED_TRANSACTIONS, TRANSACTIONS
+from ledgerline.sources.feeds import checked_json_lines, feed_path, json_objects, read_feed
+from ledgerline.sources.histories import lookup_costs, write_histories
 from ledgerline.sources.http import FETCH_SCHEMA, fetch_pages
 from ledgerline.sources.jdbc import read_jdbc, replace_jdbc
 from ledgerline.sources.load_files import read_load_lines, write_load_files
@@ -211,3 +213,33 @@ def database_load_files(spark: SparkSession, folder: str, warehouse: str | None
     place = tables["transactions"].columns.index("TRANSACTION_ID")
     lines = read_load_lines(spark, target, "CDW_TRANSACTIONS")
     return lines.select(F.split("line", "\t")[place].cast("bigint").alias("TRANSACTION_ID"), "line")
+
+
+def publish_customer_histories(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Publish the transactions, and a second copy of them by customer in which one customer's
+    history is found without reading everybody's (`sources.histories.stored_history`). Returns
+    what each customer's lookup reads."""
+    root, run_id = _publish(spark, {"transactions": transactions_from(spark, folder)}, warehouse)
+    return lookup_costs(write_histories(_read_back(spark, root, run_id, "transactions", TRANSACTIONS), root))
+
+
+def load_json_with_rejects(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load the JSON feeds of a landing folder and set malformed lines aside, unchanged and with
+    their file, as the table `<name>_rejected`. Lines are counted in the pass that writes these.
+    Returns for each table its lines, those loaded and rejected, and the rows written."""
+    cleaners = {
+        "branches": ("branch_feed", clean_branches),
+        "transactions": ("card_txn_feed", clean_transactions),
+        "customers": ("card_customer_feed", clean_customers),
+    }
+    tables, seen = {}, {}
+    for name, (feed, clean) in cleaners.items():
+        lines = checked_json_lines(spark, feed_path(folder, feed, "json"))
+        seen[name] = Observation(f"{name} lines")
+        counted = lines.observe(seen[name], F.count(F.lit(1)).alias("lines"), F.count_if("loadable").alias("loaded"))
+        tables[f"{name}_rejected"] = counted.where(~F.col("loadable")).select("file", "line")
+        tables[name] = clean(json_objects(lines, FEEDS[feed]))
+    root, run_id = _publish(spark, tables, warehouse)
+    written = {row["table_name"]: row["row_count"] for row in read_manifest(spark, root, run_id).collect()}
+    counts = [(name, (n := seen[name].get)["lines"], n["loaded"], n["lines"] - n["loaded"], written[name]) for name in cleaners]
+    return spark.createDataFrame(counts, "table_name string, lines long, loaded long, rejected long, written long")

@@ -7,7 +7,7 @@ are dropped, and Catalyst can push filters and column pruning into the Parquet s
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ledgerline.schemas import FEEDS
 
@@ -54,3 +54,18 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType, all_text
 def without_corrupt(rows: DataFrame) -> DataFrame:
     """The well-formed rows of a JSON read, without the corrupt-record column."""
     return rows.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
+
+
+def checked_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of line-delimited JSON files as it is: line, file, and loadable, true when
+    the line is exactly one JSON object. A cut-off line is not, nor are two objects on one."""
+    lines = spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    alone = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), ArrayType(StringType(), True))
+    return lines.withColumn("loadable", F.coalesce((F.size(alone) == 1) & F.col("line").rlike(r"^\s*\{"), F.lit(False)))
+
+
+def json_objects(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The loadable lines as rows of the declared schema; values that do not fit are null."""
+    as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+    rows = lines.where("loadable").select(F.from_json("line", as_text).alias("row"))
+    return rows.select(*[F.col(f"row.{f.name}").try_cast(f.dataType).alias(f.name) for f in schema.fields])

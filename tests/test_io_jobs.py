@@ -7,10 +7,13 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from ledgerline.functions import money_total_or_zero
 from ledgerline.plans import etl_jobs
 from ledgerline.plans.landing import branches_from, customers_from, loans_from, transactions_from
+from ledgerline.sources import histories
 from ledgerline.sources.feeds import read_feed
 from ledgerline.sources.load_files import read_load_lines
+from ledgerline.sources.tables import read_published
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
 
@@ -70,3 +73,32 @@ def test_fetch_job_requests_every_distinct_url_once(spark):
     assert fetched.count() == urls
     assert fetched.where(F.col("status_code") == 200).count() == urls
     assert fetched.columns == ["url", "fetched_at", "status_code", "body", "error"]
+
+
+def test_customer_lookups_read_few_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(histories, "LEAST_ROWS", 500)
+    folder, root = data_dir("sf0.001"), str(tmp_path)
+    tx = transactions_from(spark, folder)
+    costs = {r.CUST_SSN: r for r in etl_jobs.publish_customer_histories(spark, folder, root).collect()}
+    per_customer = tx.where("CUST_SSN IS NOT NULL").groupBy("CUST_SSN").agg(F.count("*").alias("n"), money_total_or_zero("TRANSACTION_VALUE").alias("total")).collect()
+    assert {k: (r.transaction_count, r.total_value) for k, r in costs.items()} == {r.CUST_SSN: (r.n, r.total) for r in per_customer}
+    assert all(r.transaction_count <= r.rows_read <= r.transaction_count + 1000 for r in costs.values())
+    busiest = max(per_customer, key=lambda r: r.n).CUST_SSN
+    assert_same_rows(rows_of(histories.stored_history(spark, root, busiest)), rows_of(tx.where(F.col("CUST_SSN") == busiest)))
+    some = tx.where((F.col("CUST_SSN") == busiest) & F.col("TIMEID").between("20170101", "20180630"))
+    assert_same_rows(rows_of(histories.stored_history(spark, root, busiest, "20170101", "20180630")), rows_of(some))
+    assert histories.stored_history(spark, root, -1).count() == 0
+
+
+def test_malformed_json_lines_are_set_aside(spark, tmp_path):
+    # Made-up branch records for the test: cut off, doubled, in a list, empty, and two good ones.
+    lines = ['{"BRANCH_CODE": 1', '{"BRANCH_CODE": 2}{"BRANCH_CODE": 2}', '[{"BRANCH_CODE": 3}]', "", ' {"BRANCH_CODE": 4} ', '{"BRANCH_CODE": "5", "MORE": {"x": 1}}', '{"BRANCH_CODE": 6},{"BRANCH_CODE": 7}']
+    (tmp_path / "branch_feed.json").write_text("\n".join(lines))
+    for name in ("card_txn_feed", "card_customer_feed"):
+        (tmp_path / f"{name}.json").write_text("{}\n{}\n")
+    root = str(tmp_path / "warehouse")
+    got = sorted(tuple(r) for r in etl_jobs.load_json_with_rejects(spark, str(tmp_path), root).collect())
+    assert got == [("branches", 7, 2, 5, 2), ("customers", 2, 2, 0, 2), ("transactions", 2, 2, 0, 1)]
+    assert sorted(r.BRANCH_CODE for r in branches_from(spark, root).collect()) == [4, 5]
+    rejected = read_published(spark, root, "branches_rejected").collect()
+    assert sorted(r.line for r in rejected) == sorted(lines[i] for i in (0, 1, 2, 3, 6)) and all(r.file.endswith("branch_feed.json") for r in rejected)
