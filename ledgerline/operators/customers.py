@@ -132,13 +132,13 @@ def _valid_value(column: Column, value: Column) -> Column:
     )
 
 
-def validate_customer_changes(known_ssns: DataFrame, changes: DataFrame) -> DataFrame:
+def validate_customer_changes(known_ssns: DataFrame, changes: DataFrame, keep=()) -> DataFrame:
     """Each requested edit with its status, the first that applies of `unknown_customer`
     (null SSN or no such customer), `unknown_column` (not exactly a curated column
     name), `invalid_value` (null, or not castable to the column's type: whole numbers
     fitting an int for SSN and CUST_ZIP, ISO-8601 date-times for LAST_UPDATED) and
     `accepted`. `known_ssns` is any table with an SSN column, typically the customer
-    feed."""
+    feed. Columns of `changes` named in `keep` are passed on."""
     known = known_ssns.select(F.col("SSN").cast("bigint").alias("SSN")).distinct().withColumn("_known", F.lit(True))
     column, value = F.col("COLUMN_NAME"), F.col("NEW_VALUE")
     status = (
@@ -148,7 +148,7 @@ def validate_customer_changes(known_ssns: DataFrame, changes: DataFrame) -> Data
         .otherwise("accepted")
     )
     return changes.join(known, "SSN", "left").select(
-        "CHANGE_SEQ", F.col("SSN").cast("bigint").alias("SSN"), "COLUMN_NAME", "NEW_VALUE", status.alias("status")
+        "CHANGE_SEQ", F.col("SSN").cast("bigint").alias("SSN"), "COLUMN_NAME", "NEW_VALUE", status.alias("status"), *keep
     )
 
 
@@ -253,6 +253,47 @@ def customer_history(customers: DataFrame, validated: DataFrame, seq_range: int
     )
 
 
+def transactions_with_past_details(tx: DataFrame, customers: DataFrame, validated: DataFrame) -> DataFrame:
+    """Dated transactions of known customers with the customer's city, state, ZIP and card on
+    file as they stood at the start (UTC) of the transaction's day. Of the accepted edits
+    requested before, the one with the largest CHANGE_SEQ counts. `validated` needs
+    REQUESTED_AT; edits address customers by their SSN on file.
+
+    Edits and transactions are reduced to one row per customer and day before they are put in
+    order, so the busiest customer's timeline has no more rows than there are days, and no
+    transaction meets every edit."""
+    columns = {"CUST_CITY": "CUST_CITY", "CUST_STATE": "CUST_STATE", "CUST_ZIP": "CUST_ZIP", "CREDIT_CARD_NO": "card_on_file"}
+    dated = tx.where("CUST_SSN IS NOT NULL AND TRANSACTION_DATE IS NOT NULL")
+    days = dated.select(F.col("CUST_SSN").cast("bigint").alias("_ssn"), F.col("TRANSACTION_DATE").alias("_day")).distinct().withColumn("_used", F.lit(True))
+    edits = validated.where((F.col("status") == "accepted") & F.col("COLUMN_NAME").isin(*columns))
+    # An edit first counts on the day after its request.
+    next_day = F.date_add(F.date_from_unix_date(F.floor(F.unix_micros("REQUESTED_AT") / 86_400_000_000).cast("int")), 1)
+    value = F.struct("CHANGE_SEQ", "NEW_VALUE")
+    changed = edits.groupBy(F.col("SSN").alias("_ssn"), next_day.alias("_day")).agg(*[F.max(F.when(F.col("COLUMN_NAME") == c, value)).alias(f"_{c}") for c in columns])
+    so_far = Window.partitionBy("_ssn").orderBy("_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    timeline = days.unionByName(changed, allowMissingColumns=True)
+    stood = timeline.select("_ssn", "_day", "_used", *[F.max(f"_{c}").over(so_far)["NEW_VALUE"].alias(f"_{c}") for c in columns]).where("_used")
+    on_file = customers.select(F.col("SSN").cast("bigint").alias("_ssn"), *[F.col(c).alias(f"_file_{c}") for c in columns])
+    known = stood.join(on_file, "_ssn").select(
+        "_ssn", "_day", *[F.when(F.col(f"_{c}").isNotNull(), _typed(c, F.col(f"_{c}"))).otherwise(F.col(f"_file_{c}")).alias(f"_{name}") for c, name in columns.items()]
+    )
+    own = (F.col("CUST_SSN") == F.col("_ssn")) & (F.col("TRANSACTION_DATE") == F.col("_day"))
+    return dated.join(known, own).select(
+        "TRANSACTION_ID", "CUST_SSN", "CREDIT_CARD_NO", "TRANSACTION_DATE", "TRANSACTION_VALUE", *[F.col(f"_{name}").alias(name) for name in columns.values()]
+    )
+
+
+def without_customers(tx: DataFrame, customers: DataFrame, erased: DataFrame) -> DataFrame:
+    """All transactions, where those of the customers in `erased` (SSN) name neither customer
+    nor card, and no other names a card that these have on file. Amounts stay as they were."""
+    ssns = erased.select(F.col("SSN").alias("_ssn")).distinct()
+    cards = customers.join(ssns, F.col("SSN") == F.col("_ssn"), "left_semi").select(F.col("CREDIT_CARD_NO").alias("_card")).distinct()
+    marked = tx.join(ssns, F.col("CUST_SSN") == F.col("_ssn"), "left").join(cards, F.col("CREDIT_CARD_NO") == F.col("_card"), "left")
+    gone = F.col("_ssn").isNotNull()
+    changed = {"CUST_SSN": F.when(~gone, F.col("CUST_SSN")), "CREDIT_CARD_NO": F.when(~gone & F.col("_card").isNull(), F.col("CREDIT_CARD_NO"))}
+    return marked.select(*[changed.get(c, F.col(c)).alias(c) for c in tx.columns])
+
+
 def customer_change_log(customers: DataFrame, validated: DataFrame) -> DataFrame:
     """Audit log of the edits that take effect: per changed cell the winning edit, its
     new value, how many edits it overrode and the value before the batch, as text."""

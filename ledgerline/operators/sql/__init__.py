@@ -29,6 +29,8 @@ def statement(name: str) -> str:
     """The complete statement for one job."""
     shared = _strip_comments((_SQL / "curated_tables.sql").read_text()).strip()
     own = _strip_comments((_SQL / f"{name}.sql").read_text()).strip()
+    if own.upper().startswith("WITH RECURSIVE"):
+        return f"WITH RECURSIVE {shared},\n{own[14:].lstrip()}"
     if own[:4].upper() == "WITH":
         return f"WITH {shared},\n{own[4:].lstrip()}"
     return f"WITH {shared}\n{own}"

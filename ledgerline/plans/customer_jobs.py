@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import customers as ops
+from ledgerline.operators import customers as ops, groups
 from ledgerline.plans.landing import customers_from, transactions_from
 from ledgerline.sources.feeds import read_feed
 
@@ -90,3 +90,16 @@ def check_customer_account(
     if isinstance(ssn_last4, int):
         ssn_last4 = f"{ssn_last4:04d}"
     return ops.check_customer_account(customers, first, middle, last, ssn_last4)
+
+
+def transactions_with_past_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dated transaction with its customer's address and card on file of that day."""
+    checked = ops.validate_customer_changes(
+        read_feed(spark, folder, "card_customer_feed"), read_feed(spark, folder, "customer_edits"), keep=["REQUESTED_AT"]
+    )
+    return ops.transactions_with_past_details(transactions_from(spark, folder), customers_from(spark, folder), checked)
+
+
+def linked_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of customers connected by cards that they share."""
+    return groups.linked_customer_groups(customers_from(spark, folder), transactions_from(spark, folder))

@@ -21,7 +21,7 @@ from ledgerline.sources.histories import lookup_costs, write_histories
 from ledgerline.sources.http import FETCH_SCHEMA, fetch_pages
 from ledgerline.sources.jdbc import read_jdbc, replace_jdbc
 from ledgerline.sources.load_files import read_load_lines, write_load_files
-from ledgerline.sources.tables import new_run_id, publish_tables, read_manifest, shared_root, table_path
+from ledgerline.sources.tables import new_run_id, publish_tables, published_versions, read_manifest, shared_root, table_path
 
 # Published tables with their schemas and partition columns.
 CURATED = {
@@ -243,3 +243,24 @@ def load_json_with_rejects(spark: SparkSession, folder: str, warehouse: str | No
     written = {row["table_name"]: row["row_count"] for row in read_manifest(spark, root, run_id).collect()}
     counts = [(name, (n := seen[name].get)["lines"], n["loaded"], n["lines"] - n["loaded"], written[name]) for name in cleaners]
     return spark.createDataFrame(counts, "table_name string, lines long, loaded long, rejected long, written long")
+
+
+def erase_customers(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Erase the customers whom the name lookups, read as erasure requests, match to one person.
+    Publishes the customers and edits without them, the transactions no longer pointing to
+    them, each request's outcome, and `superseded_copies`: the folders of older versions that
+    still hold the erased, for the retention job to delete. Returns the transactions."""
+    people, edits = customers_from(spark, folder), read_feed(spark, folder, "customer_edits")
+    outcome = customers.resolve_customers(people, read_feed(spark, folder, "name_lookups"))
+    erased = outcome.where("status = 'matched'").select("SSN").distinct()
+    root = warehouse_root(spark, warehouse)
+    tables = {
+        "transactions": customers.without_customers(transactions_from(spark, folder), people, erased),
+        "customers": people.join(erased, "SSN", "left_anti").select(*CUSTOMERS.fieldNames()),
+        "customer_edits": edits.join(erased, "SSN", "left_anti").select(*edits.columns),
+        # The outcome must not name those who are gone.
+        "erasure_requests": outcome.select("REQUEST_ID", "status"),
+        "superseded_copies": published_versions(spark, root),
+    }
+    run_id = _publish(spark, tables, warehouse)[1]
+    return _read_back(spark, root, run_id, "transactions", TRANSACTIONS)

@@ -109,6 +109,13 @@ def read_manifest(spark: SparkSession, root: str, run_id: str | None = None) ->
     return manifests.select("table_name", "row_count")
 
 
+def published_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every table published so far: run_id, table_name, row_count and path."""
+    if not is_warehouse(spark, root):
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/_manifests/*")
+
+
 def published_path(spark: SparkSession, root: str, name: str) -> str:
     """Folder of the newest committed version of a table."""
     manifests = spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/_manifests/*")

@@ -8,6 +8,7 @@ import pytest
 
 from ledgerline.operators import analytics, customers as people, loans, quality, reports, transactions as ops
 from ledgerline.operators.cleaning import clean_transactions, load_loan_applications
+from ledgerline.operators.groups import linked_customer_groups
 from ledgerline.schemas import BILL_REQUESTS, BRANCH_FEED, BRANCHES, CUSTOMER_EDITS, CUSTOMER_FEED, CUSTOMERS, LOAN_FEED_PAGES, LOANS, TRANSACTION_FEED
 from tests.conftest import rows_of
 
@@ -61,6 +62,33 @@ def test_loan_pages_and_branch_checks_with_odd_values(spark):
     assert quality.branch_feed_quality(branch).first()["last_updated_missing"]
 
 
+def test_linked_customers_over_chains_and_busy_cards(spark, customers):
+    chain = [(i, f"c{i}") for i in range(100, 140)] + [(i, f"c{i + 1}") for i in range(100, 140)]
+    busy = [(i, "busy") for i in range(1000, 1200)]
+    used = spark.createDataFrame([*chain, *busy, (5, "x"), (None, "busy"), (7, None)] * 2, "CUST_SSN int, CREDIT_CARD_NO string")
+    expected = [(5, 5, 2, 1), (6, 5, 2, 1)] + [(i, 100, 40, 39) for i in range(100, 140)] + [(i, 1000, 200, 1) for i in range(1000, 1200)]
+    same(linked_customer_groups(customers, used), expected)
+
+
+def test_edits_count_from_the_day_after_their_request(spark, customers, tx):
+    edits = [
+        (3, 5, "CUST_STATE", "NY", landed("2018-03-01T23:59:59")),
+        (9, 5, "CUST_STATE", "CA", landed("2018-03-02T00:00:00")),
+        (2, 5, "CUST_STATE", "TX", landed("2018-04-01")),
+        (4, 5, "CUST_ZIP", "n/a", landed("2018-01-01")),
+        (5, 6, "CREDIT_CARD_NO", "Z", landed("2017-01-01")),
+    ]
+    checked = people.validate_customer_changes(customers, spark.createDataFrame(edits, CUSTOMER_EDITS), keep=["REQUESTED_AT"])
+    made = people.transactions_with_past_details(tx, customers, checked)
+    same(made.select("TRANSACTION_ID", "CUST_STATE", "card_on_file"), [(1, "NY", "A"), (2, "NY", "A"), (3, "CA", "A"), (4, "MA", "Z"), (7, "MA", None)])
+
+
+def test_erased_customers_leave_their_amounts(spark, customers, tx):
+    erased = spark.createDataFrame([(6,), (6,)], "SSN int")
+    made = people.without_customers(tx, customers, erased).select("TRANSACTION_ID", "CUST_SSN", "CREDIT_CARD_NO", "TRANSACTION_VALUE")
+    same(made, [(1, 5, None, 4.005), (2, 5, None, 2.0), (3, 5, None, 4.01), (4, None, None, None), (5, 7, "B", 3.0), (6, None, None, 1.0), (7, 8, "C", 6.01)])
+
+
 def test_totals_per_branch_and_month(tx, branches):
     same(ops.zip_month_activity(tx, branches), [(2108, 201803, 3, 10.02), (10001, 201803, 1, 2.0), (2108, 201805, 1, 4.01)])
     same(
