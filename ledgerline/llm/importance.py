@@ -28,9 +28,9 @@ def _buckets(docs: DataFrame) -> DataFrame:
         for part in portions(batches):
             texts = Texts.of(part["text"])
             owner, bucket = (np.concatenate(x) for x in zip(*(word_buckets(texts, size, BUCKETS) for size in WORDS)))
-            in_order = np.lexsort((bucket, owner))
-            edges = np.searchsorted(owner[in_order], np.arange(len(texts) + 1))
-            packed = strings(bucket[in_order].astype(np.uint16).view(np.uint8), 2 * edges, pa.large_binary()).cast(pa.binary())
+            by_text = np.sort(owner * BUCKETS + bucket)
+            edges = np.searchsorted(by_text, np.arange(len(texts) + 1) * BUCKETS)
+            packed = strings((by_text % BUCKETS).astype(np.uint16).view(np.uint8), 2 * edges, pa.large_binary()).cast(pa.binary())
             yield pa.RecordBatch.from_arrays([part["doc_id"], packed], ["doc_id", "buckets"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(each, "doc_id long, buckets binary")
