@@ -18,7 +18,7 @@ from ledgerline.plans.landing import branches_from, customers_from, loans_from,
 from ledgerline.schemas import BRANCHES, CHECKED_TRANSACTION, CUSTOMER_HISTORY, CUSTOMERS, FEEDS, LOANS, SHARED_TRANSACTIONS, TRANSACTIONS
 from ledgerline.sources.feeds import checked_json_lines, feed_path, json_objects, read_feed
 from ledgerline.sources.histories import lookup_costs, write_histories
-from ledgerline.sources.http import FETCH_SCHEMA, fetch_pages
+from ledgerline.sources.http import FETCH_SCHEMA, fetch_into_log
 from ledgerline.sources.jdbc import read_jdbc, replace_jdbc
 from ledgerline.sources.load_files import read_load_lines, write_load_files
 from ledgerline.sources.tables import new_run_id, publish_tables, published_versions, read_manifest, shared_root, table_path
@@ -150,13 +150,22 @@ def refresh_chart_data(spark: SparkSession, folder: str, warehouse: str | None =
 
 
 def fetch_loan_pages(
-    spark: SparkSession, folder: str, warehouse: str | None = None, transport=None, partitions: int | None = None
+    spark: SparkSession,
+    folder: str,
+    warehouse: str | None = None,
+    transport=None,
+    partitions: int | None = None,
+    batch: str | None = None,
 ) -> DataFrame:
     """GET every page url named in the loan fetch log on the executors and publish the
-    new fetch log (url, fetched_at, status_code, body, error), so that later audits and
-    parsing reuse it instead of sending the requests again."""
+    responses (url, fetched_at, status_code, body, error), so that later audits and parsing
+    reuse them instead of sending the requests again.
+
+    A fetch named by `batch` (a date, say) can be stopped and run again under the same name:
+    it then requests only what has no answer yet. Without a name all pages are requested."""
     urls = read_feed(spark, folder, "loan_feed_pages").select("url")
-    fetched = fetch_pages(urls, transport, partitions or spark.sparkContext.defaultParallelism)
+    log = table_path(warehouse_root(spark, warehouse), "loan_fetch_log", batch or new_run_id())
+    fetched = fetch_into_log(urls, log, transport, partitions or spark.sparkContext.defaultParallelism)
     root, run_id = _publish(spark, {"loan_fetches": fetched}, warehouse)
     return _read_back(spark, root, run_id, "loan_fetches", FETCH_SCHEMA)
 

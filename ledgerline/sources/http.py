@@ -4,14 +4,17 @@ Each url is one request, so scale comes from spreading many urls over tasks; a s
 response body must fit in one task. Requests run inside `mapInPandas` on executors, and
 the result is meant to be stored right away (see `plans.etl_jobs.fetch_loan_pages`):
 every action on an unstored fetch, and every task retry, would send the requests again.
+`fetch_into_log` stores responses in portions, so that a stopped fetch goes on where it ended.
 """
 
 import datetime
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
+from ledgerline.sources.tables import ensure_checkpoint_dir
+
 # A task passes responses on in groups of this many, so it never holds a whole batch of bodies.
 RESPONSES_HELD = 16
 
@@ -72,6 +75,37 @@ def fetch_pages(urls: DataFrame, transport=None, partitions: int | None = None)
     return spread.mapInPandas(fetch, FETCH_SCHEMA)
 
 
+def answered(fetches: DataFrame) -> DataFrame:
+    """The responses that asking again would not change: all but transport errors, server
+    errors (500 and above), request timeouts (408) and refusals for too many requests (429)."""
+    status = F.col("status_code")
+    return fetches.where((status < 500) & ~status.isin(408, 429))
+
+
+def fetch_into_log(
+    urls: DataFrame, log: str, transport=None, partitions: int | None = None, portion: int = 20_000
+) -> DataFrame:
+    """GET every distinct url of `urls` that the fetch log has no answer to yet, and append
+    the responses to the log, a folder of Parquet files on shared storage. Returns the newest
+    response to each url in the log.
+
+    About `portion` urls at a time are requested and stored. After a stop, the same call sends
+    only the requests of the portion under way and those that had no answer (see `answered`)."""
+    spark = urls.sparkSession
+    spark.createDataFrame([], FETCH_SCHEMA).write.mode("ignore").parquet(log)
+    logged = spark.read.schema(FETCH_SCHEMA).parquet(log)
+    ensure_checkpoint_dir(spark)
+    wanted = urls.select("url").where(F.col("url").isNotNull()).distinct()
+    unanswered = wanted.join(answered(logged).select("url"), "url", "left_anti").checkpoint()
+    portions = -(-unanswered.count() // portion)
+    for number in range(portions):
+        part = unanswered.where(F.pmod(F.xxhash64("url"), F.lit(portions)) == number)
+        fetch_pages(part, transport, partitions).write.mode("append").parquet(log)
+    newest = Window.partitionBy("url").orderBy(F.col("fetched_at").desc())
+    logged = spark.read.schema(FETCH_SCHEMA).parquet(log)
+    return logged.withColumn("age", F.row_number().over(newest)).where("age = 1").drop("age")
+
+
 def response_status(fetches: DataFrame) -> DataFrame:
     """Status audit of stored fetches: url, status_code and ok (exactly 200)."""
     return fetches.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.schemas import BRANCH_FEED
 from ledgerline.sources.feeds import read_json_lines, without_corrupt
-from ledgerline.sources.http import fetch_pages, response_status
+from ledgerline.sources.http import answered, fetch_into_log, fetch_pages, response_status
 from ledgerline.sources.jdbc import read_jdbc, replace_jdbc, write_jdbc
 from ledgerline.sources.load_files import plain_number
 from ledgerline.sources.tables import publish_tables, read_manifest, read_published
@@ -49,6 +49,39 @@ def test_fetch_pages_records_status_body_and_error(spark):
     assert ok == {"1": True, "2": False, "3": False}
 
 
+def test_a_stopped_fetch_requests_only_what_has_no_answer(spark, tmp_path):
+    asked, log, repaired = str(tmp_path / "asked"), str(tmp_path / "log"), str(tmp_path / "repaired")
+
+    def transport(url):
+        # Made-up responses for the test: until the repair, page 7 stops the task and every tenth page fails.
+        with open(asked, "a") as file:
+            file.write(url + "\n")
+        page = int(url.rsplit("=", 1)[1])
+        if not os.path.exists(repaired):
+            if page == 7:
+                raise RuntimeError("stopped")
+            if page % 10 == 0:
+                return [(503, "busy", None), (429, "slow down", None), (None, None, "ConnectionError: refused")][page // 10 % 3]
+        return (404, "Not Found", None) if page == 5 else (200, f"[{page}]", None)
+
+    pages = [f"https://example.test/api?page={i}" for i in range(60)]
+    urls = spark.createDataFrame([(u,) for u in [*pages, pages[0], None]], "url string")
+    with pytest.raises(Exception, match="stopped"):
+        fetch_into_log(urls, log, transport, partitions=2, portion=15)
+    done = {r.url for r in answered(spark.read.parquet(log)).collect()}
+    assert 0 < len(done) < 60
+    open(asked, "w").close()
+    open(repaired, "w").close()
+    rows = {r.url: r for r in fetch_into_log(urls, log, transport, partitions=2, portion=15).collect()}
+    with open(asked) as file:
+        assert sorted(file.read().split()) == sorted(set(pages) - done)
+    assert {u: r.status_code for u, r in rows.items()} == {u: 404 if u == pages[5] else 200 for u in pages}
+    assert rows[pages[10]].body == "[10]"
+    assert len(fetch_into_log(urls, log, transport).collect()) == 60
+    with open(asked) as file:
+        assert len(file.readlines()) == 60 - len(done)
+
+
 def test_jdbc_round_trip_with_nulls_and_parallel_read(spark):
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex[:8]};create=true"
     df = spark.createDataFrame([(i, None if i % 3 == 0 else f"name {i}") for i in range(1, 101)], "ID int, NAME string")
