@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions, exact round trips and held-out accuracy.
 All texts here are made up for the tests."""
 
+import hashlib
 import os
 import re
 import zlib
@@ -89,20 +90,26 @@ def test_chains_and_stars_are_one_component(spark):
     assert got == {i: 10 for i in range(10, 201)} | {i: 1000 for i in range(1000, 1400)}
 
 
-def test_repeated_passages(docs, texts):
+def words_kept(texts):
+    """For each text its number of words and those that stay once repeated passages are gone."""
     words = {k: re.findall(WORD, v or "") for k, v in texts.items()}
-    first = {}
+    first, kept = {}, {}
     for k in sorted(words):
+        gone = set()
         for i in range(len(words[k]) - 12):
-            first.setdefault(tuple(words[k][i : i + 13]), k)
+            if first.setdefault(tuple(words[k][i : i + 13]), k) < k:
+                gone.update(range(i, i + 13))
+        kept[k] = len(words[k]), [w for i, w in enumerate(words[k]) if i not in gone]
+    return kept
+
+
+def test_repeated_passages(docs, texts):
+    expected = words_kept(texts)
     got = repeated_passages.without_repeated_passages(docs).collect()
     assert len(got) == len(texts) and sum(r.n_removed for r in got) > 800
     for r in got:
-        own, gone = words[r.doc_id], set()
-        for i in range(len(own) - 12):
-            if first[tuple(own[i : i + 13])] < r.doc_id:
-                gone.update(range(i, i + 13))
-        assert (r.text, r.n_words, r.n_removed) == (" ".join(w for i, w in enumerate(own) if i not in gone), len(own), len(gone))
+        n, kept = expected[r.doc_id]
+        assert (r.text, r.n_words, r.n_removed) == (" ".join(kept), n, n - len(kept))
         assert (r.lang, r.source) == ("xx", None)
 
 
@@ -393,3 +400,88 @@ def test_toxicity_weighs_all_terms(spark):
     insult = model.terms.counts(toxicity._lowered(pa.array([insults[0]])))[1]
     short, long = (v.weights[np.isin(v.terms, insult)].max() for v in vectors[:2])
     assert len(vectors[2].terms) > 12 and short > long > 0
+
+
+def sha(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def ids_crc32(ids):
+    return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+@pytest.fixture(scope="module")
+def stored(docs, tmp_path_factory):
+    """A folder of tables that holds the documents, as the jobs read it."""
+    folder = str(tmp_path_factory.mktemp("stored"))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    return folder
+
+
+def by_id(df):
+    rows = [tuple(r) for r in df.collect()]
+    assert len({r[0] for r in rows}) == len(rows)
+    return {r[0]: r[1:] for r in rows}
+
+
+def test_digests_of_texts_without_repeated_passages(spark, stored, texts):
+    expected = {k: (n, n - len(kept), sha(" ".join(kept))) for k, (n, kept) in words_kept(texts).items()}
+    made = jobs.repeated_passage_removal(spark, stored)
+    assert by_id(made.select("doc_id", "n_words", "n_removed", "kept_sha256")) == expected
+
+
+def test_digests_of_pieces(spark, stored, texts):
+    sp = sentencepiece.SentencePieceProcessor(model_proto=jobs.tokenizer_file("piece_bpe_32k.model"))
+    ids = {k: sp.encode(v or "", add_eos=True) for k, v in texts.items()}
+    expected = {k: (len(v), sha(" ".join(map(str, v))), sha(sp.decode(v))) for k, v in ids.items()}
+    made = jobs.piece_round_trip(spark, stored)
+    assert by_id(made.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")) == expected
+
+
+def test_digests_of_packed_tokens(spark, stored, texts):
+    tokenizer = Tokenizer.from_str(jobs.tokenizer_file("word_bpe_49k.json").decode())
+    ids = {k: [*tokenizer.encode(v or "", add_special_tokens=False).ids, 2] for k, v in texts.items()}
+    ends, places = dict.fromkeys(texts, 0), defaultdict(int)
+    rows = jobs.packed_documents(spark, stored).collect()
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
+        piece = ids[r.doc_id][r.start : r.start + r.length]
+        assert (r.start, r.length, r.doc_tokens) == (ends[r.doc_id], len(piece), len(ids[r.doc_id]))
+        assert r.ids_crc32 == ids_crc32(piece)
+        ends[r.doc_id] += r.length
+    assert ends == {k: len(v) for k, v in ids.items()}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == places[r.sequence_id]
+        places[r.sequence_id] += r.length
+    assert max(places.values()) <= 4096
+
+
+def test_shards_of_stored_documents(spark, stored, texts):
+    rows = sorted(jobs.balanced_document_shards(spark, stored).collect(), key=lambda r: (r.shard, r.slot))
+    slots = Counter()
+    for r in rows:
+        raw = (texts[r.doc_id] or "").encode()
+        assert (r.size, r.text_crc32, r.law, r.grown_shard) == (len(raw) + 8, zlib.crc32(raw), "bytes", None)
+        assert r.slot == slots[r.shard] and 0 <= r.shard < 24
+        slots[r.shard] += 1
+    assert sorted(r.doc_id for r in rows) == sorted(texts)
+
+
+def test_groups_of_stored_documents(spark, stored, texts):
+    ids = sorted(texts)
+    prints = [fingerprint(texts[i], 4) for i in ids]
+    root = roots(len(ids), lambda i, j: (prints[i] ^ prints[j]).bit_count() <= 4)
+    made = jobs.near_duplicate_documents(spark, stored).select("doc_id", "fingerprint", "component_id")
+    assert by_id(made) == {k: (f"{prints[n]:016x}", ids[root[n]]) for n, k in enumerate(ids)}
+
+
+def test_links_of_stored_vectors(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    x = np.repeat(rng.normal(size=(30, 16)), 5, axis=0) + rng.normal(scale=0.1, size=(150, 16))
+    x = x.astype(np.float32)
+    rows = [(i + 10, v, i % 3) for i, v in enumerate(x.tolist())]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
+    unit = x.astype(np.float64) / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98) & (np.arange(150)[:, None] % 3 == np.arange(150) % 3) & ~np.eye(150, dtype=bool)
+    root = roots(150, lambda i, j: near[i, j])
+    made = jobs.near_duplicate_vectors(spark, str(tmp_path)).select("vec_id", "n_links", "component_id", "kept")
+    assert near.any() and by_id(made) == {i + 10: (near[i].sum(), root[i] + 10, root[i] == i) for i in range(150)}
