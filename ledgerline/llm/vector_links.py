@@ -91,6 +91,15 @@ def _usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
+def _scaled(vector: str) -> Column:
+    """The vector divided by a power of two that brings its largest part near one: exact, and
+    squares of very small or very large parts stay within a double's range."""
+    largest = F.array_max(F.transform(vector, F.abs))
+    power = F.greatest(F.lit(-1022), F.least(F.lit(1023), F.floor(F.log2(largest))))
+    scale = F.pow(F.lit(2.0), power)
+    return F.transform(vector, lambda v: v / scale)
+
+
 def _nodes(vectors: DataFrame) -> DataFrame:
     """The vectors of each label in nodes of about NODE_VECTORS: label, node, ids, data (the
     vectors of length one), centre and reach."""
@@ -134,9 +143,9 @@ def linked_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     `least` or more), component_id (the smallest vec_id reachable over such links, its own
     included) and kept (it is its component's smallest).
 
-    Needs the columns vec_id, embedding (an array of numbers, of one length within a label)
-    and label. Vectors without a label, null and zero vectors, and those with a null or
-    non-finite part link with nothing. vec_id names a vector: rows that repeat one count
+    Needs the columns vec_id, embedding (an array of numbers) and label. Vectors of different
+    lengths do not link. Vectors without a label, null and zero vectors, and those with a null
+    or non-finite part link with nothing. vec_id names a vector: rows that repeat one count
     once and come back as often as they came.
     """
     spark = vectors.sparkSession
@@ -144,7 +153,9 @@ def linked_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     source = vectors.select(F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("vector"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v))
     usable = source.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & _usable("vector"))
-    unit = usable.groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("v")).select("vec_id", "v.*").withColumn("norm", norm)
+    # From here on a label stands for the vectors of one label and one length.
+    label = F.concat_ws(":", F.size("v.vector"), F.col("v.label").cast("string")).alias("label")
+    unit = usable.groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("v")).select("vec_id", label, _scaled("v.vector").alias("vector")).withColumn("norm", norm)
     unit = unit.select("vec_id", "label", F.transform("vector", lambda v: v / F.col("norm")).alias("vector")).checkpoint()
     nodes = _nodes(unit).checkpoint()
 

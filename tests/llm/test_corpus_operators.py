@@ -194,6 +194,13 @@ def test_vector_links(spark):
     assert near.sum() > 500 and got == {i: (near[i].sum(), root[i], root[i] == i) for i in range(len(rows))}
 
 
+def test_vectors_of_any_length_and_scale(spark):
+    vectors = [[1.0, 2.0], [3e-200, 6e-200], [5e-324, 1e-323], [8e307, 1.6e308], [1.0, 2.0, 0.0], [2.0, 4.0, 0.0], [2.0, -1.0], [], [7.0]]
+    frame = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.linked_vectors(frame).collect()}
+    assert got == {**dict.fromkeys(range(4), (3, 0)), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (0, 7), 8: (0, 8)}
+
+
 def test_cover_trees_lose_no_pair():
     rng = np.random.default_rng(4)
     x = np.concatenate([rng.normal(size=(300, 16)), np.repeat(rng.normal(size=(5, 16)), 80, axis=0) + rng.normal(scale=0.05, size=(400, 16))])
