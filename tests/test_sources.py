@@ -67,12 +67,12 @@ def test_a_stopped_fetch_requests_only_what_has_no_answer(spark, tmp_path):
     pages = [f"https://example.test/api?page={i}" for i in range(60)]
     urls = spark.createDataFrame([(u,) for u in [*pages, pages[0], None]], "url string")
     with pytest.raises(Exception, match="stopped"):
-        fetch_into_log(urls, log, transport, partitions=2, portion=15)
+        fetch_into_log(urls, log, transport, partitions=2, portion=6)
     done = {r.url for r in answered(spark.read.parquet(log)).collect()}
     assert 0 < len(done) < 60
     open(asked, "w").close()
     open(repaired, "w").close()
-    rows = {r.url: r for r in fetch_into_log(urls, log, transport, partitions=2, portion=15).collect()}
+    rows = {r.url: r for r in fetch_into_log(urls, log, transport, partitions=2, portion=6).collect()}
     with open(asked) as file:
         assert sorted(file.read().split()) == sorted(set(pages) - done)
     assert {u: r.status_code for u, r in rows.items()} == {u: 404 if u == pages[5] else 200 for u in pages}
