@@ -102,3 +102,57 @@ def window_keys(words: np.ndarray, first: np.ndarray, size: int, levels: int = 4
     if len(bare):
         keys[bare] = window_hashes(words, size)[starts[bare]]
     return starts, keys
+
+
+def _runs_named(name: np.ndarray, length: np.ndarray) -> np.ndarray:
+    return np.where(length == 1, name, mixed(name * np.uint64(0xE7037ED1A0B428DB) + length.astype(np.uint64)))
+
+
+def window_names(words: np.ndarray, first: np.ndarray, windows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two names of each window of `size` words, given by its first word: 64 and 32 bits of
+    the list of symbols that stand for the window.
+
+    Every round takes from both ends of the window what could belong to a run or a pair that
+    goes on outside: the outer runs, then a right symbol in front and a left one at the back.
+    All between them is named within the window, hence alike in all its copies. The symbols
+    taken, in their order, spell the window: equal windows give the same list and different
+    windows do not."""
+    name, owner = words, owner_of(first)
+    left, right, live = windows.copy(), windows + size, np.arange(len(windows))
+    steps = [np.uint64(0xA24BAED4963EE407), np.uint64(0xDB4F0B9175AE2165)]
+    lists = [np.zeros(len(windows), dtype=np.uint64) for _ in steps]
+
+    def take(symbols: np.ndarray) -> None:
+        for made, step in zip(lists, steps):
+            made[live] = made[live] * step + symbols
+
+    level = 0
+    while len(live):
+        new = np.concatenate([[True], (name[1:] != name[:-1]) | (owner[1:] != owner[:-1]), [True]])
+        edges = np.flatnonzero(new)
+        run = np.cumsum(new) - 1
+        end = np.minimum(edges[run[left] + 1], right)
+        take(_runs_named(name[left], end - left))
+        begin = np.maximum(edges[run[right - 1]], end)
+        take(np.where(begin < right, _runs_named(name[right - 1], right - begin), np.uint64(0)))
+        name, owner = _runs_named(name[edges[:-1]], np.diff(edges)), owner[edges[:-1]]
+        inside = end < begin
+        live, left, right = live[inside], run[end[inside]], run[begin[inside]]
+
+        leads = mixed(name + np.uint64(level)) >> np.uint64(63) == 0
+        loose = ~leads[left]
+        take(np.where(loose, name[left], np.uint64(0)))
+        left = left + loose
+        loose = (left < right) & leads[right - 1]
+        take(np.where(loose, name[right - 1], np.uint64(0)))
+        right = right - loose
+        joins = np.flatnonzero(leads[:-1] & ~leads[1:] & (owner[1:] == owner[:-1]))
+        keep = np.ones(len(name), dtype=bool)
+        keep[joins + 1] = False
+        name[joins] = mixed(name[joins] * np.uint64(0x8CB92BA72F3D8DD7) + name[joins + 1])
+        place = np.concatenate([[0], np.cumsum(keep)])
+        name, owner = name[keep], owner[keep]
+        inside = left < right
+        live, left, right = live[inside], place[left[inside]], place[right[inside]]
+        level += 1
+    return mixed(lists[0]), (mixed(lists[1]) >> np.uint64(32)).astype(np.uint32)

@@ -6,7 +6,8 @@ words also start in a document with a smaller doc_id goes; one copy always stays
 Two exchanges find the repeats without moving every window. The first moves the names that
 recompression gives to stretches inside the windows, one name for several neighbouring
 windows, and leaves those windows whose name occurs in two documents or more. The second
-moves 96-bit hashes of the words of these windows only, and settles them exactly.
+moves, for these windows only, 96-bit names of the symbols that spell them, and so verifies
+that two windows are the same from end to end.
 
 Both exchanges move packed arrays, one row for a portion of text and a bucket of keys. A
 portion settles its own repeats first and sends each key on once, so a passage that a third
@@ -21,8 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.recompression import window_keys
-from ledgerline.llm.words import Texts, joined, owner_of, portions, strings, window_hashes
+from ledgerline.llm.recompression import window_keys, window_names
+from ledgerline.llm.words import Texts, joined, owner_of, portions, strings
 
 BUCKET_TEXT_BYTES = 16 << 20
 PACKED = "bucket int, keys binary, checks binary, docs binary, spans binary"
@@ -135,8 +136,7 @@ def _second_pass(size: int, buckets: int, found: str) -> Callable[[Iterator[pa.R
             if not len(windows):
                 continue
             owner = owner_of(texts.first)[windows]
-            keys, checks = (window_hashes(texts.word_hashes, size, step)[windows] for step in (0xA24BAED4963EE407, 0xDB4F0B9175AE2165))
-            checks = (checks >> np.uint64(32)).astype(np.uint32)
+            keys, checks = window_names(texts.word_hashes, texts.first, windows, size)
             spans = np.ones(len(windows), SPAN)
             spans["start"] = windows - texts.first[owner]
             yield from _packed(keys, checks, part["doc_id"].to_numpy(zero_copy_only=False)[owner], spans, buckets, earlier=True)

@@ -17,8 +17,9 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm import importance, jobs, language, near_duplicates, packing, pieces, quality, repeated_passages, sharding, toxicity, vector_links
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.recompression import window_names
 from ledgerline.llm.samples import labelled_sample
-from ledgerline.llm.words import Texts
+from ledgerline.llm.words import Texts, mixed
 from tests.conftest import data_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -113,6 +114,20 @@ def test_repeated_passages(docs, texts):
         assert (r.lang, r.source) == ("xx", None)
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 3, 50])
+@pytest.mark.parametrize("size", [1, 2, 5, 13])
+def test_names_of_windows_are_equal_just_when_their_words_are(kinds, size):
+    rng = np.random.default_rng(kinds)
+    texts = [rng.integers(0, kinds, n) for n in rng.integers(0, 90, 60)]
+    texts += [np.concatenate([texts[-1 - i], t[5:60]]) for i, t in enumerate(texts[:30])]
+    first = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    words = np.concatenate(texts)
+    windows = np.concatenate([a + np.arange(max(0, len(t) - size + 1)) for a, t in zip(first, texts)]).astype(np.int64)
+    names = list(zip(*(x.tolist() for x in window_names(mixed(words.astype(np.uint64) + np.uint64(1)), first, windows, size))))
+    spelled = [tuple(words[w : w + size]) for w in windows]
+    assert len(set(names)) == len(set(spelled)) == len(set(zip(names, spelled)))
+
+
 def test_quality_counts(docs, texts):
     from ledgerline.llm.ngrams import Linear
 
