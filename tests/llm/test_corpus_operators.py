@@ -216,6 +216,39 @@ def test_vectors_of_any_length_and_scale(spark):
     assert got == {**dict.fromkeys(range(4), (3, 0)), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (0, 7), 8: (0, 8)}
 
 
+def test_crowded_labels_with_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "NODE_VECTORS", 16)
+    monkeypatch.setattr(vector_links, "CENTRES", 8)
+    rng = np.random.default_rng(9)
+    x = np.repeat(rng.normal(size=(50, 24)), 8, axis=0) + rng.normal(scale=0.08, size=(400, 24))
+    x = rng.permutation(np.concatenate([x, np.repeat(x[:1], 200, axis=0)]))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98) & ~np.eye(len(x), dtype=bool)
+    root = roots(len(x), lambda i, j: near[i, j])
+    frame = spark.createDataFrame([(i, v, "one") for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label string")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.linked_vectors(frame).collect()}
+    assert got == {i: (near[i].sum(), root[i]) for i in range(len(x))}
+
+
+def test_crowded_cells_are_dealt_by_distance(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "NODE_VECTORS", 16)
+    monkeypatch.setattr(vector_links, "CENTRES", 8)
+    rng = np.random.default_rng(10)
+    x = np.repeat(rng.normal(size=(20, 24)), 40, axis=0) + rng.normal(scale=0.08, size=(800, 24))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    held = spark.createDataFrame([(i, "one", v, 1) for i, v in enumerate(x.tolist())], "vec_id long, label string, vector array<double>, copies long")
+
+    def compared(deals):
+        monkeypatch.setattr(vector_links, "DEALS", deals)
+        nodes = vector_links._nodes(held).select("centre", "reach", "ids").toPandas()
+        centre, reach = np.stack(nodes["centre"]), nodes["reach"].to_numpy()
+        assert sorted(np.frombuffer(b"".join(nodes["ids"]), np.int64)) == list(range(800))
+        return (np.linalg.norm(centre[:, None] - centre[None], axis=2) <= reach[:, None] + reach + 0.2).mean()
+
+    shares = [compared(deals) for deals in (0, 1, 3)]
+    assert shares[2] < shares[1] / 2 < shares[0] / 2
+
+
 def test_cover_trees_lose_no_pair():
     rng = np.random.default_rng(4)
     x = np.concatenate([rng.normal(size=(300, 16)), np.repeat(rng.normal(size=(5, 16)), 80, axis=0) + rng.normal(scale=0.05, size=(400, 16))])
