@@ -70,7 +70,7 @@ def stream_customer_edits(
 
 
 def stream_report_totals(
-    spark: SparkSession, folder: str, stream_root: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, stream_root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the totals behind the card reports current as transactions arrive; returns every
     report's items with their count and value."""

@@ -214,3 +214,22 @@ def test_folded_streams_read_as_before(spark, scratch):
     assert customer_edits.fold_edits(spark, f"{root}/edit_log") == 1
     for job, rows in zip(jobs, before):
         assert_same_rows(rows_of(job(spark, landing, root)), rows)
+
+
+def test_kept_totals_take_back_the_version_before_the_batch(spark, scratch):
+    landing, root = (os.path.join(scratch, f"{name}-{uuid.uuid4().hex[:8]}") for name in ("landing", "totals"))
+    # Made-up rows for the test: the second file holds two corrections, a re-send and an older version.
+    first = (1, "2018-03-01", 5.0, "2018-03-02")
+    later = [(1, "2018-04-01", 7.0, "2018-03-03"), (1, "2018-05-01", 9.0, "2018-03-04"), first, (1, "2018-06-01", 2.0, "2018-03-01")]
+    land_rows(spark, landing, [[first, (2, "2018-03-01", 1.0, "2018-03-02")], later, [later[0], first]])
+    totals = stream_jobs.stream_report_totals(spark, landing, root)
+    months = {r["item"]: (r["transaction_count"], r["total_value"]) for r in totals.collect() if r["report"] == "top_months"}
+    assert months == {"201803": (1, 1.0), "201805": (1, 9.0)}
+
+
+def test_kept_totals_find_versions_without_python(spark):
+    from ledgerline.streaming.report_totals import version_changes
+    from ledgerline.streaming.sources import feed_stream
+
+    plan = version_changes(feed_stream(spark, data_dir("sf0.001"), "card_txn_feed"))._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate [TRANSACTION_ID" in plan and "Pandas" not in plan
