@@ -241,3 +241,11 @@ def test_late_rows_of_many_files_are_read_in_few_batches(spark, scratch):
     land_rows(spark, landing, [[(i, "2018-03-01", 1.0, "2018-03-02")] for i in range(9)])
     assert stream_jobs.late_arrivals(spark, landing, root).count() == 0
     assert len([f for f in os.listdir(f"{root}/_checkpoints/late_arrivals/commits") if f.isdigit()]) == 3
+
+
+def test_a_backlog_of_many_files_is_read_in_few_batches(spark, scratch):
+    landing, root = (os.path.join(scratch, f"{name}-{uuid.uuid4().hex[:8]}") for name in ("landing", "backlog"))
+    # Made-up rows for the test: one transaction in each file.
+    land_rows(spark, landing, [[(i, "2018-03-01", 1.0, "2018-03-02")] for i in range(9)])
+    assert stream_jobs.stream_ingest_transactions(spark, landing, root).count() == 9
+    assert len([f for f in os.listdir(f"{root}/transactions") if f.startswith("batch_id=")]) == 3
