@@ -40,11 +40,11 @@ def warehouse_root(spark: SparkSession, warehouse: str | None = None) -> str:
     return warehouse or shared_root(spark, "ledgerline-warehouse")
 
 
-def _publish(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str | None) -> tuple[str, str]:
+def _publish(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str | None, finish: dict | None = None) -> tuple[str, str]:
     root = warehouse_root(spark, warehouse)
     run_id = new_run_id()
     partitions = {name: CURATED[name][1] for name in tables if name in CURATED and CURATED[name][1]}
-    publish_tables(spark, tables, root, partitions, run_id)
+    publish_tables(spark, tables, root, partitions, run_id, finish)
     return root, run_id
 
 
@@ -132,8 +132,13 @@ def pseudonymised_transactions(spark: SparkSession, folder: str, warehouse: str
     one makes a new random key, so that its references match no other run's."""
     given = key or os.environ.get("PSEUDONYM_KEY")
     secret = given.encode() if given else secrets.token_bytes(32)
-    shared = transactions.pseudonymised_transactions(transactions_from(spark, folder), secret)
-    root, run_id = _publish(spark, {"transactions_shared": shared}, warehouse)
+
+    def shared(tx: DataFrame) -> DataFrame:
+        # A customer's rows lie together, so that a file stores a reference once. The order is
+        # that of the references: the order of SSNs would tell something about these.
+        return transactions.pseudonymised_transactions(tx, secret).sortWithinPartitions("YEAR_MONTH", "customer_ref")
+
+    root, run_id = _publish(spark, {"transactions_shared": transactions_from(spark, folder)}, warehouse, {"transactions_shared": shared})
     return _read_back(spark, root, run_id, "transactions_shared", SHARED_TRANSACTIONS)
 
 

@@ -2,6 +2,7 @@
 database and a fake HTTP transport."""
 
 import datetime
+import os
 import re
 import uuid
 
@@ -102,3 +103,18 @@ def test_malformed_json_lines_are_set_aside(spark, tmp_path):
     assert sorted(r.BRANCH_CODE for r in branches_from(spark, root).collect()) == [4, 5]
     rejected = read_published(spark, root, "branches_rejected").collect()
     assert sorted(r.line for r in rejected) == sorted(lines[i] for i in (0, 1, 2, 3, 6)) and all(r.file.endswith("branch_feed.json") for r in rejected)
+
+
+def test_shared_transactions_of_a_customer_lie_together(spark, scratch):
+    import glob
+    import uuid
+
+    import pyarrow.parquet as pq
+
+    from ledgerline.plans import etl_jobs
+
+    root = os.path.join(scratch, f"shared-{uuid.uuid4().hex[:8]}")
+    etl_jobs.pseudonymised_transactions(spark, data_dir("sf0.001"), root, key="made up for the test")
+    files = glob.glob(f"{root}/transactions_shared/**/*.parquet", recursive=True)
+    refs = [[r or "" for r in pq.ParquetFile(f).read(["customer_ref"])["customer_ref"].to_pylist()] for f in files]
+    assert refs and all(r == sorted(r) for r in refs)
