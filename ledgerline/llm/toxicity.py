@@ -145,14 +145,24 @@ class Examples:
     def _short(self, x: Vectors) -> np.ndarray:
         """Every row's products with all examples over the short lists."""
         out = np.zeros((x.size, len(self.ids)), np.float32)
-        begin, length = self.lists[x.terms], self.lists[x.terms + 1] - self.lists[x.terms]
-        edges = np.searchsorted(x.rows, np.arange(x.size + 1))
+        begin = self.lists[x.terms]
+        length = self.lists[x.terms + 1] - begin
+        some = length > 0
+        begin, length, weights = begin[some], length[some], x.weights[some]
+        edges, steps = np.searchsorted(x.rows[some], np.arange(x.size + 1)), np.arange(0)
         for row, (a, b) in enumerate(zip(edges, edges[1:])):
+            if a == b:
+                continue
             n = length[a:b]
             upto = np.cumsum(n)
+            if upto[-1] > len(steps):
+                steps = np.arange(2 * upto[-1])
             posting = np.repeat(begin[a:b] - upto + n, n)
-            posting += np.arange(len(posting))
-            out[row] = np.bincount(self.places[posting], np.repeat(x.weights[a:b], n) * self.weights[posting], minlength=len(self.ids))
+            posting += steps[: len(posting)]
+            # All places are within the lists; "clip" only spares the check.
+            product = self.weights.take(posting, mode="clip")
+            product *= np.repeat(weights[a:b], n)
+            out[row] = np.bincount(self.places.take(posting, mode="clip"), product, minlength=len(self.ids))
         return out
 
     def nearest(self, x: Vectors, k: int, prints: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -167,11 +177,17 @@ class Examples:
         wide = np.zeros((x.size, len(self.long)), np.float32)
         far = self.slots[x.terms] >= 0
         wide[x.rows[far], self.slots[x.terms[far]]] = x.weights[far]
-        sure = np.partition(cosine, -most, axis=1)[:, -most]
-        bound = np.maximum.reduceat(cosine, self.starts, axis=1) + wide @ self.largest
-        for b, start in enumerate(self.starts):
-            own = np.flatnonzero(bound[:, b] >= sure - 1e-5)
-            cosine[own, start : start + BLOCK] += wide[own] @ self.long[:, start : start + BLOCK]
+        largest = np.maximum.reduceat(cosine, self.starts, axis=1)
+        # As many blocks as examples are wanted hold one of at least this cosine.
+        sure = np.partition(largest, -most, axis=1)[:, -most] if most <= len(self.starts) else np.partition(cosine, -most, axis=1)[:, -most]
+        read = largest + wide @ self.largest >= sure[:, None] - 1e-5
+        if read.mean() > 0.75:
+            # One large product is faster than nearly all of the small ones.
+            cosine += wide @ self.long
+        else:
+            for b, start in enumerate(self.starts):
+                own = np.flatnonzero(read[:, b])
+                cosine[own, start : start + BLOCK] += wide[own] @ self.long[:, start : start + BLOCK]
         top = np.argpartition(cosine, -most, axis=1)[:, -most:]
         top = np.take_along_axis(top, np.argsort(-np.take_along_axis(cosine, top, 1), axis=1, kind="stable"), 1)
         found, best = np.full((x.size, k), -1), np.zeros((x.size, k))

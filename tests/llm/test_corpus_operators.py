@@ -540,3 +540,15 @@ def test_links_of_stored_vectors(spark, tmp_path):
     root = roots(150, lambda i, j: near[i, j])
     made = jobs.near_duplicate_vectors(spark, str(tmp_path)).select("vec_id", "n_links", "component_id", "kept")
     assert near.any() and by_id(made) == {i + 10: (near[i].sum(), root[i] + 10, root[i] == i) for i in range(150)}
+
+
+def test_nearest_examples_are_exact_over_many_blocks():
+    # Made-up vectors: terms that all examples share, then terms that mark out a few examples.
+    for common in (40, 1):
+        random = np.random.default_rng(common)
+        x = random.random((4000, 60)) * (random.random((4000, 60)) < np.where(np.arange(60) < common, 0.9, 0.03))
+        x[np.arange(4000), np.arange(4000) // 128 % 20 + 40] += 3
+        x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+        sparse = lambda x: toxicity.Vectors(len(x), *np.nonzero(x), x[np.nonzero(x)])
+        cosine = toxicity.Examples(np.arange(4000), np.zeros(4000), sparse(x), 60).nearest(sparse(x[:50]), 10)[1]
+        assert np.allclose(cosine, -np.sort(-(x[:50] @ x.T), axis=1)[:, :10], atol=1e-5)
