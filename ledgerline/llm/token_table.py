@@ -42,18 +42,14 @@ class TokenTable:
     def ids(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all strings one after another, and how many each string has."""
         coded = strings.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        known = self.known
-        if new := [x for x in distinct if x not in known]:
-            if len(known) + len(new) > self.most:
-                known.clear()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, distinct))
+        if new := [x for x, ids in zip(distinct, found) if ids is None]:
+            if len(self.known) + len(new) > self.most:
+                self.known.clear()
                 new = distinct
-            known.update(zip(new, self.encode(new)))
-        found = [known[x] for x in distinct]
-        flat = np.frombuffer(b"".join(found), np.uint32)
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        begins = np.cumsum(lengths) - lengths
-        at = coded.indices.to_numpy()
-        counts = lengths[at]
-        shift = begins[at] - (np.cumsum(counts) - counts)
-        return flat[np.repeat(shift, counts) + np.arange(counts.sum())], counts
+            self.known.update(zip(new, self.encode(new)))
+            found = [self.known[x] for x in distinct]
+        put_back = pa.array(found, pa.large_binary()).take(coded.indices)
+        edges = np.frombuffer(put_back.buffers()[1], np.int64, len(put_back) + 1) if len(put_back) else np.zeros(1, np.int64)
+        return np.frombuffer(put_back.buffers()[2] or b"", np.uint32, edges[-1] // 4), np.diff(edges) // 4

@@ -2,6 +2,7 @@
 All texts here are made up for the tests."""
 
 import hashlib
+import json
 import os
 import re
 import zlib
@@ -19,6 +20,7 @@ from ledgerline.llm import importance, jobs, language, near_duplicates, packing,
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.recompression import window_names
 from ledgerline.llm.samples import labelled_sample
+from ledgerline.llm.token_table import TokenTable
 from ledgerline.llm.words import Texts, mixed
 from tests.conftest import data_dir
 
@@ -166,6 +168,32 @@ def test_packing_is_a_round_trip(docs, texts):
     assert len(by_sequence) == len(room)
 
 
+def test_words_with_marks_or_capitals_are_tokenized_once():
+    seen = []
+    encode = packing._encoder(jobs.tokenizer_file("word_bpe_49k.json").decode())
+    table = TokenTable(lambda words: seen.extend(words) or encode(words), 1000)
+    words, upto = packing.word_parts(pa.array(["The cat, (the CAT) cat7", None, " it's\tthe-cat. "]), units=True)
+    table.ids(words)
+    assert sorted(seen) == sorted(["the", "cat", ",", "(", ")", "7", "it's", "-", "."])
+    assert upto.tolist() == [0, 9, 9, 14]
+
+
+# Texts made up for the test: special tokens, combining marks and odd spaces in unusual places.
+ODD_TEXTS = ["", None, "It's,'S 'RE-do 12a3 a|b", "x<|endoftext|>,Y <|ENDOFTEXT|> The", "H\u0331 T\u0308, a\u0301B <\u0338", "\u00c9T\u00c9\u00d7\u00df \u0130x", "a\u00a0,b\u3000C\x1cd \u4e2d\u6587,"]
+
+
+@pytest.mark.parametrize("case_counts", [False, True])
+def test_tokens_of_odd_texts_are_those_of_the_library(spark, case_counts):
+    rules = json.loads(jobs.tokenizer_file("word_bpe_49k.json"))
+    if case_counts:
+        rules["normalizer"] = None
+    model = json.dumps(rules)
+    tokenizer = Tokenizer.from_str(model)
+    made = packing.token_pieces(spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string"), model, 2)
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in made.collect()}
+    assert found == {k: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for k, text in enumerate(ODD_TEXTS)}
+
+
 @pytest.mark.parametrize("doc_id", ["id", "CAST(NULL AS LONG)", "7L"])
 def test_packing_groups_are_even(spark, doc_id):
     made = spark.range(60000).selectExpr(f"{doc_id} AS doc_id", "0L AS start", "100L AS length")
